@@ -1,0 +1,24 @@
+"""Joins against small dimension tables.
+
+A dimension is broadcast only after its row count is proven to be below a
+bound; a larger one is joined by an ordinary shuffle join, which adaptive
+execution may still turn into a broadcast once it sees real sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_bounded(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check scans at most ``max_rows + 1`` rows of the dimension, so it is
+    cheap even when the dimension turns out to be large.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

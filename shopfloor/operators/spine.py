@@ -1,0 +1,22 @@
+"""Calendar spines: one row per key and period, quiet periods included."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def period_spine(
+    firsts: DataFrame, key: str, first_col: str, last_value, step: str, out_col: str
+) -> DataFrame:
+    """One row per ``key`` and period from its ``first_col`` to ``last_value``.
+
+    ``step`` is a SQL interval such as '1 day' or '1 month'.  Rows grow with
+    keys times the covered time span, which is bounded by the data's dates.
+    """
+    return firsts.select(
+        key,
+        F.explode(
+            F.sequence(F.col(first_col), F.lit(last_value), F.expr(f"INTERVAL {step}"))
+        ).alias(out_col),
+    )
