@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # A number at the start of the text: digits, optionally a point and digits.
-LEADING_DECIMAL = r"^([0-9]+(\.[0-9]+)?)"
+LEADING_DECIMAL = r"^([0-9]+([.][0-9]+)?)"
 # A whole number at the start of the text.
 LEADING_INTEGER = r"^([0-9]+)"
 # A wall-clock time written as YYYY-MM-DD HH:MM:SS.
@@ -86,7 +86,7 @@ def id_list(c: ColumnOrName) -> Column:
     'null', 'none') are dropped, repeats are kept, and NULL gives an empty
     array.
     """
-    pieces = F.transform(F.split(F.coalesce(_col(c), F.lit("")), ","), F.trim)
+    pieces = F.transform(F.split(F.coalesce(_col(c), F.lit("")), ","), lambda p: F.trim(p))
     ids = F.transform(
         F.filter(pieces, lambda p: p.rlike(r"^[0-9]+$")), lambda p: p.try_cast("int")
     )
