@@ -1,7 +1,7 @@
 """DataFrame operators shared by the analyses."""
 
 from shopfloor.operators.dimensions import broadcast_if_bounded
-from shopfloor.operators.ranking import expand_counts, rows_at_extreme, value_dense_ranks
+from shopfloor.operators.ranking import expand_counts, rows_at_extreme
 from shopfloor.operators.spine import period_spine
 
 __all__ = [
@@ -9,5 +9,4 @@ __all__ = [
     "expand_counts",
     "period_spine",
     "rows_at_extreme",
-    "value_dense_ranks",
 ]

@@ -1,10 +1,13 @@
-"""Best rows per group, keeping ties, without windows over raw facts.
+"""Best rows per group, keeping ties, and dense ranks of values.
 
 A window partitioned by customer sends all of a customer's rows to one task,
-and a single account may hold a third of a table.  These operators instead
-aggregate first (partial aggregation runs before the shuffle) and join the
-small per-group result back on the group key *and* the ordering value, so the
-heavy side is spread over (key, value) pairs.
+and a single account may hold a third of a table.  These operators are meant
+for inputs whose rows per group are bounded: facts compacted to (customer,
+day, product) counts, distinct (customer, day) pairs, per-customer totals.
+On such inputs a group holds at most one row per day (and product), however
+busy the customer is.  For the best rows per group Spark also applies a
+partial ``WindowGroupLimit`` before the shuffle, so only rows holding each
+map partition's local extreme move.
 """
 
 from __future__ import annotations
@@ -21,28 +24,17 @@ def rows_at_extreme(
     """Rows whose ``value`` equals the minimum (or maximum) of their group.
 
     Ties are kept: every row holding the extreme value is returned, as a
-    dense rank equal to 1 would.  With no ``keys`` the extreme is global.
-    Rows with a NULL ``value`` never match.
+    dense rank equal to 1 does.  Rows with a NULL ``value`` never match.
+    With no ``keys`` the whole input is ranked in one task, which suits an
+    aggregate of bounded size (one row per product name, say) and nothing
+    larger.
     """
-    pick = F.max if largest else F.min
-    extreme = df.groupBy(*keys).agg(pick(value).alias(value))
-    return df.join(extreme, on=[*keys, value], how="inner")
-
-
-def value_dense_ranks(
-    df: DataFrame, keys: Sequence[str], value: str, rank_name: str = "ranking"
-) -> DataFrame:
-    """Distinct (keys, value) pairs with the dense rank of ``value`` (ascending)
-    within its group; join it back on ``[*keys, value]``.
-
-    The window runs over distinct pairs only, whose number per group is bounded
-    by the number of distinct values (days, say), not by the number of fact
-    rows.
-    """
-    distinct_values = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
-    return distinct_values.withColumn(
-        rank_name, F.dense_rank().over(Window.partitionBy(*keys).orderBy(value))
+    candidates = df.where(F.col(value).isNotNull())
+    order = F.col(value).desc() if largest else F.col(value).asc()
+    ranked = candidates.withColumn(
+        "_rank", F.dense_rank().over(Window.partitionBy(*keys).orderBy(order))
     )
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def expand_counts(df: DataFrame, count_col: str = "n") -> DataFrame:

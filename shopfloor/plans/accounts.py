@@ -96,30 +96,45 @@ def closing_balances(txns: DataFrame, grain: str = "month") -> DataFrame:
     ``grain`` is 'month' (column ``month``, its first day) or 'day' (column
     ``day``).  Every period from the customer's first through the table's
     last is present; quiet periods have net 0 and carry the balance.
+
+    Each active period row also emits the quiet periods up to the customer's
+    next active one (or the table's last period), so the calendar spine comes
+    from the per-customer window itself, with no join back.  Both windows
+    share one partitioning by customer and hold one row per period.
     """
     if grain == "month":
-        period, step = F.trunc("txn_date", "month"), "1 month"
-        name = "month"
+        period, step, name = F.trunc("txn_date", "month"), "1 month", "month"
     elif grain == "day":
-        period, step = F.col("txn_date"), "1 day"
-        name = "day"
+        period, step, name = F.col("txn_date"), "1 day", "day"
     else:
         raise ValueError(f"grain must be 'month' or 'day', not {grain!r}")
-    rows = postings(txns)
-    net = rows.groupBy("customer_id", period.alias(name)).agg(
-        F.sum("signed").cast(MONEY).alias("net")
+    last_period = txns.agg(F.max(period)).scalar()
+    net = postings(txns).groupBy("customer_id", period.alias("_active")).agg(
+        F.sum("signed").cast(MONEY).alias("_net")
+    )
+    by_customer = Window.partitionBy("customer_id").orderBy("_active")
+    with_next = net.withColumn("_next", F.lead("_active").over(by_customer))
+    period_before_next = (
+        F.add_months("_next", -1) if grain == "month" else F.date_sub("_next", 1)
+    )
+    covered_until = F.coalesce(period_before_next, last_period)
+    spread = with_next.select(
+        "customer_id",
+        "_active",
+        "_net",
+        F.explode(F.sequence("_active", covered_until, F.expr(f"INTERVAL {step}"))).alias(name),
     )
-    last_period = net.agg(F.max(name)).scalar()
-    firsts = net.groupBy("customer_id").agg(F.min(name).alias("_first"))
-    spine = period_spine(firsts, "customer_id", "_first", last_period, step, name)
     running = Window.partitionBy("customer_id").orderBy(name).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    filled = spine.join(net, ["customer_id", name], "left").withColumn(
-        "net", F.coalesce("net", F.lit(0).cast(MONEY))
+    movement = F.when(F.col(name) == F.col("_active"), F.col("_net")).otherwise(
+        F.lit(0).cast(MONEY)
     )
-    return filled.select(
-        "customer_id", name, "net", F.sum("net").over(running).cast(MONEY).alias("balance")
+    return spread.select(
+        "customer_id",
+        name,
+        movement.alias("net"),
+        F.sum(movement).over(running).cast(MONEY).alias("balance"),
     )
 
 
@@ -163,27 +178,42 @@ SELECT month, CAST(SUM(greatest(balance, 0)) AS DECIMAL(22,2)) AS units FROM b G
 def storage_demand_forecast(demand: DataFrame, horizon_months: int = 6) -> DataFrame:
     """Monthly storage demand history and a linear-trend forecast.
 
-    An ordinary least-squares line of units on the month index is fitted to
-    the history (``regr_slope`` / ``regr_intercept`` aggregates) and
-    extended ``horizon_months`` past the last month.  Output: month, units
-    (double), forecast (false for history rows, true for projected ones).
+    An ordinary least-squares line of units on the month number is fitted to
+    the history (``regr_slope`` / ``regr_intercept``) and extended
+    ``horizon_months`` past the last month.  Output: month, units (double),
+    forecast (false for history rows, true for projected ones).
+
+    The fit is one global aggregate over the monthly series, which has one
+    row per month of history; the history rides along in the same aggregate,
+    so the demand is computed once.
     """
-    first = demand.agg(F.min("month")).scalar()
-    last = demand.agg(F.max("month")).scalar()
-    index = F.months_between(F.col("month"), first).cast("double")
-    history = demand.select("month", F.col("units").cast("double").alias("units"))
-    fit = history.select(index.alias("x"), F.col("units").alias("y"))
-    slope = fit.agg(F.regr_slope("y", "x")).scalar()
-    intercept = fit.agg(F.regr_intercept("y", "x")).scalar()
-    steps = demand.sparkSession.range(1, horizon_months + 1)
-    future_months = steps.select(F.add_months(F.lit(last), F.col("id").cast("int")).alias("month"))
-    projected = future_months.select(
-        "month",
-        (F.coalesce(intercept, F.lit(0.0)) + F.coalesce(slope, F.lit(0.0)) * index).alias("units"),
+    month_number = F.year("month") * 12 + F.month("month")
+    units = F.col("units").cast("double")
+    fit = demand.agg(
+        F.regr_slope(units, month_number).alias("slope"),
+        F.regr_intercept(units, month_number).alias("intercept"),
+        F.max("month").alias("last"),
+        F.collect_list(F.struct("month", units.alias("units"))).alias("history"),
+    )
+    last_number = F.year("last") * 12 + F.month("last")
+    projected = F.transform(
+        F.sequence(F.lit(1), F.lit(horizon_months)),
+        lambda k: F.struct(
+            F.add_months(F.col("last"), k).alias("month"),
+            (F.col("intercept") + F.col("slope") * (last_number + k)).alias("units"),
+            F.lit(True).alias("forecast"),
+        ),
+    )
+    observed = F.transform(
+        F.col("history"),
+        lambda h: F.struct(
+            h["month"].alias("month"), h["units"].alias("units"), F.lit(False).alias("forecast")
+        ),
     )
-    return history.withColumn("forecast", F.lit(False)).unionByName(
-        projected.withColumn("forecast", F.lit(True))
+    rows = fit.where(F.col("last").isNotNull()).select(
+        F.explode(F.concat(observed, projected)).alias("r")
     )
+    return rows.select("r.month", "r.units", "r.forecast")
 
 
 # --------------------------------------------------------------------------

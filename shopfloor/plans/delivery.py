@@ -525,31 +525,19 @@ GROUP BY o.month
 """
 
 
-def daily_customers_approx(
-    lines: DataFrame, relative_error: float = 0.01, exact_below: int = 10_000
-) -> DataFrame:
+def daily_customers_approx(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Distinct customers per day, within 5% of the exact count.
 
-    Every day is first estimated with a HyperLogLog++ sketch, merged across
-    partitions, so a busy day costs a few kilobytes of shuffle however many
-    lines it holds.  A sketch's relative error is large for small counts
-    (one hash collision among 16 customers is already 6%), so days estimated
-    below ``exact_below`` customers are counted exactly; that exact pass
-    shuffles at most ``exact_below`` distinct customers per such day.
+    Each day's customers go into a mergeable HyperLogLog sketch (Apache
+    DataSketches, 2^14 buckets by default): map tasks build partial sketches
+    and only those few kilobytes per day are shuffled and merged, however many
+    lines a day holds.  While a sketch holds few values it keeps their hashes
+    exactly, so small days are counted exactly; large days have a relative
+    standard error of about 0.8%, so 5% lies beyond six standard errors.
     """
-    day = F.to_date("order_time").alias("order_date")
-    dated = lines.select(day, "customer_id")
-    estimates = dated.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd=relative_error).alias("estimate")
-    )
-    small_days = estimates.where(F.col("estimate") < exact_below).select("order_date")
-    exact = (
-        dated.join(small_days, "order_date", "left_semi")
-        .groupBy("order_date")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return estimates.join(exact, "order_date", "left").select(
-        "order_date", F.coalesce("exact", "estimate").alias("customers")
+    sketch = F.hll_sketch_agg("customer_id", lg_config_k)
+    return lines.groupBy(F.to_date("order_time").alias("order_date")).agg(
+        F.hll_sketch_estimate(sketch).alias("customers")
     )
 
 

@@ -18,14 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators import (
     broadcast_if_bounded,
     expand_counts,
     rows_at_extreme,
-    value_dense_ranks,
 )
 from shopfloor.sources import dataset_namespace, load_typed, publish_table
 
@@ -377,18 +376,18 @@ def member_purchase_ranks(
     """The membership ledger with member-period purchases ranked by date.
 
     ``ranking`` is the dense rank of the order date among the customer's 'Y'
-    rows and NULL on 'N' rows.
+    rows and NULL on 'N' rows.  The window runs over the compacted ledger,
+    which holds at most one row per customer, day and product name.
     """
     counts = _ledger_counts(sales, members, menu, include_non_members)
-    member_days = counts.where(F.col("member") == F.lit("Y")).select("customer_id", "order_date")
-    ranks = value_dense_ranks(member_days, ["customer_id"], "order_date")
-    ranked = counts.join(ranks, ["customer_id", "order_date"], "left").withColumn(
-        "ranking",
-        F.when(F.col("member") == F.lit("Y"), F.col("ranking").cast("int")),
+    by_member_day = Window.partitionBy("customer_id", "member").orderBy("order_date")
+    ranking = F.when(
+        F.col("member") == F.lit("Y"), F.dense_rank().over(by_member_day).cast("int")
     )
     return expand_counts(
-        ranked.select(
-            "customer_id", "order_date", "product_name", "price", "member", "ranking", "n"
+        counts.select(
+            "customer_id", "order_date", "product_name", "price", "member",
+            ranking.alias("ranking"), "n",
         )
     )
 

@@ -76,7 +76,8 @@ def plan_mix(subs: DataFrame, plans: DataFrame, as_of: dt.date = PLAN_MIX_DATE)
         .agg(F.max_by("plan_id", "start_date").alias("plan_id"))
     )
     per_plan = current.groupBy("plan_id").agg(F.count(F.lit(1)).alias("customers"))
-    total = per_plan.agg(F.sum("customers")).scalar()
+    # One row per plan: the grand total is a window over that small result.
+    total = F.sum("customers").over(Window.partitionBy())
     return per_plan.join(plan_lookup(plans), "plan_id", "left").select(
         "plan_id",
         "plan_name",

@@ -59,6 +59,18 @@ def test_daily_customers_within_five_percent(spark, dataset):
         assert abs(got[day] - n) <= 0.05 * n
 
 
+def test_daily_customers_on_a_large_day(spark):
+    # A made-up day with 200,000 distinct customers, each ordering twice.
+    from pyspark.sql import functions as F
+
+    lines = spark.range(400_000).select(
+        (F.col("id") % 200_000).alias("customer_id"),
+        F.expr("TIMESTAMP_NTZ '2021-03-01 12:00:00'").alias("order_time"),
+    )
+    (row,) = delivery.daily_customers_approx(lines).collect()
+    assert abs(row["customers"] - 200_000) <= 0.05 * 200_000
+
+
 def test_forecast_recovers_a_linear_trend(spark):
     months = [dt.date(2020, m, 1) for m in range(1, 13)]
     # A made-up demand series on an exact line: 1000 + 250 per month.
