@@ -8,6 +8,7 @@ from shopfloor.functions.dates import (
     minute_floor,
     month_start,
     truncated_mean,
+    wallclock_micros,
     weeks_from,
 )
 from shopfloor.functions.text import (
@@ -38,6 +39,7 @@ __all__ = [
     "month_start",
     "null_spelling_to_null",
     "truncated_mean",
+    "wallclock_micros",
     "wallclock_time",
     "weeks_from",
 ]

@@ -56,19 +56,41 @@ def hour_floor(t: ColumnOrName) -> Column:
     )
 
 
+def wallclock_micros(t: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock time, as digits.
+
+    Built from the calendar day and the time-of-day fields, so no session
+    time zone is involved.  (``timestamp_diff`` and ``unix_micros`` would
+    first turn the wall-clock value into an instant in the session zone,
+    which shifts values inside daylight-saving changes.)
+    """
+    t = _col(t)
+    days = F.unix_date(F.to_date(t)).cast("bigint")
+    whole_seconds = (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), t)  # seconds with microsecond fraction
+    return (
+        days * F.lit(86_400_000_000)
+        + whole_seconds * F.lit(1_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
+def _minute_index(t: ColumnOrName) -> Column:
+    return F.floor(wallclock_micros(t) / F.lit(60_000_000))
+
+
 def minute_boundaries(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (negative if earlier).
 
     08:00:50 to 08:03:10 crosses 3 boundaries although only 2 minutes and 20
     seconds pass.
     """
-    return F.timestamp_diff("MINUTE", minute_floor(start), minute_floor(end))
+    return _minute_index(end) - _minute_index(start)
 
 
 def elapsed_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Exact elapsed minutes, fractional, negative if ``end`` is earlier."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros / F.lit(60_000_000.0)
+    """Exact elapsed wall-clock minutes, fractional, negative if ``end`` is earlier."""
+    return (wallclock_micros(end) - wallclock_micros(start)) / F.lit(60_000_000.0)
 
 
 def month_start(d: ColumnOrName) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.functions import hour_floor
+from shopfloor.functions import hour_floor, wallclock_micros
 from shopfloor.sources import dataset_namespace, table_path
 from shopfloor.streaming.runner import read_stream, run_into_table
 
@@ -31,8 +31,7 @@ OUTPUT_SCHEMA = T.StructType(
 
 def _as_instant(wallclock) -> F.Column:
     """A wall-clock value as the instant with the same digits in UTC."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wallclock))
+    return F.timestamp_micros(wallclock_micros(wallclock))
 
 
 def hourly_order_volume(lines: DataFrame) -> DataFrame:
