@@ -9,6 +9,7 @@ before the shuffle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +34,27 @@ def row_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def load_raw_tables(
-    spark: SparkSession, base_dir: str, namespace: str, names=tuple(RAW_SCHEMAS)
+    spark: SparkSession,
+    base_dir: str,
+    namespace: str,
+    names=tuple(RAW_SCHEMAS),
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Write a typed copy of each raw table into ``namespace`` and report counts.
 
     Every table is read with its declared schema; a stored type that differs
-    fails the load before anything is written.  Raw files are only read.
+    fails the load before anything is written.  Raw files are only read.  The
+    copies are independent Spark jobs, submitted from ``parallel_writes``
+    driver threads so that small tables do not wait behind large ones.
     """
     typed = {name: load_typed(spark, base_dir, name) for name in names}
-    published = {name: publish_table(df, name, namespace) for name, df in typed.items()}
-    reports = [row_counts(df, name) for name, df in published.items()]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = {
+            name: pool.submit(publish_table, df, name, namespace) for name, df in typed.items()
+        }
+        published = {name: f.result() for name, f in futures.items()}
+    reports = [row_counts(published[name], name) for name in names]
     return reduce(DataFrame.unionByName, reports)
 
 

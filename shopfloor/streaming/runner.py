@@ -74,10 +74,11 @@ def run_into_table(
     spark = updates.sparkSession
     if checkpoint is None:
         checkpoint = stream_checkpoint(spark, namespace, name)
-    if read_published(spark, name, namespace, schema) is None:
-        publish_table(spark.createDataFrame([], schema), name, namespace)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Batches that only advance the watermark carry no updated rows.
+        if batch.isEmpty():
+            return
         upsert_table(batch.select(*schema.fieldNames()), name, namespace, keys)
 
     query = (
@@ -88,6 +89,8 @@ def run_into_table(
         .start()
     )
     query.awaitTermination()
+    if read_published(spark, name, namespace, schema) is None:
+        return publish_table(spark.createDataFrame([], schema), name, namespace)
     # Micro-batches write through the stream's own session; drop this
     # session's cached file listing of the table before reading it.
     qualified = f"`{namespace}`.`{name}`"
