@@ -216,6 +216,35 @@ def storage_demand_forecast(demand: DataFrame, horizon_months: int = 6) -> DataF
     return rows.select("r.month", "r.units", "r.forecast")
 
 
+def active_savers_monthly(txns: DataFrame) -> DataFrame:
+    """Per month, customers with more than one deposit and at least one
+    purchase or withdrawal in that month (double postings once)."""
+    kind = F.col("txn_type")
+    per_customer = (
+        postings(txns)
+        .groupBy(F.trunc("txn_date", "month").alias("month"), "customer_id")
+        .agg(
+            F.count(F.when(kind == DEPOSIT, 1)).alias("deposits"),
+            F.count(F.when(kind.isin(*DEBITS), 1)).alias("debits"),
+        )
+    )
+    return (
+        per_customer.where((F.col("deposits") > 1) & (F.col("debits") >= 1))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
+ACTIVE_SAVERS_MONTHLY_SQL = f"""
+WITH p AS ({_POSTINGS_SQL}),
+c AS (SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, customer_id,
+             COUNT(*) FILTER (WHERE txn_type = 'deposit') AS deposits,
+             COUNT(*) FILTER (WHERE txn_type IN ('withdrawal', 'purchase')) AS debits
+      FROM p GROUP BY 1, 2)
+SELECT month, COUNT(*) AS customers FROM c WHERE deposits > 1 AND debits >= 1 GROUP BY month
+"""
+
+
 # --------------------------------------------------------------------------
 # jobs
 
@@ -251,3 +280,7 @@ def storage_demand_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def storage_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     demand = storage_demand(closing_balances(_txns(spark, base_dir), "month"))
     return storage_demand_forecast(demand)
+
+
+def active_savers_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return active_savers_monthly(_txns(spark, base_dir))

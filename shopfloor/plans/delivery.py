@@ -491,6 +491,24 @@ FROM t WHERE distance_km IS NOT NULL AND duration_minutes > 0
 """
 
 
+def delivery_time_range(deliveries: DataFrame) -> DataFrame:
+    """Longest and shortest delivery duration in minutes, and their difference,
+    over deliveries whose duration can be read."""
+    minutes = type_deliveries(deliveries).select("duration_minutes")
+    return minutes.agg(
+        F.max("duration_minutes").alias("longest_minutes"),
+        F.min("duration_minutes").alias("shortest_minutes"),
+        (F.max("duration_minutes") - F.min("duration_minutes")).alias("range_minutes"),
+    )
+
+
+DELIVERY_TIME_RANGE_SQL = f"""
+WITH t AS (SELECT DISTINCT order_id, {MINUTES_SQL.format(c='duration')} AS m FROM runner_orders)
+SELECT MAX(m) AS longest_minutes, MIN(m) AS shortest_minutes, MAX(m) - MIN(m) AS range_minutes
+FROM t
+"""
+
+
 def delivery_funnel_monthly(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per month of order time: orders placed, dispatched, delivered, cancelled."""
     orders = lines.groupBy("order_id").agg(month_start(F.min("order_time")).alias("month"))
@@ -662,3 +680,6 @@ def delivery_funnel_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame
 def daily_customers_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_customers_approx(_orders(spark, base_dir))
 
+
+def delivery_time_range_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery_time_range(_deliveries(spark, base_dir))

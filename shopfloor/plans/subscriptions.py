@@ -239,6 +239,50 @@ WHERE g.payment_date <= DATE '2021-12-31' AND (g.end_date IS NULL OR g.payment_d
 """
 
 
+ANNUAL_PLAN_ID = 3
+
+
+def annual_upgrade_days(
+    subs: DataFrame, annual_plan_id: int = ANNUAL_PLAN_ID, bucket_days: int = 30
+) -> DataFrame:
+    """Days from joining to the first move onto the yearly plan, in buckets.
+
+    Joining is the customer's earliest start date.  For every customer who
+    ever starts the yearly plan, days = first yearly start - joining.  One row
+    per bucket of ``bucket_days`` days: days_from (inclusive), days_to
+    (exclusive), customers and their mean days.
+    """
+    per_customer = plan_changes(subs).groupBy("customer_id").agg(
+        F.min("start_date").alias("joined"),
+        F.min(F.when(F.col("plan_id") == annual_plan_id, F.col("start_date"))).alias("annual"),
+    )
+    days = F.datediff("annual", "joined")
+    bucket = (F.floor(days / bucket_days) * bucket_days).cast("int")
+    return (
+        per_customer.where(F.col("annual").isNotNull())
+        .groupBy(bucket.alias("days_from"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.avg(days).alias("avg_days"))
+        .select(
+            "days_from",
+            (F.col("days_from") + bucket_days).alias("days_to"),
+            "customers",
+            "avg_days",
+        )
+    )
+
+
+ANNUAL_UPGRADE_DAYS_SQL = """
+WITH c AS (SELECT customer_id, MIN(start_date) AS joined,
+                  MIN(start_date) FILTER (WHERE plan_id = 3) AS annual
+           FROM subscriptions GROUP BY customer_id),
+d AS (SELECT annual - joined AS days FROM c WHERE annual IS NOT NULL)
+SELECT CAST(floor(days / 30) * 30 AS INTEGER) AS days_from,
+       CAST(floor(days / 30) * 30 + 30 AS INTEGER) AS days_to,
+       COUNT(*) AS customers, AVG(days)::DOUBLE AS avg_days
+FROM d GROUP BY 1, 2
+"""
+
+
 # --------------------------------------------------------------------------
 # jobs
 
@@ -273,3 +317,7 @@ def subscription_payments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the charges due as table ``subscription_payments``."""
     result = subscription_payments(_subs(spark, base_dir), _plans(spark, base_dir))
     return publish_table(result, "subscription_payments", dataset_namespace(base_dir))
+
+
+def annual_upgrade_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return annual_upgrade_days(_subs(spark, base_dir))

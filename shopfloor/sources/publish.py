@@ -24,8 +24,8 @@ def dataset_namespace(base_dir: str, prefix: str = "shop") -> str:
     Results derived from different input folders never share a table, so an
     upsert into ``members_dim`` of one data set cannot pick up another's rows.
     """
-    real = os.path.realpath(base_dir)
-    stem = re.sub(r"[^0-9a-zA-Z]+", "_", os.path.basename(real)).strip("_").lower()
+    real = base_dir.rstrip("/") if "://" in base_dir else os.path.realpath(base_dir)
+    stem = re.sub(r"[^0-9a-zA-Z]+", "_", real.rsplit("/", 1)[-1]).strip("_").lower()
     digest = hashlib.sha1(real.encode()).hexdigest()[:8]
     return f"{prefix}_{stem}_{digest}" if stem else f"{prefix}_{digest}"
 

@@ -25,6 +25,8 @@ CASES = {
     "plan_mix_monthly": (S.plan_mix_monthly_job, S.PLAN_MIX_MONTHLY_SQL),
     "plan_transitions": (S.plan_transitions_job, S.PLAN_TRANSITIONS_SQL),
     "subscription_payments": (S.subscription_payments_job, S.SUBSCRIPTION_PAYMENTS_SQL),
+    "active_savers_monthly": (A.active_savers_monthly_job, A.ACTIVE_SAVERS_MONTHLY_SQL),
+    "annual_upgrade_days": (S.annual_upgrade_days_job, S.ANNUAL_UPGRADE_DAYS_SQL),
 }
 
 

@@ -45,6 +45,7 @@ CASES = {
     "runner_success_rate": (D.runner_success_rate_job, D.RUNNER_SUCCESS_RATE_SQL),
     "runner_speed": (D.runner_speed_job, D.RUNNER_SPEED_SQL),
     "delivery_funnel_monthly": (D.delivery_funnel_monthly_job, D.DELIVERY_FUNNEL_MONTHLY_SQL),
+    "delivery_time_range": (D.delivery_time_range_job, D.DELIVERY_TIME_RANGE_SQL),
     "recipe_toppings": (T.recipe_toppings_job, T.RECIPE_TOPPINGS_SQL),
     "modifier_frequency": (T.modifier_frequency_job, T.MODIFIER_FREQUENCY_SQL),
     "topping_usage": (T.topping_usage_job, T.TOPPING_USAGE_SQL),
