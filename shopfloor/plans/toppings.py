@@ -136,6 +136,66 @@ GROUP BY u.topping_id, t.topping_name
 """
 
 
+def order_item_labels(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """A readable label for every order line.
+
+    Format: '<pizza> - Exclude <names> - Extra <names>', the parts present
+    only when the line lists known toppings there.  Names follow the order
+    listed, each topping once.  Unknown topping ids are left out; a line with
+    an unknown pizza gets a NULL label.  One row per line, identical lines
+    repeated.
+
+    Lines hold few distinct (pizza, exclusions, extras) combinations, so the
+    labels are built once per combination and joined back with null-safe keys.
+    """
+    keys = ["pizza_id", "exclusions", "extras"]
+    combos = lines.select(*keys).distinct()
+
+    def listed(column: str, kind: str) -> DataFrame:
+        return combos.select(
+            *keys,
+            F.lit(kind).alias("kind"),
+            F.posexplode(F.array_distinct(id_list(column))).alias("pos", "topping_id"),
+        )
+
+    named = listed("exclusions", "Exclude").unionByName(listed("extras", "Extra")).join(
+        topping_names(toppings), "topping_id", "inner"
+    )
+
+    def names_of(kind: str):
+        entries = F.collect_list(
+            F.when(F.col("kind") == kind, F.struct("pos", "topping_name"))
+        )
+        return F.array_join(F.transform(F.array_sort(entries), lambda e: e["topping_name"]), ", ")
+
+    parts = named.groupBy(*keys).agg(
+        names_of("Exclude").alias("excluded"), names_of("Extra").alias("added")
+    )
+    on = [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
+    with_parts = combos.alias("c").join(parts.alias("p"), on, "left").select(
+        *[F.col(f"c.{k}").alias(k) for k in keys], "excluded", "added"
+    )
+    def section(title: str, names):
+        present = F.coalesce(F.length(names), F.lit(0)) > 0
+        return F.when(present, F.concat(F.lit(f" - {title} "), names)).otherwise(F.lit(""))
+
+    labelled = with_parts.join(
+        broadcast_if_bounded(recipes.select("pizza_id", "pizza_name")), "pizza_id", "left"
+    ).select(
+        *keys,
+        F.when(
+            F.col("pizza_name").isNotNull(),
+            F.concat(
+                F.col("pizza_name"), section("Exclude", F.col("excluded")), section("Extra", F.col("added"))
+            ),
+        ).alias("label"),
+    )
+    on = [F.col(f"line.{k}").eqNullSafe(F.col(f"lab.{k}")) for k in keys]
+    return lines.alias("line").join(labelled.alias("lab"), on, "left").select(
+        "line.order_id", "line.customer_id", "line.pizza_id", "lab.label"
+    )
+
+
 def recipe_toppings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return recipe_toppings(
         load_typed(spark, base_dir, "pizza_recipes"), load_typed(spark, base_dir, "pizza_toppings")
@@ -156,3 +216,11 @@ def topping_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
         load_typed(spark, base_dir, "pizza_recipes"),
         load_typed(spark, base_dir, "pizza_toppings"),
     )
+
+
+def order_item_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_item_labels(
+        load_typed(spark, base_dir, "customer_orders"),
+        load_typed(spark, base_dir, "pizza_recipes"),
+        load_typed(spark, base_dir, "pizza_toppings"),
+    )

@@ -165,3 +165,36 @@ def test_quiet_months_carry_the_balance(spark):
         [(d(2020, 1, 1), Decimal("100.00")), (d(2020, 2, 1), Decimal("100.00")),
          (d(2020, 3, 1), Decimal("0.00")), (d(2020, 4, 1), Decimal("0.00"))],
     )
+
+
+def test_order_item_labels_match_a_direct_reading(spark):
+    from shopfloor.plans import toppings
+
+    base = data_dir("odd")
+    lines = load_typed(spark, base, "customer_orders")
+    recipes = load_typed(spark, base, "pizza_recipes")
+    tops = load_typed(spark, base, "pizza_toppings")
+    names = dict(rows(tops))
+    pizzas = {r[0]: r[1] for r in rows(recipes)}
+
+    def ids(text):
+        seen = []
+        for piece in (text or "").split(","):
+            piece = piece.strip()
+            if piece.isdigit() and piece.isascii() and int(piece) not in seen:
+                seen.append(int(piece))
+        return [names[i] for i in seen if i in names]
+
+    def label(pizza_id, excl, extra):
+        if pizza_id not in pizzas:
+            return None
+        text = pizzas[pizza_id]
+        if ids(excl):
+            text += " - Exclude " + ", ".join(ids(excl))
+        if ids(extra):
+            text += " - Extra " + ", ".join(ids(extra))
+        return text
+
+    expected = [(r[0], r[1], r[2], label(r[2], r[3], r[4])) for r in rows(lines)]
+    got = rows(toppings.order_item_labels(lines, recipes, tops))
+    assert_same_rows(got, expected, "labels")
