@@ -9,13 +9,11 @@ without losing or repeating input.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopfloor.sources import RAW_SCHEMAS, checkpoint_root, publish_table, read_published, upsert_table
+from shopfloor.sources import RAW_SCHEMAS, publish_table, read_published, upsert_table
 from shopfloor.sources.publish import table_location
 from shopfloor.sources.tables import check_schema
 
@@ -48,14 +46,16 @@ def read_stream(
 
 
 def stream_checkpoint(spark: SparkSession, namespace: str, name: str) -> str:
-    """Checkpoint folder of the stream that maintains ``namespace.name``.
+    """Default checkpoint folder of the stream that maintains ``namespace.name``.
 
-    It lives under the shared ``spark.checkpoint.dir`` and is tied to the
-    table's location, so each output table has exactly one stream state.
+    It sits in the namespace's folder next to the table (shared storage on a
+    cluster), so the stream's offsets and state live and die with the table
+    they describe: a table dropped together with its namespace folder is
+    rebuilt from the start of the input rather than resumed from offsets
+    that refer to rows it no longer holds.
     """
-    location = table_location(spark, namespace, name)
-    digest = hashlib.sha1(location.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/streams/{name}-{digest}"
+    root = table_location(spark, namespace, name).rsplit("/", 1)[0]
+    return f"{root}/_streams/{name}"
 
 
 def run_into_table(
