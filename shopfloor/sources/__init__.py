@@ -8,7 +8,13 @@ from shopfloor.sources.publish import (
     upsert_table,
 )
 from shopfloor.sources.schemas import FIXED_TABLES, RAW_SCHEMAS
-from shopfloor.sources.tables import SchemaMismatch, load_tables, load_typed, table_path
+from shopfloor.sources.tables import (
+    SchemaMismatch,
+    load_tables,
+    load_typed,
+    table_path,
+    typed_rows,
+)
 
 __all__ = [
     "FIXED_TABLES",
@@ -21,5 +27,6 @@ __all__ = [
     "publish_table",
     "read_published",
     "table_path",
+    "typed_rows",
     "upsert_table",
 ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.sources.schemas import RAW_SCHEMAS
@@ -53,3 +54,26 @@ def load_typed(
 
 def load_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [load_typed(spark, base_dir, n) for n in names]
+
+
+def typed_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Literal rows of raw table ``name``, given as text, cast to its schema.
+
+    Each value is written as SQL literal text ('1', '2021-01-01',
+    '2020-01-01 18:05:02', '8.50') or None, the way seed scripts insert
+    rows.  The casts are strict: text that does not fit its declared type
+    fails the load instead of becoming NULL.  Meant for small dimensions and
+    fixtures; large tables are read from files.
+    """
+    declared = RAW_SCHEMAS[name]
+    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in declared.fields])
+    text = spark.createDataFrame(rows, as_text)
+
+    def strict(field: T.StructField):
+        raw = F.col(field.name)
+        value = raw.try_cast(field.dataType)
+        bad = raw.isNotNull() & value.isNull()
+        message = F.concat(F.lit(f"{name}.{field.name}: cannot read "), raw)
+        return F.when(bad, F.raise_error(message)).otherwise(value).alias(field.name)
+
+    return text.select(*[strict(f) for f in declared.fields])

@@ -122,3 +122,22 @@ def test_stream_resumes_and_matches_batch(spark, tmp_path, name):
 )
 def test_stream_jobs_on_whole_tables(spark, job, sql):
     check_against_sql(spark, job, sql, data_dir("odd"), job.__name__)
+
+
+def test_literal_rows_take_declared_types(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from shopfloor.sources import typed_rows
+
+    plans = typed_rows(spark, "plans", [("0", "trial", "0.00"), ("3", "pro annual", "199.00"), ("4", "churn", None)])
+    assert [tuple(r) for r in plans.collect()] == [
+        (0, "trial", Decimal("0.00")), (3, "pro annual", Decimal("199.00")), (4, "churn", None)
+    ]
+    lines = typed_rows(spark, "customer_orders", [("1", "101", "1", "", "", "2020-01-01 18:05:02")])
+    assert lines.first()["order_time"] == dt.datetime(2020, 1, 1, 18, 5, 2)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        typed_rows(spark, "runners", [("x", "2021-01-01")]).collect()
