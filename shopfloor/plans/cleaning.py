@@ -62,8 +62,13 @@ FROM runner_orders
 
 
 def deliveries_once(deliveries: DataFrame) -> DataFrame:
-    """One row per order: re-sent delivery rows are identical copies."""
-    return deliveries.dropDuplicates(["order_id"])
+    """One row per order: re-sent delivery rows are identical copies.
+
+    Deduplicating whole rows (rather than keeping the first row per order)
+    keeps the aggregation hash-based even with text columns, and copies
+    collapse before the shuffle.
+    """
+    return deliveries.dropDuplicates()
 
 
 def type_deliveries(deliveries: DataFrame) -> DataFrame:

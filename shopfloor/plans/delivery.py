@@ -11,8 +11,8 @@ Scale notes.  The two order tables are the largest; they meet on order_id,
 which is never skewed (an order has a handful of lines), so the join is a
 plain shuffle join on that key.  Order lines are reduced to one row per order
 before joining wherever only per-order values are needed.  Delivery re-sends
-are removed by a keyed deduplication whose partial aggregation runs before
-the shuffle.  The corporate account (a tenth of all lines) only ever appears
+(identical copies) are removed by a whole-row deduplication whose partial
+aggregation runs before the shuffle.  The corporate account (a tenth of all lines) only ever appears
 as a grouping key under partial aggregation, never as a join or window key.
 """
 

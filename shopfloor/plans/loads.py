@@ -67,7 +67,7 @@ RAW_LOAD_REPORT_SQL = "\nUNION ALL\n".join(
 
 def member_batch(members: DataFrame) -> DataFrame:
     """Incoming member rows, one per customer (a customer's rows are copies)."""
-    return members.dropDuplicates(["customer_id"]).select("customer_id", "join_date")
+    return members.select("customer_id", "join_date").dropDuplicates()
 
 
 MEMBERS_DIMENSION_SQL = "SELECT DISTINCT customer_id, join_date FROM members"

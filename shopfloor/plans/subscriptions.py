@@ -5,8 +5,8 @@
 repeats occur and rows arrive out of date order.  ``plans`` is a fixed, tiny
 dimension (trial, monthly, yearly, cancelled).
 
-Scale notes.  Copies are removed with a keyed deduplication on (customer,
-start_date); a customer then has at most one row per day, so per-customer
+Scale notes.  Copies are removed with a whole-row deduplication (rows sharing
+a customer and start date are copies); a customer then has at most one row per day, so per-customer
 windows hold at most one row per day of history.  Month-end snapshots are
 produced by tagging each period with the month ends it covers (at most one
 row per period and month of the reporting range) instead of pairing every
@@ -33,10 +33,8 @@ CADENCE_MONTHS = {1: 1, 2: 1, 3: 12}
 
 
 def plan_changes(subs: DataFrame) -> DataFrame:
-    """One row per customer and start date (copies removed)."""
-    return subs.dropDuplicates(["customer_id", "start_date"]).select(
-        "customer_id", "plan_id", "start_date"
-    )
+    """One row per customer and start date (rows sharing both are copies)."""
+    return subs.select("customer_id", "plan_id", "start_date").dropDuplicates()
 
 
 def plan_lookup(plans: DataFrame) -> DataFrame:
