@@ -8,8 +8,9 @@ subtract it; a NULL amount counts 0.
 Scale notes.  Double postings are removed by a full-row deduplication whose
 partial aggregation collapses copies before the shuffle.  Balances first sum
 each customer's movements per period, so the per-customer running-sum window
-holds one row per period of history (the calendar spine), not one per
-transaction: a busy account costs no more than a quiet one.  The last period
+holds one row per active period, not one per transaction: a busy account
+costs no more than a quiet one.  Quiet periods are generated after the
+window and copy the balance of the last active period.  The last period
 of the table is a scalar subquery evaluated once by Spark, never collected.
 """
 
@@ -97,10 +98,11 @@ def closing_balances(txns: DataFrame, grain: str = "month") -> DataFrame:
     ``day``).  Every period from the customer's first through the table's
     last is present; quiet periods have net 0 and carry the balance.
 
-    Each active period row also emits the quiet periods up to the customer's
-    next active one (or the table's last period), so the calendar spine comes
-    from the per-customer window itself, with no join back.  Both windows
-    share one partitioning by customer and hold one row per period.
+    The running balance is a window over the customer's *active* periods
+    only; each active period then emits itself and the quiet periods up to
+    the customer's next active one (or the table's last period), all closing
+    at its balance.  So the calendar spine needs no join and no second
+    window, and the window holds one row per active period of a customer.
     """
     if grain == "month":
         period, step, name = F.trunc("txn_date", "month"), "1 month", "month"
@@ -113,28 +115,30 @@ def closing_balances(txns: DataFrame, grain: str = "month") -> DataFrame:
         F.sum("signed").cast(MONEY).alias("_net")
     )
     by_customer = Window.partitionBy("customer_id").orderBy("_active")
-    with_next = net.withColumn("_next", F.lead("_active").over(by_customer))
+    to_date = by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = net.select(
+        "customer_id",
+        "_active",
+        "_net",
+        F.sum("_net").over(to_date).cast(MONEY).alias("_balance"),
+        F.lead("_active").over(by_customer).alias("_next"),
+    )
     period_before_next = (
         F.add_months("_next", -1) if grain == "month" else F.date_sub("_next", 1)
     )
     covered_until = F.coalesce(period_before_next, last_period)
-    spread = with_next.select(
+    spread = active.select(
         "customer_id",
         "_active",
         "_net",
+        "_balance",
         F.explode(F.sequence("_active", covered_until, F.expr(f"INTERVAL {step}"))).alias(name),
     )
-    running = Window.partitionBy("customer_id").orderBy(name).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     movement = F.when(F.col(name) == F.col("_active"), F.col("_net")).otherwise(
         F.lit(0).cast(MONEY)
     )
     return spread.select(
-        "customer_id",
-        name,
-        movement.alias("net"),
-        F.sum(movement).over(running).cast(MONEY).alias("balance"),
+        "customer_id", name, movement.alias("net"), F.col("_balance").alias("balance")
     )
 
 
