@@ -101,14 +101,16 @@ FROM restaurant_sales GROUP BY customer_id
 
 
 def first_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Every distinct product name bought on each customer's first day."""
-    bought = sales.select("customer_id", "order_date", "product_id").distinct()
-    first_day = rows_at_extreme(bought, ["customer_id"], "order_date")
-    return (
-        first_day.join(menu_lookup(menu), "product_id", "left")
-        .select("customer_id", "order_date", "product_name")
-        .distinct()
+    """Every distinct product name bought on each customer's first day.
+
+    Names are attached map-side (unknown products keep a NULL name, so they
+    still mark a visit), then one deduplication on (customer, day, name)
+    compacts the sales before the per-customer first-day window.
+    """
+    named = sales.join(menu_lookup(menu), "product_id", "left").select(
+        "customer_id", "order_date", "product_name"
     )
+    return rows_at_extreme(named.distinct(), ["customer_id"], "order_date")
 
 
 FIRST_PURCHASES_SQL = """
