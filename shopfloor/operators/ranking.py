@@ -37,8 +37,21 @@ def rows_at_extreme(
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def expand_counts(df: DataFrame, count_col: str = "n") -> DataFrame:
-    """Turn one row with a multiplicity back into that many identical rows."""
-    return df.withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(True), F.col(count_col).cast("int")))
-    ).drop("_copy", count_col)
+EXPANSION_CHUNK = 4096
+
+
+def expand_counts(df: DataFrame, count_col: str = "n", chunk: int = EXPANSION_CHUNK) -> DataFrame:
+    """Turn one row with a multiplicity back into that many identical rows.
+
+    The copies are generated in two steps, first ``ceil(n / chunk)`` chunks
+    and then at most ``chunk`` copies per chunk, so no single array holds more
+    than ``max(chunk, n / chunk)`` elements, however many times one item was
+    bought; the rows stream out of the generator.
+    """
+    n = F.col(count_col).cast("long")
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
+    in_chunks = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    return in_chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).drop(
+        "_copy", "_chunk", count_col
+    )

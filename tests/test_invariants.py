@@ -198,3 +198,15 @@ def test_order_item_labels_match_a_direct_reading(spark):
     expected = [(r[0], r[1], r[2], label(r[2], r[3], r[4])) for r in rows(lines)]
     got = rows(toppings.order_item_labels(lines, recipes, tops))
     assert_same_rows(got, expected, "labels")
+
+
+def test_expanding_counts_is_exact_around_chunk_edges(spark):
+    from shopfloor.operators import expand_counts
+
+    counts = spark.createDataFrame(
+        [("a", 1), ("b", 7), ("c", 8), ("d", 9), ("e", 0), ("f", 17)], "k string, n long"
+    )
+    got = {}
+    for (k,) in expand_counts(counts, "n", chunk=8).collect():
+        got[k] = got.get(k, 0) + 1
+    assert got == {"a": 1, "b": 7, "c": 8, "d": 9, "f": 17}
