@@ -38,7 +38,7 @@ def load_raw_tables(
     base_dir: str,
     namespace: str,
     names=tuple(RAW_SCHEMAS),
-    parallel_writes: int = 4,
+    parallel_writes: int = 8,
 ) -> DataFrame:
     """Write a typed copy of each raw table into ``namespace`` and report counts.
 
