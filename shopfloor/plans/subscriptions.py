@@ -281,6 +281,44 @@ FROM d GROUP BY 1, 2
 """
 
 
+PREMIUM_MONTHLY_ID = 2
+STANDARD_MONTHLY_ID = 1
+DOWNGRADE_YEAR = 2020
+
+
+def downgrades(
+    subs: DataFrame,
+    from_plan_id: int = PREMIUM_MONTHLY_ID,
+    to_plan_id: int = STANDARD_MONTHLY_ID,
+    year: int = DOWNGRADE_YEAR,
+) -> DataFrame:
+    """Customers whose next plan after ``from_plan_id`` was ``to_plan_id``,
+    with the move (the later row's start date) in ``year``.  One row."""
+    by_customer = Window.partitionBy("customer_id").orderBy("start_date")
+    moves = plan_changes(subs).select(
+        "customer_id",
+        F.col("plan_id").alias("from_plan"),
+        F.lead("plan_id").over(by_customer).alias("to_plan"),
+        F.lead("start_date").over(by_customer).alias("moved_on"),
+    )
+    chosen = moves.where(
+        (F.col("from_plan") == from_plan_id)
+        & (F.col("to_plan") == to_plan_id)
+        & (F.year("moved_on") == year)
+    )
+    return chosen.agg(F.count_distinct("customer_id").alias("customers"))
+
+
+DOWNGRADES_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions),
+m AS (SELECT customer_id, plan_id AS from_plan,
+             lead(plan_id) OVER w AS to_plan, lead(start_date) OVER w AS moved_on
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY start_date))
+SELECT COUNT(DISTINCT customer_id) AS customers FROM m
+WHERE from_plan = 2 AND to_plan = 1 AND year(moved_on) = 2020
+"""
+
+
 # --------------------------------------------------------------------------
 # jobs
 
@@ -319,3 +357,7 @@ def subscription_payments_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def annual_upgrade_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return annual_upgrade_days(_subs(spark, base_dir))
+
+
+def premium_downgrades_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return downgrades(_subs(spark, base_dir))

@@ -27,6 +27,7 @@ CASES = {
     "subscription_payments": (S.subscription_payments_job, S.SUBSCRIPTION_PAYMENTS_SQL),
     "active_savers_monthly": (A.active_savers_monthly_job, A.ACTIVE_SAVERS_MONTHLY_SQL),
     "annual_upgrade_days": (S.annual_upgrade_days_job, S.ANNUAL_UPGRADE_DAYS_SQL),
+    "premium_downgrades": (S.premium_downgrades_job, S.DOWNGRADES_SQL),
 }
 
 
