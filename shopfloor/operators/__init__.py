@@ -2,11 +2,9 @@
 
 from shopfloor.operators.dimensions import broadcast_if_bounded
 from shopfloor.operators.ranking import expand_counts, rows_at_extreme
-from shopfloor.operators.spine import period_spine
 
 __all__ = [
     "broadcast_if_bounded",
     "expand_counts",
-    "period_spine",
     "rows_at_extreme",
 ]

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators import period_spine
 from shopfloor.sources import dataset_namespace, load_typed, publish_table
 
 MONEY = "decimal(22,2)"

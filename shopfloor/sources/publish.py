@@ -15,7 +15,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def dataset_namespace(base_dir: str, prefix: str = "shop") -> str:

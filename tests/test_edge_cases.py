@@ -1,7 +1,5 @@
 """Empty tables and session time zones."""
 
-import os
-
 import pytest
 
 from shopfloor.plans import cleaning, delivery
