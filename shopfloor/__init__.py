@@ -11,8 +11,8 @@ Layout:
 
 * ``sources``   - declared schemas, typed loads, table publishing and upserts
 * ``functions`` - reusable Column expressions (missing values, units, weeks)
-* ``operators`` - reusable DataFrame operators (extremes with ties, ranks,
-  date spines, bounded broadcasts)
+* ``operators`` - reusable DataFrame operators (best rows with ties,
+  expansion of counted rows, bounded broadcasts)
 * ``plans``     - the analyses of each business, each with a job that takes
   ``(spark, base_dir)`` and returns a DataFrame
 * ``streaming`` - Structured Streaming versions of the running aggregates
