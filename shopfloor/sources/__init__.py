@@ -3,6 +3,7 @@
 from shopfloor.sources.publish import (
     checkpoint_root,
     dataset_namespace,
+    merged_rows,
     publish_table,
     read_published,
     upsert_table,
@@ -24,6 +25,7 @@ __all__ = [
     "dataset_namespace",
     "load_tables",
     "load_typed",
+    "merged_rows",
     "publish_table",
     "read_published",
     "table_path",

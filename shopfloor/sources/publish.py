@@ -89,6 +89,19 @@ def read_published(
         return None
 
 
+def merged_rows(batch: DataFrame, name: str, namespace: str, keys: list[str]) -> DataFrame:
+    """The table ``namespace.name`` with ``batch`` merged in by ``keys`` (lazy).
+
+    Rows of the batch replace stored rows with the same key; stored rows with
+    other keys stay.  The batch must hold at most one row per key.
+    """
+    current = read_published(batch.sparkSession, name, namespace, batch.schema)
+    if current is None:
+        return batch
+    kept = current.join(batch.select(*keys), on=keys, how="left_anti")
+    return kept.unionByName(batch)
+
+
 def upsert_table(
     batch: DataFrame,
     name: str,
@@ -103,11 +116,6 @@ def upsert_table(
     reads the files it replaces and rerunning the same batch changes nothing.
     """
     spark = batch.sparkSession
-    current = read_published(spark, name, namespace, batch.schema)
-    if current is None:
-        merged = batch
-    else:
-        kept = current.join(batch.select(*keys), on=keys, how="left_anti")
-        merged = kept.unionByName(batch)
+    merged = merged_rows(batch, name, namespace, keys)
     checkpoint_root(spark)
     return publish_table(merged.checkpoint(eager=True), name, namespace)

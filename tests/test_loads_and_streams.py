@@ -141,3 +141,23 @@ def test_literal_rows_take_declared_types(spark):
     assert lines.first()["order_time"] == dt.datetime(2020, 1, 1, 18, 5, 2)
     with pytest.raises((PySparkException, Py4JJavaError)):
         typed_rows(spark, "runners", [("x", "2021-01-01")]).collect()
+
+
+def test_replayed_micro_batch_recovers_from_a_partial_publish(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from shopfloor.sources import publish_table
+    from shopfloor.streaming.runner import merge_micro_batch
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    ns, name, staging = "replay_test", "totals", str(tmp_path / "staging")
+    first = spark.createDataFrame([(1, 10), (2, 20)], schema)
+    merge_micro_batch(first, 0, name, ns, ["k"], schema, staging)
+    second = spark.createDataFrame([(2, 25), (3, 30)], schema)
+    merge_micro_batch(second, 1, name, ns, ["k"], schema, staging)
+    # Simulate a driver stop in the middle of batch 1's publish: the table is
+    # left holding only part of its rows.
+    publish_table(spark.createDataFrame([(3, 30)], schema), name, ns)
+    merge_micro_batch(second, 1, name, ns, ["k"], schema, staging)
+    got = sorted(tuple(r) for r in spark.table(f"{ns}.{name}").collect())
+    assert got == [(1, 10), (2, 25), (3, 30)]
