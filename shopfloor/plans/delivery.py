@@ -75,10 +75,6 @@ def pizza_names(recipes: DataFrame) -> DataFrame:
     return broadcast_if_bounded(recipes.select("pizza_id", "pizza_name"))
 
 
-def _missing(c: str) -> str:
-    return missing_sql(c)
-
-
 # --------------------------------------------------------------------------
 # counts
 
@@ -118,7 +114,7 @@ def runner_deliveries(deliveries: DataFrame) -> DataFrame:
 
 RUNNER_DELIVERIES_SQL = f"""
 SELECT runner_id, COUNT(DISTINCT order_id) AS delivered
-FROM runner_orders WHERE NOT {_missing('duration')} GROUP BY runner_id
+FROM runner_orders WHERE NOT {missing_sql('duration')} GROUP BY runner_id
 """
 
 
@@ -135,7 +131,7 @@ def delivered_by_pizza(lines: DataFrame, deliveries: DataFrame, recipes: DataFra
 DELIVERED_BY_PIZZA_SQL = f"""
 SELECT p.pizza_name, COUNT(*) AS delivered
 FROM customer_orders c JOIN pizza_recipes p ON c.pizza_id = p.pizza_id
-WHERE c.order_id IN (SELECT order_id FROM runner_orders WHERE NOT {_missing('duration')})
+WHERE c.order_id IN (SELECT order_id FROM runner_orders WHERE NOT {missing_sql('duration')})
 GROUP BY p.pizza_name
 """
 
@@ -173,7 +169,7 @@ SELECT MAX(n) AS max_items FROM (SELECT COUNT(*) AS n FROM customer_orders GROUP
 LARGEST_DELIVERED_ORDER_SQL = f"""
 SELECT MAX(n) AS max_items FROM (
   SELECT COUNT(*) AS n FROM customer_orders
-  WHERE order_id IN (SELECT order_id FROM runner_orders WHERE NOT {_missing('duration')})
+  WHERE order_id IN (SELECT order_id FROM runner_orders WHERE NOT {missing_sql('duration')})
   GROUP BY order_id)
 """
 
@@ -215,7 +211,7 @@ SELECT customer_id,
        COUNT(*) FILTER (WHERE coalesce(exclusions <> '', false) OR coalesce(extras <> '', false))
          AS changed,
        {{unchanged}} AS unchanged
-FROM c WHERE order_id IN (SELECT order_id FROM runner_orders WHERE NOT {_missing('distance')})
+FROM c WHERE order_id IN (SELECT order_id FROM runner_orders WHERE NOT {missing_sql('distance')})
 GROUP BY customer_id
 """
 CHANGE_COUNTS_SQL = _CHANGE_SQL.format(
@@ -242,7 +238,7 @@ FULLY_CUSTOMISED_SQL = f"""
 WITH c AS ({_CLEAN_LINES_SQL})
 SELECT COUNT(*) FILTER (WHERE coalesce(exclusions <> '', false) AND coalesce(extras <> '', false))
        AS items
-FROM c WHERE order_id IN (SELECT order_id FROM runner_orders WHERE NOT {_missing('duration')})
+FROM c WHERE order_id IN (SELECT order_id FROM runner_orders WHERE NOT {missing_sql('duration')})
 """
 
 
@@ -349,7 +345,7 @@ def runner_pickup_minutes(
 _QUALIFYING_SQL = f"""
 SELECT DISTINCT order_id, runner_id, {PICKUP_SQL.format(c='pickup_time')} AS pickup
 FROM runner_orders
-WHERE NOT {_missing('distance')} AND {PICKUP_SQL.format(c='pickup_time')} IS NOT NULL
+WHERE NOT {missing_sql('distance')} AND {PICKUP_SQL.format(c='pickup_time')} IS NOT NULL
 """
 RUNNER_PICKUP_MINUTES_SQL = f"""
 WITH q AS ({_QUALIFYING_SQL})
@@ -425,7 +421,7 @@ def customer_distance(lines: DataFrame, deliveries: DataFrame, grain: str = "lin
 
 _KM_ORDERS_SQL = f"""
 SELECT DISTINCT order_id, {KM_SQL.format(c='distance')} AS km
-FROM runner_orders WHERE NOT {_missing('distance')}
+FROM runner_orders WHERE NOT {missing_sql('distance')}
 """
 CUSTOMER_DISTANCE_SQL = f"""
 WITH k AS ({_KM_ORDERS_SQL})
@@ -459,8 +455,8 @@ def runner_success_rate(deliveries: DataFrame) -> DataFrame:
 
 RUNNER_SUCCESS_RATE_SQL = f"""
 SELECT runner_id, COUNT(DISTINCT order_id) AS dispatched,
-       COUNT(DISTINCT CASE WHEN NOT {_missing('duration')} THEN order_id END) AS delivered,
-       COUNT(DISTINCT CASE WHEN NOT {_missing('duration')} THEN order_id END)::DOUBLE
+       COUNT(DISTINCT CASE WHEN NOT {missing_sql('duration')} THEN order_id END) AS delivered,
+       COUNT(DISTINCT CASE WHEN NOT {missing_sql('duration')} THEN order_id END)::DOUBLE
          / COUNT(DISTINCT order_id) AS success_rate
 FROM runner_orders GROUP BY runner_id
 """
@@ -533,8 +529,8 @@ def delivery_funnel_monthly(lines: DataFrame, deliveries: DataFrame) -> DataFram
 DELIVERY_FUNNEL_MONTHLY_SQL = f"""
 WITH o AS (SELECT order_id, CAST(date_trunc('month', MIN(order_time)) AS DATE) AS month
            FROM customer_orders GROUP BY order_id),
-d AS (SELECT DISTINCT order_id, NOT {_missing('duration')} AS delivered,
-             NOT {_missing('cancellation')} AS cancelled FROM runner_orders)
+d AS (SELECT DISTINCT order_id, NOT {missing_sql('duration')} AS delivered,
+             NOT {missing_sql('cancellation')} AS cancelled FROM runner_orders)
 SELECT o.month, COUNT(*) AS orders, COUNT(d.order_id) AS dispatched,
        COUNT(*) FILTER (WHERE d.delivered) AS delivered,
        COUNT(*) FILTER (WHERE d.cancelled) AS cancelled

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import id_list
 from shopfloor.operators import broadcast_if_bounded
+from shopfloor.plans.cleaning import missing_sql
 from shopfloor.plans.delivery import delivered_orders
 from shopfloor.sources import load_typed
 
@@ -117,8 +118,7 @@ def topping_usage(
 TOPPING_USAGE_SQL = f"""
 WITH d AS (
   SELECT c.* FROM customer_orders c
-  WHERE c.order_id IN (SELECT order_id FROM runner_orders WHERE NOT (
-      duration IS NULL OR trim(duration) = '' OR lower(trim(duration)) = 'null'))),
+  WHERE c.order_id IN (SELECT order_id FROM runner_orders WHERE NOT {missing_sql('duration')})),
 r AS (SELECT pizza_id, list_distinct({_IDS_SQL.format(c='toppings')}) AS recipe FROM pizza_recipes),
 l AS (
   SELECT coalesce(r.recipe, []) AS recipe,
