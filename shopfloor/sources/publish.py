@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def dataset_namespace(base_dir: str, prefix: str = "shop") -> str:
@@ -102,6 +104,37 @@ def merged_rows(batch: DataFrame, name: str, namespace: str, keys: list[str]) ->
     return kept.unionByName(batch)
 
 
+def _staging_root(spark: SparkSession, name: str, namespace: str) -> str:
+    location = table_location(spark, namespace, name)
+    digest = hashlib.sha1(location.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/staged-upserts/{name}-{digest}"
+
+
+def _completed(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.text(f"{folder}/_SUCCESS").collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def _token_of(spark: SparkSession, folder: str, column: str):
+    rows = spark.read.parquet(folder).select(column).limit(1).collect()
+    return rows[0][0] if rows else None
+
+
+def _finish_interrupted_upsert(spark: SparkSession, staging: str, name: str, namespace: str, schema) -> None:
+    """Republish a staged merge whose publish never finished."""
+    rows, done = f"{staging}/rows", f"{staging}/done"
+    if not _completed(spark, rows):
+        return
+    staged_token = _token_of(spark, rows, "_upsert")
+    if _completed(spark, done) and _token_of(spark, done, "token") == staged_token:
+        return
+    publish_table(spark.read.schema(schema).parquet(rows), name, namespace)
+    spark.createDataFrame([(staged_token,)], "token string").write.mode("overwrite").parquet(done)
+
+
 def upsert_table(
     batch: DataFrame,
     name: str,
@@ -111,11 +144,23 @@ def upsert_table(
     """Merge ``batch`` into table ``namespace.name`` keyed by ``keys``.
 
     Rows of the batch replace stored rows with the same key; stored rows with
-    other keys stay.  The batch must hold at most one row per key.  The merged
-    result is checkpointed before the table is overwritten, so the write never
-    reads the files it replaces and rerunning the same batch changes nothing.
+    other keys stay.  The batch must hold at most one row per key, and
+    merging the same batch again changes nothing.
+
+    The merged rows are first written to a staging table under
+    ``spark.checkpoint.dir`` (which also cuts the lineage, so the publish
+    never reads the files it replaces), then published, then marked done.
+    If a run stops while publishing, the next upsert into the table first
+    republishes the staged rows, so a half-written table is never merged
+    into.
     """
     spark = batch.sparkSession
+    staging = _staging_root(spark, name, namespace)
+    _finish_interrupted_upsert(spark, staging, name, namespace, batch.schema)
+    token = uuid.uuid4().hex
     merged = merged_rows(batch, name, namespace, keys)
-    checkpoint_root(spark)
-    return publish_table(merged.checkpoint(eager=True), name, namespace)
+    rows = f"{staging}/rows"
+    merged.withColumn("_upsert", F.lit(token)).write.mode("overwrite").parquet(rows)
+    published = publish_table(spark.read.schema(batch.schema).parquet(rows), name, namespace)
+    spark.createDataFrame([(token,)], "token string").write.mode("overwrite").parquet(f"{staging}/done")
+    return published

@@ -1,10 +1,11 @@
 """Running a streaming aggregate into a keyed table.
 
 A stream's updated rows are merged into a published table by key in each
-micro-batch (``foreachBatch``).  The merge is idempotent, so a micro-batch
-replayed after a failure leaves the same table, and the stream's checkpoint
-(offsets and aggregation state) lets a restarted job resume where it stopped
-without losing or repeating input.
+micro-batch (``foreachBatch``) with :func:`shopfloor.sources.upsert_table`.
+The merge is idempotent and recovers from a publish cut short, so a
+micro-batch replayed after a failure leaves the same table, and the stream's
+checkpoint (offsets and aggregation state) lets a restarted job resume where
+it stopped without losing or repeating input.
 """
 
 from __future__ import annotations
@@ -13,11 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-import hashlib
-
-from pyspark.sql import functions as F
-
-from shopfloor.sources import RAW_SCHEMAS, checkpoint_root, merged_rows, publish_table, read_published
+from shopfloor.sources import RAW_SCHEMAS, publish_table, read_published, upsert_table
 from shopfloor.sources.publish import table_location
 from shopfloor.sources.tables import check_schema
 
@@ -62,57 +59,6 @@ def stream_checkpoint(spark: SparkSession, namespace: str, name: str) -> str:
     return f"{root}/_streams/{name}"
 
 
-def staging_location(spark: SparkSession, checkpoint: str) -> str:
-    """Where a stream stages each micro-batch's merged table, under the shared
-    ``spark.checkpoint.dir``, one folder per stream checkpoint."""
-    digest = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/staged-merges/{digest}"
-
-
-def _staged(spark: SparkSession, staging: str, batch_id: int, schema: T.StructType):
-    """The staged merge of ``batch_id`` if it was completely written, else None."""
-    try:
-        spark.read.text(f"{staging}/_SUCCESS").collect()
-    except AnalysisException:
-        return None
-    staged_schema = T.StructType(schema.fields + [T.StructField("_batch_id", T.LongType())])
-    staged = spark.read.schema(staged_schema).parquet(staging)
-    first = staged.select("_batch_id").limit(1).collect()
-    if not first or first[0][0] != batch_id:
-        return None
-    return staged.drop("_batch_id")
-
-
-def merge_micro_batch(
-    batch: DataFrame,
-    batch_id: int,
-    name: str,
-    namespace: str,
-    keys: list[str],
-    schema: T.StructType,
-    staging: str,
-) -> None:
-    """Merge one micro-batch of updated rows into ``namespace.name``.
-
-    The merged table is first written to ``staging`` tagged with the batch id
-    (this also cuts the lineage, so the publish never reads the files it
-    replaces), then published from there.  If the driver stops during the
-    publish, the replayed batch finds its completed staging and publishes it
-    again instead of merging into a partly written table.  Staging is only
-    replaced by the next batch, after this one's publish has finished.
-    """
-    spark = batch.sparkSession
-    staged = _staged(spark, staging, batch_id, schema)
-    if staged is None:
-        rows = batch.select(*schema.fieldNames())
-        merged = merged_rows(rows, name, namespace, keys)
-        merged.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite"
-        ).parquet(staging)
-        staged = spark.read.schema(schema).parquet(staging)
-    publish_table(staged, name, namespace)
-
-
 def run_into_table(
     updates: DataFrame,
     name: str,
@@ -129,13 +75,13 @@ def run_into_table(
     spark = updates.sparkSession
     if checkpoint is None:
         checkpoint = stream_checkpoint(spark, namespace, name)
-    staging = staging_location(spark, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Batches that only advance the watermark carry no updated rows.
+        # Batches that only advance the watermark carry no updated rows.  A
+        # replayed batch re-merges the same totals, which changes nothing.
         if batch.isEmpty():
             return
-        merge_micro_batch(batch, batch_id, name, namespace, keys, schema, staging)
+        upsert_table(batch.select(*schema.fieldNames()), name, namespace, keys)
 
     query = (
         updates.writeStream.outputMode("update")

@@ -143,21 +143,30 @@ def test_literal_rows_take_declared_types(spark):
         typed_rows(spark, "runners", [("x", "2021-01-01")]).collect()
 
 
-def test_replayed_micro_batch_recovers_from_a_partial_publish(spark, tmp_path):
+def test_upsert_recovers_from_a_publish_cut_short(spark):
+    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    from shopfloor.sources import publish_table
-    from shopfloor.streaming.runner import merge_micro_batch
+    from shopfloor.sources import merged_rows, publish_table, upsert_table
+    from shopfloor.sources.publish import _staging_root
 
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    ns, name, staging = "replay_test", "totals", str(tmp_path / "staging")
+    ns, name = "recovery_test", "totals"
     first = spark.createDataFrame([(1, 10), (2, 20)], schema)
-    merge_micro_batch(first, 0, name, ns, ["k"], schema, staging)
+    upsert_table(first, name, ns, ["k"])
     second = spark.createDataFrame([(2, 25), (3, 30)], schema)
-    merge_micro_batch(second, 1, name, ns, ["k"], schema, staging)
-    # Simulate a driver stop in the middle of batch 1's publish: the table is
-    # left holding only part of its rows.
+    # Replay the steps of an upsert of `second` that stops while publishing:
+    # its merged rows are staged, the table is left holding part of them and
+    # the upsert is never marked done.
+    staging = _staging_root(spark, name, ns)
+    merged = merged_rows(second, name, ns, ["k"]).toPandas()
+    spark.createDataFrame(merged, schema).withColumn("_upsert", F.lit("cut-short")).write.mode(
+        "overwrite"
+    ).parquet(f"{staging}/rows")
     publish_table(spark.createDataFrame([(3, 30)], schema), name, ns)
-    merge_micro_batch(second, 1, name, ns, ["k"], schema, staging)
-    got = sorted(tuple(r) for r in spark.table(f"{ns}.{name}").collect())
-    assert got == [(1, 10), (2, 25), (3, 30)]
+    # The next upsert (here a third batch) repairs the table before merging.
+    third = spark.createDataFrame([(4, 40)], schema)
+    result = upsert_table(third, name, ns, ["k"])
+    assert sorted(tuple(r) for r in result.collect()) == [(1, 10), (2, 25), (3, 30), (4, 40)]
+    again = upsert_table(third, name, ns, ["k"])
+    assert sorted(tuple(r) for r in again.collect()) == [(1, 10), (2, 25), (3, 30), (4, 40)]
