@@ -45,9 +45,10 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a bare local session), a folder under the
-    warehouse is set so that ``DataFrame.checkpoint`` and stream checkpoints
-    still land on the same storage as the published tables.
+    Upserts stage their merged rows here.  When the session names none (a
+    bare local session), a folder under the warehouse is used and set as the
+    checkpoint folder, so staging lands on the same storage as the
+    published tables.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
