@@ -37,7 +37,7 @@ def recipe_toppings(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL: split lists on commas, trim pieces, keep whole numbers.
+# The same id-list reading in SQL: split on commas, trim pieces, keep whole numbers.
 _IDS_SQL = (
     "list_transform(list_filter(list_transform(string_split(coalesce({c}, ''), ','), lambda x: trim(x)),"
     " lambda x: regexp_matches(x, '^[0-9]+$')), lambda x: try_cast(x AS INTEGER))"

@@ -1,8 +1,7 @@
-"""The case studies' own small examples, with their hand-worked answers.
+"""Small worked examples of every business, with hand-computed answers.
 
-The loyalty menu prices and the members' join dates are not given by the
-case study; the prices are the only ones consistent with its recorded spend
-totals (76, 74, 36), and the join dates are chosen to sit on boundaries.
+The loyalty menu prices are the only ones consistent with the spend totals
+76, 74 and 36; the members' join dates are chosen to sit on boundaries.
 The node allocations are a small history made up for the test.
 """
 
