@@ -16,6 +16,8 @@ of the table is a scalar subquery evaluated once by Spark, never collected.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -248,6 +250,48 @@ SELECT month, COUNT(*) AS customers FROM c WHERE deposits > 1 AND debits >= 1 GR
 """
 
 
+GROWTH_THRESHOLD = "0.05"
+
+
+def balance_growth_share(txns: DataFrame, threshold: str = GROWTH_THRESHOLD) -> DataFrame:
+    """How many customers grew their closing balance by more than ``threshold``.
+
+    Among customers whose closing balance in their first month is positive,
+    ``growing`` counts those whose closing balance in the table's last month
+    exceeds it by more than the threshold (5% by default; exact decimal
+    arithmetic).  One row: customers, growing, share (NULL with no eligible
+    customer).
+    """
+    factor = F.lit(Decimal(1) + Decimal(threshold))
+    per_customer = closing_balances(txns, "month").groupBy("customer_id").agg(
+        F.min_by("balance", "month").alias("first_balance"),
+        F.max_by("balance", "month").alias("last_balance"),
+    )
+    eligible = per_customer.where(F.col("first_balance") > 0)
+    counts = eligible.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("last_balance") > F.col("first_balance") * factor, 1)).alias("growing"),
+    )
+    return counts.withColumn(
+        "share", F.try_divide(F.col("growing").cast("double"), F.col("customers").cast("double"))
+    )
+
+
+BALANCE_GROWTH_SHARE_SQL = f"""
+WITH b AS ({CLOSING_BALANCES_MONTHLY_SQL}),
+p AS (SELECT customer_id, arg_min(balance, month) AS first_balance,
+             arg_max(balance, month) AS last_balance
+      FROM b GROUP BY customer_id),
+e AS (SELECT * FROM p WHERE first_balance > 0)
+SELECT COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE last_balance > first_balance * 1.05) AS growing,
+       CASE WHEN COUNT(*) > 0
+            THEN (COUNT(*) FILTER (WHERE last_balance > first_balance * 1.05))::DOUBLE / COUNT(*)
+       END AS share
+FROM e
+"""
+
+
 # --------------------------------------------------------------------------
 # jobs
 
@@ -287,3 +331,7 @@ def storage_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def active_savers_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return active_savers_monthly(_txns(spark, base_dir))
+
+
+def balance_growth_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return balance_growth_share(_txns(spark, base_dir))

@@ -28,6 +28,7 @@ CASES = {
     "active_savers_monthly": (A.active_savers_monthly_job, A.ACTIVE_SAVERS_MONTHLY_SQL),
     "annual_upgrade_days": (S.annual_upgrade_days_job, S.ANNUAL_UPGRADE_DAYS_SQL),
     "premium_downgrades": (S.premium_downgrades_job, S.DOWNGRADES_SQL),
+    "balance_growth_share": (A.balance_growth_share_job, A.BALANCE_GROWTH_SHARE_SQL),
 }
 
 

@@ -210,3 +210,16 @@ def test_expanding_counts_is_exact_around_chunk_edges(spark):
     for (k,) in expand_counts(counts, "n", chunk=8).collect():
         got[k] = got.get(k, 0) + 1
     assert got == {"a": 1, "b": 7, "c": 8, "d": 9, "f": 17}
+
+
+def test_balance_growth_boundary(spark):
+    d = dt.date
+    # Made-up ledgers: exactly +5% (not growth), +5.01 (growth), and a
+    # customer whose first month closes negative (not eligible).
+    txns = spark.createDataFrame(
+        [(1, d(2020, 1, 3), "deposit", Decimal("100.00")), (1, d(2020, 6, 3), "deposit", Decimal("5.00")),
+         (2, d(2020, 1, 3), "deposit", Decimal("100.00")), (2, d(2020, 6, 3), "deposit", Decimal("5.01")),
+         (3, d(2020, 1, 3), "purchase", Decimal("10.00")), (3, d(2020, 6, 3), "deposit", Decimal("90.00"))],
+        RAW_SCHEMAS["customer_transactions"],
+    )
+    assert rows(accounts.balance_growth_share(txns)) == [(2, 1, 0.5)]
