@@ -67,8 +67,23 @@ def delivered_orders(deliveries: DataFrame) -> DataFrame:
 
 
 def orders_with_distance(deliveries: DataFrame) -> DataFrame:
-    """One row per order whose delivery has a distance present."""
-    return deliveries_once(deliveries.where(is_present("distance")))
+    """One row per order whose delivery has a distance present: order_id,
+    runner_id, pickup (wall-clock, NULL if unreadable) and km (NULL if
+    unreadable).
+
+    Re-sent rows are identical, so the per-order maximum of each value is
+    that value; the aggregate keeps fixed-width buffers (hash-based) and its
+    output is already partitioned by order_id for the join that follows.
+    """
+    return (
+        deliveries.where(is_present("distance"))
+        .groupBy("order_id")
+        .agg(
+            F.max("runner_id").alias("runner_id"),
+            F.max(wallclock_time("pickup_time")).alias("pickup"),
+            F.max(leading_decimal("distance")).alias("km"),
+        )
+    )
 
 
 def pizza_names(recipes: DataFrame) -> DataFrame:
@@ -310,7 +325,7 @@ def _timed_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     per_order = lines.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("items"))
     picked = (
         orders_with_distance(deliveries)
-        .select("order_id", "runner_id", wallclock_time("pickup_time").alias("pickup"))
+        .select("order_id", "runner_id", "pickup")
         .where(F.col("pickup").isNotNull())
     )
     return per_order.join(picked, "order_id", "inner")
@@ -407,9 +422,7 @@ def customer_distance(lines: DataFrame, deliveries: DataFrame, grain: str = "lin
     order once.  Distances that cannot be read are ignored.
     """
     per_order = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("items"))
-    km = orders_with_distance(deliveries).select(
-        "order_id", leading_decimal("distance").alias("km")
-    )
+    km = orders_with_distance(deliveries).select("order_id", "km")
     joined = per_order.join(km, "order_id", "inner")
     weight = F.col("items") if grain == "line" else F.lit(1)
     sums = joined.groupBy("customer_id").agg(
