@@ -515,6 +515,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, base_dir: str) ->
     to date. A null text stays null.
     """
     found = with_repeats(documents, "_removed")
+    names = documents.columns
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -523,12 +524,12 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, base_dir: str) ->
                 for text, ranges in zip(batch["text"].cast(pa.binary()), batch["_removed"], strict=True)
             ]
             columns = [
-                pa.array(texts, pa.string()) if name == "text" else batch[name] for name in documents.columns
+                pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names
             ]
-            yield pa.RecordBatch.from_arrays(columns, documents.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     shortened = found.mapInArrow(shorten, documents.schema)
-    if "n_chars" in documents.columns:
+    if "n_chars" in names:
         kind = documents.schema["n_chars"].dataType
         shortened = shortened.withColumn("n_chars", F.length("text").cast(kind))
     return shortened
