@@ -6,14 +6,16 @@ places in the text, arcs are pieces, and an arc is open only if byte-pair
 merging would leave the two neighbouring pieces apart. The shortest path in the
 tropical semiring (costs add up, the least wins) is the encoding.
 
-No piece continues past a word's end, so words are composed one by one and
-remembered; a remembered word costs a dictionary look-up.
+No piece continues past a word's end or joins letters to other marks, so
+words and marks are composed one by one and remembered; a remembered word costs
+a dictionary look-up.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,7 +31,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE_MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words remembered per Python worker, and the longest word worth remembering.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_200_000
 REMEMBERED_LENGTH = 64
 
 Merges = tuple[list[float], list[str], list[str]]
@@ -64,19 +66,28 @@ class PieceTransducer:
             else b""
             for p in spec.pieces
         ]
-        joined = {char for piece in self.ids if len(piece) > 1 for char in piece}
         if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.ids):
             raise ValueError("only models whose pieces end with the word are supported")
-        alone = "".join(re.escape(char) for char in "\n\t\r" if char not in joined)
-        stop = f"{SPACE_MARK}{alone}"
-        self.words = re.compile(f"{SPACE_MARK}*[^{stop}]+|{SPACE_MARK}+" + (f"|[{alone}]" if alone else ""))
+        letters = re.escape("".join(sorted(self._letters())))
+        self.words = re.compile(f"{SPACE_MARK}*[{letters}]+|{SPACE_MARK}*[^{SPACE_MARK}{letters}]+|{SPACE_MARK}+")
         self.merges: dict[str, Merges | None] = {}
         self.apart: dict[int, bool] = {}
         self.remembered: dict[str, tuple[int, ...]] = {}
         self.names = [piece.piece for piece in spec.pieces]
-        self.cost = [-piece.score for piece in spec.pieces]
+        #: Characters per piece; the last entry, also found at -1, is an unknown character's.
+        self.length = [*map(len, self.names), 1]
         self.arcs = self._compile_arcs()
 
+    def _letters(self) -> set[str]:
+        """ASCII letters and all characters that pieces have next to them, in any number of steps."""
+        pairs = {pair for piece in self.ids for pair in zip(piece, piece[1:], strict=False)}
+        pairs = [pair for pair in pairs if SPACE_MARK not in pair]
+        letters, size = set(string.ascii_letters), 0
+        while size < len(letters):
+            size = len(letters)
+            letters.update(*(pair for pair in pairs if not letters.isdisjoint(pair)))
+        return letters
+
     def _compile_arcs(self) -> dict:
         """The pieces that merging can build, as a tree: by next character, with the id under ""."""
         root: dict = {}
@@ -132,48 +143,61 @@ class PieceTransducer:
             else:
                 j += 1
 
+    def _arcs_from(self, word: str, start: int) -> list[int]:
+        """Pieces that begin at a place of the word, shortest first; -1 for an unknown character."""
+        node, pieces = self.arcs, []
+        for char in word[start:]:
+            node = node.get(char)
+            if node is None:
+                break
+            if "" in node:
+                pieces.append(node[""])
+        return pieces or [-1]
+
     def shortest_path(self, word: str) -> tuple[int, ...]:
         """Ids on the cheapest path through the lattice of one word.
 
-        The text up to any place has one encoding, so a place needs to remember
-        only its last piece; -1 stands for a character without a piece.
+        Merging leaves a single open path to any place of the text, so the
+        first path that reaches the end is the cheapest. Long arcs are tried
+        first, and no place is left twice.
         """
-        size = len(word)
-        cost, last, back = [np.inf] * (size + 1), [-1] * (size + 1), [0] * (size + 1)
-        cost[0] = 0.0
-        apart, arcs, weight, names = self.apart, self.arcs, self.cost, self.names
-        for start in range(size):
-            so_far = cost[start]
-            if so_far == np.inf:
+        size, apart, length, names = len(word), self.apart, self.length, self.names
+        path: list[int] = []
+        waiting: list[list[int]] = []
+        dead: set[int] = set()
+        start, before = 0, -1
+        arcs = self._arcs_from(word, 0) if word else []
+        while start < size:
+            if not arcs:
+                dead.add(start)
+                start -= length[path.pop()]
+                arcs, before = waiting.pop(), path[-1] if path else -1
                 continue
-            before, node, end = last[start], arcs, start
-            if word[start] not in arcs:
-                cost[start + 1], back[start + 1] = so_far, start
+            piece = arcs.pop()
+            if start + length[piece] in dead:
                 continue
-            for char in word[start:]:
-                node = node.get(char)
-                if node is None:
-                    break
-                end += 1
-                piece = node.get("")
-                if piece is None or so_far + weight[piece] >= cost[end]:
+            if before >= 0 and piece >= 0:
+                pair = before << 32 | piece
+                open_ = apart.get(pair)
+                if open_ is None:
+                    open_ = apart[pair] = self.stays_apart(names[before], names[piece])
+                if not open_:
                     continue
-                if before >= 0:
-                    pair = before << 32 | piece
-                    open_ = apart.get(pair)
-                    if open_ is None:
-                        open_ = apart[pair] = self.stays_apart(names[before], names[piece])
-                    if not open_:
-                        continue
-                cost[end], last[end], back[end] = so_far + weight[piece], piece, start
-        path, end = [], size
-        while end:
-            if last[end] >= 0:
-                path.append(last[end])
-            else:
-                path.extend(self.byte_ids[code] for code in reversed(word[back[end] : end].encode()))
-            end = back[end]
-        return tuple(reversed(path))
+            path.append(piece)
+            waiting.append(arcs)
+            start, before = start + length[piece], piece
+            arcs = self._arcs_from(word, start) if start < size else arcs
+        if -1 in path:
+            return self._with_bytes(word, path)
+        return tuple(path)
+
+    def _with_bytes(self, word: str, path: list[int]) -> tuple[int, ...]:
+        """The path's ids with the bytes of each unknown character in its place."""
+        ids, start = [], 0
+        for piece in path:
+            ids.extend([piece] if piece >= 0 else (self.byte_ids[code] for code in word[start].encode()))
+            start += self.length[piece]
+        return tuple(ids)
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         found = self.remembered.get(word)
@@ -191,7 +215,7 @@ class PieceTransducer:
         if not text:
             return np.zeros(0, np.int32)
         words = self.words.findall(self.lead + text.replace(" ", SPACE_MARK))
-        return np.array(list(chain.from_iterable(map(self.encode_word, words))), np.int32)
+        return np.fromiter(chain.from_iterable(map(self.encode_word, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``. Bytes that aren't UTF-8 become the replacement character."""
