@@ -34,8 +34,8 @@ from shopfloor.llm.storage import materialised
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 50
 #: Text hashed at once, and spans gathered by a task before it settles its own.
-BLOCK_BYTES = 1 << 22
-GATHERED_SPANS = 1 << 20
+BLOCK_BYTES = 1 << 20
+GATHERED_SPANS = 1 << 19
 #: Text that a task sorts into one set of runs.
 RUN_BYTES = 1 << 26
 PLACE_BITS = 24
