@@ -5,7 +5,6 @@ from shopfloor.functions.dates import (
     elapsed_minutes,
     hour_floor,
     minute_boundaries,
-    minute_floor,
     month_start,
     truncated_mean,
     wallclock_micros,
@@ -35,7 +34,6 @@ __all__ = [
     "leading_decimal",
     "leading_integer",
     "minute_boundaries",
-    "minute_floor",
     "month_start",
     "null_spelling_to_null",
     "truncated_mean",

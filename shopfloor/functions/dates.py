@@ -40,14 +40,6 @@ def weeks_from(d: ColumnOrName, anchor: dt.date) -> Column:
     return (F.floor(days / 7) + 1).cast("int")
 
 
-def minute_floor(t: ColumnOrName) -> Column:
-    """A wall-clock time truncated to its minute, still wall-clock."""
-    t = _col(t)
-    return F.make_timestamp_ntz(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0)
-    )
-
-
 def hour_floor(t: ColumnOrName) -> Column:
     """A wall-clock time truncated to its hour, still wall-clock."""
     t = _col(t)

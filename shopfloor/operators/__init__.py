@@ -1,10 +1,8 @@
 """DataFrame operators shared by the analyses."""
 
-from shopfloor.operators.dimensions import broadcast_if_bounded
 from shopfloor.operators.ranking import expand_counts, rows_at_extreme
 
 __all__ = [
-    "broadcast_if_bounded",
     "expand_counts",
     "rows_at_extreme",
 ]

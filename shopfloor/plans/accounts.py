@@ -185,7 +185,7 @@ def storage_demand_forecast(demand: DataFrame, horizon_months: int = 6) -> DataF
 
     An ordinary least-squares line of units on the month number is fitted to
     the history (``regr_slope`` / ``regr_intercept``) and extended
-    ``horizon_months`` past the last month.  Output: month, units (double),
+    ``horizon_months`` past the last month, never below zero.  Output: month, units (double),
     forecast (false for history rows, true for projected ones).
 
     The fit is one global aggregate over the monthly series, which has one
@@ -205,7 +205,7 @@ def storage_demand_forecast(demand: DataFrame, horizon_months: int = 6) -> DataF
         F.sequence(F.lit(1), F.lit(horizon_months)),
         lambda k: F.struct(
             F.add_months(F.col("last"), k).alias("month"),
-            (F.col("intercept") + F.col("slope") * (last_number + k)).alias("units"),
+            F.greatest(F.col("intercept") + F.col("slope") * (last_number + k), F.lit(0.0)).alias("units"),
             F.lit(True).alias("forecast"),
         ),
     )
@@ -335,3 +335,41 @@ def active_savers_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def balance_growth_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return balance_growth_share(_txns(spark, base_dir))
+
+
+def bank_customer_growth(txns: DataFrame) -> DataFrame:
+    """New and total customers per month, a customer joining with their first transaction.
+
+    Months without a new customer are listed. The running total is a window over
+    the monthly series, which has one row per month of history.
+    """
+    month = F.trunc("txn_date", "month")
+    span = txns.agg(F.min(month).alias("first"), F.max(month).alias("last")).where("first is not null")
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    joined = txns.groupBy("customer_id").agg(F.min(month).alias("month")).groupBy("month").count()
+    in_order = Window.orderBy("month")
+    series = months.join(joined, "month", "left").select(
+        "month",
+        F.coalesce("count", F.lit(0)).alias("new_customers"),
+        F.sum(F.coalesce("count", F.lit(0))).over(in_order).alias("total_customers"),
+    )
+    growth = F.col("new_customers") / F.lag("total_customers").over(in_order)
+    return series.withColumn("growth", growth)
+
+
+BANK_CUSTOMER_GROWTH_SQL = """
+WITH f AS (SELECT customer_id, date_trunc('month', MIN(txn_date)) AS m
+           FROM customer_transactions GROUP BY customer_id),
+s AS (SELECT g.generate_series AS m FROM generate_series(
+        (SELECT date_trunc('month', MIN(txn_date)) FROM customer_transactions)::TIMESTAMP,
+        (SELECT MAX(txn_date) FROM customer_transactions)::TIMESTAMP, INTERVAL 1 MONTH) g),
+n AS (SELECT s.m, COUNT(f.customer_id) AS new_customers FROM s LEFT JOIN f ON s.m = f.m GROUP BY s.m),
+t AS (SELECT m, new_customers, CAST(SUM(new_customers) OVER (ORDER BY m) AS BIGINT) AS total_customers FROM n)
+SELECT CAST(m AS DATE) AS month, new_customers, total_customers,
+       new_customers / lag(total_customers) OVER (ORDER BY m) AS growth
+FROM t
+"""
+
+
+def bank_customer_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bank_customer_growth(load_typed(spark, base_dir, "customer_transactions"))

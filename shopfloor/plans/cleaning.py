@@ -24,7 +24,7 @@ from shopfloor.functions import (
     null_spelling_to_null,
     wallclock_time,
 )
-from shopfloor.sources import dataset_namespace, load_typed, publish_table, upsert_table
+from shopfloor.sources import dataset_namespace, load_typed, publish_table, update_table, upsert_table
 
 ORDER_MODIFIERS = ("exclusions", "extras")
 DELIVERY_TEXT = ("pickup_time", "distance", "duration", "cancellation")
@@ -149,12 +149,25 @@ def deliveries_cleanup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def deliveries_typed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert typed deliveries into ``deliveries_typed`` keyed by order_id.
 
-    Rows with unreadable values are also written to
-    ``deliveries_quarantine`` for review; their orders stay in the typed
-    table with NULL in the unreadable columns.
+    Rows with unreadable values are also kept in ``deliveries_quarantine`` for
+    review; their orders stay in the typed table with NULL in the unreadable
+    columns.
     """
-    namespace = dataset_namespace(base_dir)
-    deliveries = load_typed(spark, base_dir, "runner_orders")
-    publish_table(unreadable_deliveries(deliveries), "deliveries_quarantine", namespace)
+    return load_deliveries(load_typed(spark, base_dir, "runner_orders"), dataset_namespace(base_dir))
+
+
+def load_deliveries(deliveries: DataFrame, namespace: str) -> DataFrame:
+    """Merge a batch of delivery rows into the typed table and the quarantine.
+
+    An order leaves the quarantine only when a readable row for it arrives.
+    """
+    unreadable = unreadable_deliveries(deliveries)
+
+    def quarantine(known: DataFrame | None) -> DataFrame:
+        if known is None:
+            return unreadable
+        return known.join(deliveries.select("order_id"), "order_id", "left_anti").unionByName(unreadable)
+
+    update_table(deliveries.sparkSession, "deliveries_quarantine", namespace, unreadable.schema, quarantine)
     return upsert_table(type_deliveries(deliveries), "deliveries_typed", namespace, ["order_id"])
 

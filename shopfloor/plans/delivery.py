@@ -29,19 +29,18 @@ from shopfloor.functions import (
     is_filled,
     is_present,
     leading_decimal,
+    leading_integer,
     minute_boundaries,
     month_start,
     truncated_mean,
     wallclock_time,
     weeks_from,
 )
-from shopfloor.operators import broadcast_if_bounded
 from shopfloor.plans.cleaning import (
     KM_SQL,
     MINUTES_SQL,
     PICKUP_SQL,
     clean_order_lines,
-    deliveries_once,
     missing_sql,
     type_deliveries,
 )
@@ -87,7 +86,7 @@ def orders_with_distance(deliveries: DataFrame) -> DataFrame:
 
 
 def pizza_names(recipes: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(recipes.select("pizza_id", "pizza_name"))
+    return recipes.select("pizza_id", "pizza_name")
 
 
 # --------------------------------------------------------------------------
@@ -318,43 +317,43 @@ FROM runners GROUP BY 1
 # timings and distances
 
 
-def _timed_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Qualifying orders with their lines counted: order_id, order_time,
-    customer_id, runner_id, pickup, items.  An order qualifies when its
-    distance is present and its pickup time readable."""
-    per_order = lines.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("items"))
+def _timed_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Lines of qualifying orders: order_id, order_time, runner_id, pickup.
+
+    An order qualifies when its distance is present and its pickup time
+    readable."""
     picked = (
         orders_with_distance(deliveries)
         .select("order_id", "runner_id", "pickup")
         .where(F.col("pickup").isNotNull())
     )
-    return per_order.join(picked, "order_id", "inner")
+    return lines.select("order_id", "order_time").join(picked, "order_id", "inner")
 
 
-def runner_pickup_minutes(
-    lines: DataFrame, deliveries: DataFrame, grain: str = "line", exact: bool = False
-) -> DataFrame:
+def _timed_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Qualifying orders, each with its earliest order time and number of lines (``items``)."""
+    return (
+        _timed_lines(lines, deliveries)
+        .groupBy("order_id", "runner_id", "pickup")
+        .agg(F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("items"))
+    )
+
+
+def runner_pickup_minutes(lines: DataFrame, deliveries: DataFrame, exact: bool = False) -> DataFrame:
     """Average minutes from order to pickup per runner.
 
-    As originally written (``grain='line'``, ``exact=False``) every line of an
-    order carries the order's minute-boundary count and the mean is truncated
-    to a whole number.  ``grain='order'`` counts each order once and
-    ``exact=True`` uses elapsed seconds / 60 with a fractional mean.
+    As originally written every line of an order carries the order's
+    minute-boundary count and the mean is truncated to a whole number.
+    ``exact=True`` counts each order once, in elapsed seconds / 60, with a
+    fractional mean.
     """
-    timed = _timed_orders(lines, deliveries)
     if exact:
         minutes = elapsed_minutes("order_time", "pickup")
-    else:
-        minutes = minute_boundaries("order_time", "pickup")
-    weight = F.col("items") if grain == "line" else F.lit(1)
-    sums = timed.groupBy("runner_id").agg(
-        F.sum(minutes * weight).alias("total"), F.sum(weight).alias("count")
+        return _timed_orders(lines, deliveries).groupBy("runner_id").agg(F.avg(minutes).alias("avg_minutes"))
+    sums = _timed_lines(lines, deliveries).groupBy("runner_id").agg(
+        F.sum(minute_boundaries("order_time", "pickup")).alias("total"), F.count(F.lit(1)).alias("count")
     )
-    if exact:
-        avg = F.col("total") / F.col("count")
-    else:
-        avg = truncated_mean("total", "count")
-    return sums.select("runner_id", avg.alias("avg_minutes"))
+    return sums.select("runner_id", truncated_mean("total", "count").alias("avg_minutes"))
 
 
 _QUALIFYING_SQL = f"""
@@ -371,8 +370,9 @@ GROUP BY q.runner_id
 """
 RUNNER_PICKUP_MINUTES_EXACT_SQL = f"""
 WITH q AS ({_QUALIFYING_SQL}),
-o AS (SELECT DISTINCT q.runner_id, c.order_id, c.order_time, q.pickup
-      FROM customer_orders c JOIN q ON c.order_id = q.order_id)
+o AS (SELECT q.runner_id, c.order_id, MIN(c.order_time) AS order_time, q.pickup
+      FROM customer_orders c JOIN q ON c.order_id = q.order_id
+      GROUP BY q.runner_id, c.order_id, q.pickup)
 SELECT runner_id, AVG(date_diff('microsecond', order_time, pickup) / 60000000.0) AS avg_minutes
 FROM o GROUP BY runner_id
 """
@@ -386,12 +386,16 @@ def prep_minutes_by_size(
     As originally written minutes are minute boundaries crossed and the mean
     is truncated; ``exact=True`` uses elapsed minutes and a fractional mean.
     """
-    timed = _timed_orders(lines, deliveries)
     if exact:
-        return timed.groupBy("items").agg(
+        return _timed_orders(lines, deliveries).groupBy("items").agg(
             F.avg(elapsed_minutes("order_time", "pickup")).alias("avg_minutes")
         )
-    sums = timed.groupBy("items").agg(
+    placed = (
+        _timed_lines(lines, deliveries)
+        .groupBy("order_id", "order_time", "pickup")
+        .agg(F.count(F.lit(1)).alias("items"))
+    )
+    sums = placed.groupBy("items").agg(
         F.sum(minute_boundaries("order_time", "pickup")).alias("total"),
         F.count(F.lit(1)).alias("count"),
     )
@@ -408,7 +412,11 @@ PREP_MINUTES_BY_SIZE_SQL = _SIZED_SQL + """
 SELECT items, CAST(SUM(date_diff('minute', order_time, pickup)) // COUNT(*) AS BIGINT) AS avg_minutes
 FROM g GROUP BY items
 """
-PREP_MINUTES_BY_SIZE_EXACT_SQL = _SIZED_SQL + """
+PREP_MINUTES_BY_SIZE_EXACT_SQL = f"""
+WITH q AS ({_QUALIFYING_SQL}),
+g AS (SELECT c.order_id, MIN(c.order_time) AS order_time, q.pickup, COUNT(*) AS items
+      FROM customer_orders c JOIN q ON c.order_id = q.order_id
+      GROUP BY c.order_id, q.pickup)
 SELECT items, AVG(date_diff('microsecond', order_time, pickup) / 60000000.0) AS avg_minutes
 FROM g GROUP BY items
 """
@@ -421,15 +429,11 @@ def customer_distance(lines: DataFrame, deliveries: DataFrame, grain: str = "lin
     distance, so larger orders weigh more; ``grain='order'`` counts each
     order once.  Distances that cannot be read are ignored.
     """
-    per_order = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("items"))
     km = orders_with_distance(deliveries).select("order_id", "km")
-    joined = per_order.join(km, "order_id", "inner")
-    weight = F.col("items") if grain == "line" else F.lit(1)
-    sums = joined.groupBy("customer_id").agg(
-        F.sum(F.col("km") * weight).alias("total"),
-        F.sum(F.when(F.col("km").isNotNull(), weight)).alias("count"),
-    )
-    return sums.select("customer_id", (F.col("total") / F.col("count")).alias("avg_km"))
+    placed = lines.select("order_id", "customer_id").join(km, "order_id", "inner")
+    if grain == "order":
+        placed = placed.dropDuplicates()
+    return placed.groupBy("customer_id").agg(F.avg("km").alias("avg_km"))
 
 
 _KM_ORDERS_SQL = f"""
@@ -456,10 +460,10 @@ SELECT customer_id, AVG(km) AS avg_km FROM o GROUP BY customer_id
 
 def runner_success_rate(deliveries: DataFrame) -> DataFrame:
     """Share of each runner's dispatched orders that were delivered."""
-    delivered_id = F.when(is_present("duration"), F.col("order_id"))
-    counts = deliveries.groupBy("runner_id").agg(
-        F.count_distinct("order_id").alias("dispatched"),
-        F.count_distinct(delivered_id).alias("delivered"),
+    orders = deliveries.groupBy("runner_id", "order_id").agg(F.max(is_present("duration")).alias("delivered"))
+    counts = orders.groupBy("runner_id").agg(
+        F.count("order_id").alias("dispatched"),
+        F.count(F.when(F.col("delivered"), F.col("order_id"))).alias("delivered"),
     )
     return counts.withColumn(
         "success_rate", F.col("delivered").cast("double") / F.col("dispatched")
@@ -477,7 +481,12 @@ FROM runner_orders GROUP BY runner_id
 
 def runner_speed(deliveries: DataFrame) -> DataFrame:
     """Average speed of each delivered order in km/h."""
-    typed = type_deliveries(deliveries)
+    typed = deliveries.select(
+        "order_id",
+        "runner_id",
+        leading_decimal("distance").alias("distance_km"),
+        leading_integer("duration").alias("duration_minutes"),
+    ).dropDuplicates()
     return typed.where(
         F.col("distance_km").isNotNull() & (F.col("duration_minutes") > 0)
     ).select(
@@ -521,11 +530,10 @@ FROM t
 def delivery_funnel_monthly(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per month of order time: orders placed, dispatched, delivered, cancelled."""
     orders = lines.groupBy("order_id").agg(month_start(F.min("order_time")).alias("month"))
-    status = deliveries_once(deliveries).select(
-        "order_id",
+    status = deliveries.groupBy("order_id").agg(
         F.lit(True).alias("dispatched"),
-        is_present("duration").alias("delivered"),
-        is_present("cancellation").alias("cancelled"),
+        F.max(is_present("duration")).alias("delivered"),
+        F.max(is_present("cancellation")).alias("cancelled"),
     )
     return (
         orders.join(status, "order_id", "left")
@@ -654,7 +662,7 @@ def runner_pickup_minutes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def runner_pickup_minutes_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return runner_pickup_minutes(
-        _orders(spark, base_dir), _deliveries(spark, base_dir), grain="order", exact=True
+        _orders(spark, base_dir), _deliveries(spark, base_dir), exact=True
     )
 
 

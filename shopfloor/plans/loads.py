@@ -24,11 +24,17 @@ from shopfloor.sources import (
 )
 
 
+#: The tables of the four businesses' original exports; price and rating lists came later.
+REPORTED_TABLES = tuple(
+    name for name in RAW_SCHEMAS if name not in ("pizza_prices", "runner_rates", "delivery_ratings")
+)
+
+
 def row_counts(df: DataFrame, table_name: str) -> DataFrame:
     """table_name, row_count (all rows), distinct_rows (NULLs compare equal)."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).select(F.lit(table_name).alias("table_name"), "row_count", "distinct_rows")
 
@@ -37,7 +43,7 @@ def load_raw_tables(
     spark: SparkSession,
     base_dir: str,
     namespace: str,
-    names=tuple(RAW_SCHEMAS),
+    names: tuple[str, ...] = REPORTED_TABLES,
     parallel_writes: int = 8,
 ) -> DataFrame:
     """Write a typed copy of each raw table into ``namespace`` and report counts.
@@ -61,7 +67,7 @@ def load_raw_tables(
 RAW_LOAD_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, "
     f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows FROM {name}"
-    for name in RAW_SCHEMAS
+    for name in REPORTED_TABLES
 )
 
 

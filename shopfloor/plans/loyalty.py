@@ -5,8 +5,8 @@ rows are separate purchases), ``menu`` and ``members`` tables.  Customer ids
 are compared exactly as stored.  A sales row whose product id is NULL or not
 on the menu has no name and no price.
 
-Scale notes.  ``menu`` is a fixed, tiny dimension and is broadcast behind a
-row-count check.  ``members`` grows with the data and is never forced into a
+Scale notes.  ``menu`` is a fixed, tiny dimension that Spark broadcasts by its
+size.  ``members`` grows with the data and is never forced into a
 broadcast.  Queries that need per-customer ordering or a join to ``members``
 first compact sales into (customer, day, product) counts: that shuffle is on
 all three columns, so one very busy account is spread over its days and
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators import (
-    broadcast_if_bounded,
     expand_counts,
     rows_at_extreme,
 )
@@ -42,8 +41,8 @@ PROMOTION_MONTH_END = dt.date(2021, 1, 31)
 
 
 def menu_lookup(menu: DataFrame) -> DataFrame:
-    """product_id, product_name, price; broadcast when provably small."""
-    return broadcast_if_bounded(menu.select("product_id", "product_name", "price"))
+    """product_id, product_name, price."""
+    return menu.select("product_id", "product_name", "price")
 
 
 def active_members(members: DataFrame) -> DataFrame:
@@ -361,6 +360,11 @@ def _ledger_counts(
     )
 
 
+def _spread(counts: DataFrame) -> DataFrame:
+    """Deal out counted rows by all columns, so that no task expands a busy account alone."""
+    return counts.repartition(*counts.columns)
+
+
 def membership_ledger(
     sales: DataFrame, members: DataFrame, menu: DataFrame, include_non_members: bool = False
 ) -> DataFrame:
@@ -369,7 +373,8 @@ def membership_ledger(
     As originally written only members are listed; ``include_non_members``
     lists everyone, non-members always 'N'.
     """
-    return expand_counts(_ledger_counts(sales, members, menu, include_non_members))
+    counts = _ledger_counts(sales, members, menu, include_non_members)
+    return expand_counts(_spread(counts) if include_non_members else counts)
 
 
 def member_purchase_ranks(
@@ -386,12 +391,10 @@ def member_purchase_ranks(
     ranking = F.when(
         F.col("member") == F.lit("Y"), F.dense_rank().over(by_member_day).cast("int")
     )
-    return expand_counts(
-        counts.select(
-            "customer_id", "order_date", "product_name", "price", "member",
-            ranking.alias("ranking"), "n",
-        )
+    ranked = counts.select(
+        "customer_id", "order_date", "product_name", "price", "member", ranking.alias("ranking"), "n"
     )
+    return expand_counts(_spread(ranked) if include_non_members else ranked)
 
 
 _LEDGER_SQL = f"""
@@ -435,6 +438,59 @@ GROUP BY s.order_date
 """
 
 
+def membership_effect(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Members' visits and spend per day before and after joining.
+
+    Every day of the sales period counts once for every member, on one side of
+    their join date. Days are counted from the dates alone; no row is made for a
+    day without a purchase.
+    """
+    first, last = (sales.agg(f("order_date")).scalar() for f in (F.min, F.max))
+    days = F.datediff(last, first) + 1
+    before = F.greatest(F.lit(0), F.least(F.datediff("join_date", first), days)).cast("long")
+    member_days = active_members(members).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("before").alias("period"), before.alias("days")),
+                F.struct(F.lit("after").alias("period"), (days - before).alias("days")),
+            )
+        ).alias("side")
+    )
+    spans = member_days.groupBy("side.period").agg(F.sum("side.days").alias("member_days")).where("member_days > 0")
+    period = F.when(F.col("order_date") < F.col("join_date"), "before").otherwise("after")
+    by_day = (
+        _member_purchases(sales.where("order_date is not null"), members)
+        .join(menu_lookup(menu), "product_id", "left")
+        .groupBy(period.alias("period"), "customer_id", "order_date")
+        .agg(F.sum(F.col("price").cast("bigint") * F.col("n")).alias("spend"))
+    )
+    bought = by_day.groupBy("period").agg(F.count(F.lit(1)).alias("visits"), F.sum("spend").alias("spend"))
+    totals = spans.join(bought, "period", "left").na.fill(0, ["visits", "spend"])
+    return totals.select(
+        "period",
+        "member_days",
+        "visits",
+        "spend",
+        (F.col("visits") / F.col("member_days")).alias("visits_per_day"),
+        (F.col("spend") / F.col("member_days")).alias("spend_per_day"),
+    )
+
+
+MEMBERSHIP_EFFECT_SQL = f"""
+WITH mb AS ({_MEMBERS_SQL}),
+days AS (SELECT mb.*, CAST(g.generate_series AS DATE) AS day
+         FROM mb, generate_series((SELECT MIN(order_date) FROM restaurant_sales)::TIMESTAMP,
+                                  (SELECT MAX(order_date) FROM restaurant_sales)::TIMESTAMP, INTERVAL 1 DAY) g),
+bought AS (SELECT s.customer_id, s.order_date, coalesce(SUM(m.price), 0) AS spend
+           FROM restaurant_sales s LEFT JOIN menu m ON s.product_id = m.product_id GROUP BY 1, 2)
+SELECT CASE WHEN d.day < d.join_date THEN 'before' ELSE 'after' END AS period,
+       COUNT(*) AS member_days, COUNT(b.customer_id) AS visits, CAST(coalesce(SUM(b.spend), 0) AS BIGINT) AS spend,
+       COUNT(b.customer_id) / COUNT(*) AS visits_per_day, coalesce(SUM(b.spend), 0) / COUNT(*) AS spend_per_day
+FROM days d LEFT JOIN bought b ON d.customer_id = b.customer_id AND d.day = b.order_date
+GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------------------
 # jobs: load the raw tables under ``base_dir`` and run one analysis
 
@@ -524,3 +580,7 @@ def member_purchase_ranks_publish_job(spark: SparkSession, base_dir: str) -> Dat
 def daily_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sales, menu = _load(spark, base_dir, "restaurant_sales", "menu")
     return daily_revenue(sales, menu)
+
+
+def membership_effect_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return membership_effect(*_load(spark, base_dir, "restaurant_sales", "members", "menu"))

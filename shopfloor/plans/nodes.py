@@ -7,10 +7,9 @@ arrival on a different (region, node); a row on the same node continues the
 current stay.  The last stay of each customer is still open.
 
 Scale notes.  Copies are removed first with a whole-row deduplication (rows
-sharing a customer and start date are copies), whose partial aggregation
-collapses copies before the shuffle.  A customer then has at most one row per day, so the per-customer
-windows that find stay boundaries hold at most one row per day of history
-however busy a customer is.  Percentiles are exact and held per region as
+sharing a customer and start date are copies).  A customer then has at most one
+row per day, so the per-customer windows that find stay boundaries hold at most
+one row per day of history however busy a customer is.  Percentiles are exact and held per region as
 value counts of whole days, which stay small.
 """
 
@@ -28,9 +27,10 @@ def allocations(nodes: DataFrame) -> DataFrame:
     """One row per customer and start date.
 
     Rows sharing a customer and start date are copies, so whole rows are
-    deduplicated: a hash aggregation, with copies collapsed before the shuffle.
+    deduplicated. They are dealt out by customer first, which the windows over
+    a customer's history reuse.
     """
-    return nodes.dropDuplicates()
+    return nodes.repartition("customer_id").dropDuplicates()
 
 
 def node_stays(nodes: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators import broadcast_if_bounded
 from shopfloor.sources import dataset_namespace, load_typed, publish_table
 
 PLAN_MIX_DATE = dt.date(2020, 12, 31)
@@ -33,12 +32,16 @@ CADENCE_MONTHS = {1: 1, 2: 1, 3: 12}
 
 
 def plan_changes(subs: DataFrame) -> DataFrame:
-    """One row per customer and start date (rows sharing both are copies)."""
-    return subs.select("customer_id", "plan_id", "start_date").dropDuplicates()
+    """One row per customer and start date (rows sharing both are copies).
+
+    The rows are dealt out by customer first, which the windows over a
+    customer's history reuse.
+    """
+    return subs.select("customer_id", "plan_id", "start_date").repartition("customer_id").dropDuplicates()
 
 
 def plan_lookup(plans: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(plans.select("plan_id", "plan_name", "price"))
+    return plans.select("plan_id", "plan_name", "price")
 
 
 def periods(subs: DataFrame) -> DataFrame:
@@ -237,6 +240,80 @@ WHERE g.payment_date <= DATE '2021-12-31' AND (g.end_date IS NULL OR g.payment_d
 """
 
 
+def subscription_revenue_monthly(subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """Charges, customers charged and revenue per month of payment and plan.
+
+    A yearly charge counts in full in its month; charges without a known price
+    add nothing.
+    """
+    month = F.trunc("payment_date", "month").alias("month")
+    per_customer = (
+        subscription_payments(subs, plans)
+        .groupBy(month, "plan_id", "plan_name", "customer_id")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+    )
+    return per_customer.groupBy("month", "plan_id", "plan_name").agg(
+        F.sum("payments").alias("payments"),
+        F.count("customer_id").alias("customers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
+
+
+SUBSCRIPTION_REVENUE_MONTHLY_SQL = f"""
+WITH pay AS ({SUBSCRIPTION_PAYMENTS_SQL})
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, plan_id, plan_name,
+       COUNT(*) AS payments, COUNT(DISTINCT customer_id) AS customers,
+       CAST(coalesce(SUM(amount), 0) AS DECIMAL(22,2)) AS revenue
+FROM pay GROUP BY ALL
+"""
+
+
+def subscriber_retention(subs: DataFrame) -> DataFrame:
+    """Share of each month's new paying subscribers who pay at each later month end.
+
+    A customer's cohort is the month of their first paid plan. Every cohort has a
+    row for each month through the last one of the billing range, also when
+    nobody is left.
+    """
+    paid = F.col("plan_id").isin(*CADENCE_MONTHS)
+    history = periods(subs.where(F.col("start_date") <= F.lit(BILLING_THROUGH)))
+    first = F.min(F.when(paid, F.col("start_date"))).over(Window.partitionBy("customer_id"))
+    plans_held = history.withColumn("cohort", F.trunc(first, "month")).where("cohort is not null")
+    until = F.coalesce(F.date_sub("end_date", 1), F.lit(BILLING_THROUGH))
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc(until, "month"), F.expr("INTERVAL 1 MONTH"))
+    retained = (
+        plans_held.where(paid & (until >= F.col("start_date")))
+        .select("cohort", "start_date", until.alias("until"), F.explode(months).alias("month"))
+        .where(F.last_day("month").between(F.col("start_date"), F.col("until")))
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("retained"))
+    )
+    sizes = plans_held.groupBy("cohort").agg(F.count_distinct("customer_id").alias("customers"))
+    all_months = F.sequence("cohort", F.trunc(F.lit(BILLING_THROUGH), "month"), F.expr("INTERVAL 1 MONTH"))
+    kept = F.coalesce("retained", F.lit(0))
+    return (
+        sizes.withColumn("month", F.explode(all_months))
+        .join(retained, ["cohort", "month"], "left")
+        .select("cohort", "month", "customers", kept.alias("retained"), (kept / F.col("customers")).alias("retention"))
+    )
+
+
+SUBSCRIBER_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions
+           WHERE start_date <= DATE '2021-12-31'),
+c AS (SELECT customer_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort
+      FROM s WHERE plan_id IN (1, 2, 3) GROUP BY 1),
+m AS (SELECT c.*, CAST(g.generate_series AS DATE) AS month
+      FROM c, generate_series(c.cohort, DATE '2021-12-01', INTERVAL 1 MONTH) g),
+f AS (SELECT m.*, (SELECT arg_max(plan_id, start_date) FROM s
+                   WHERE s.customer_id = m.customer_id AND s.start_date <= last_day(m.month)) AS plan_id
+      FROM m)
+SELECT cohort, month, COUNT(*) AS customers, COUNT(*) FILTER (WHERE plan_id IN (1, 2, 3)) AS retained,
+       COUNT(*) FILTER (WHERE plan_id IN (1, 2, 3)) / COUNT(*) AS retention
+FROM f GROUP BY cohort, month
+"""
+
+
 ANNUAL_PLAN_ID = 3
 
 
@@ -361,3 +438,13 @@ def annual_upgrade_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def premium_downgrades_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return downgrades(_subs(spark, base_dir))
+
+
+def subscription_revenue_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscription_revenue_monthly(
+        load_typed(spark, base_dir, "subscriptions"), load_typed(spark, base_dir, "plans")
+    )
+
+
+def subscriber_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscriber_retention(load_typed(spark, base_dir, "subscriptions"))

@@ -7,8 +7,8 @@ whole numbers are ids, anything else is ignored.
 Scale notes.  Order lines carry only a few distinct (pizza, exclusions,
 extras) combinations, so lines are first counted per combination (partial
 aggregation before the shuffle) and the lists are parsed and exploded once per
-combination, not once per line.  Recipes and toppings are fixed, tiny tables,
-broadcast behind a row-count check.
+combination, not once per line.  Recipes and toppings are fixed, tiny tables
+that Spark broadcasts by their size.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import id_list
-from shopfloor.operators import broadcast_if_bounded
 from shopfloor.plans.cleaning import missing_sql
 from shopfloor.plans.delivery import delivered_orders
 from shopfloor.sources import load_typed
 
 
 def topping_names(toppings: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(toppings.select("topping_id", "topping_name"))
+    return toppings.select("topping_id", "topping_name")
 
 
 def recipe_toppings(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -96,9 +95,7 @@ def topping_usage(
         .groupBy("pizza_id", "exclusions", "extras")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    recipe_ids = broadcast_if_bounded(
-        recipes.select("pizza_id", F.array_distinct(id_list("toppings")).alias("recipe"))
-    )
+    recipe_ids = recipes.select("pizza_id", F.array_distinct(id_list("toppings")).alias("recipe"))
     with_recipe = combos.join(recipe_ids, "pizza_id", "left")
     portions = F.concat(
         F.array_except(F.coalesce(F.col("recipe"), F.array().cast("array<int>")), id_list("exclusions")),
@@ -145,54 +142,26 @@ def order_item_labels(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     an unknown pizza gets a NULL label.  One row per line, identical lines
     repeated.
 
-    Lines hold few distinct (pizza, exclusions, extras) combinations, so the
-    labels are built once per combination and joined back with null-safe keys.
+    The names come from two small maps, so the lines are labelled where they
+    are read, without a shuffle.
     """
-    keys = ["pizza_id", "exclusions", "extras"]
-    combos = lines.select(*keys).distinct()
-
-    def listed(column: str, kind: str) -> DataFrame:
-        return combos.select(
-            *keys,
-            F.lit(kind).alias("kind"),
-            F.posexplode(F.array_distinct(id_list(column))).alias("pos", "topping_id"),
-        )
-
-    named = listed("exclusions", "Exclude").unionByName(listed("extras", "Extra")).join(
-        topping_names(toppings), "topping_id", "inner"
-    )
-
-    def names_of(kind: str):
-        entries = F.collect_list(
-            F.when(F.col("kind") == kind, F.struct("pos", "topping_name"))
-        )
-        return F.array_join(F.transform(F.array_sort(entries), lambda e: e["topping_name"]), ", ")
 
-    parts = named.groupBy(*keys).agg(
-        names_of("Exclude").alias("excluded"), names_of("Extra").alias("added")
-    )
-    on = [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
-    with_parts = combos.alias("c").join(parts.alias("p"), on, "left").select(
-        *[F.col(f"c.{k}").alias(k) for k in keys], "excluded", "added"
-    )
-    def section(title: str, names):
-        present = F.coalesce(F.length(names), F.lit(0)) > 0
-        return F.when(present, F.concat(F.lit(f" - {title} "), names)).otherwise(F.lit(""))
-
-    labelled = with_parts.join(
-        broadcast_if_bounded(recipes.select("pizza_id", "pizza_name")), "pizza_id", "left"
-    ).select(
-        *keys,
-        F.when(
-            F.col("pizza_name").isNotNull(),
-            F.concat(
-                F.col("pizza_name"), section("Exclude", F.col("excluded")), section("Extra", F.col("added"))
-            ),
-        ).alias("label"),
-    )
-    on = [F.col(f"line.{k}").eqNullSafe(F.col(f"lab.{k}")) for k in keys]
-    return lines.alias("line").join(labelled.alias("lab"), on, "left").select(
-        "line.order_id", "line.customer_id", "line.pizza_id", "lab.label"
+    def names(table: DataFrame, key: str, name: str) -> F.Column:
+        """The whole of a fixed table as one map."""
+        pairs = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(name).alias(name))
+        return pairs.agg(F.map_from_entries(F.collect_list(F.struct(key, name)))).scalar()
+
+    def section(title: str, column: str) -> F.Column:
+        known = F.transform(F.array_distinct(id_list(column)), lambda i: F.element_at("_toppings", i))
+        listed = F.array_join(F.filter(known, lambda n: n.isNotNull()), ", ")
+        return F.when(F.length(listed) > 0, F.concat(F.lit(f" - {title} "), listed)).otherwise("")
+
+    pizza = F.element_at("_pizzas", F.col("pizza_id"))
+    label = F.concat(pizza, section("Exclude", "exclusions"), section("Extra", "extras"))
+    return (
+        lines.withColumn("_toppings", names(toppings, "topping_id", "topping_name"))
+        .withColumn("_pizzas", names(recipes, "pizza_id", "pizza_name"))
+        .select("order_id", "customer_id", "pizza_id", label.alias("label"))
     )
 
 

@@ -3,32 +3,29 @@
 from shopfloor.sources.publish import (
     checkpoint_root,
     dataset_namespace,
-    merged_rows,
     publish_table,
     read_published,
+    update_table,
     upsert_table,
 )
-from shopfloor.sources.schemas import FIXED_TABLES, RAW_SCHEMAS
+from shopfloor.sources.schemas import RAW_SCHEMAS
 from shopfloor.sources.tables import (
     SchemaMismatch,
-    load_tables,
     load_typed,
     table_path,
     typed_rows,
 )
 
 __all__ = [
-    "FIXED_TABLES",
     "RAW_SCHEMAS",
     "SchemaMismatch",
     "checkpoint_root",
     "dataset_namespace",
-    "load_tables",
     "load_typed",
-    "merged_rows",
     "publish_table",
     "read_published",
     "table_path",
     "typed_rows",
+    "update_table",
     "upsert_table",
 ]

@@ -32,6 +32,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
     "pizza_toppings": _schema(("topping_id", INT), ("topping_name", STRING)),
     "runners": _schema(("runner_id", LONG), ("registration_date", DATE)),
+    "pizza_prices": _schema(
+        ("pizza_id", INT), ("price", T.DecimalType(5, 2)), ("extra_price", T.DecimalType(5, 2))
+    ),
+    "runner_rates": _schema(("runner_id", LONG), ("pay_per_km", T.DecimalType(5, 2))),
+    "delivery_ratings": _schema(("order_id", LONG), ("rating", INT)),
     "customer_orders": _schema(
         ("order_id", LONG),
         ("customer_id", LONG),
@@ -66,6 +71,3 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("txn_amount", T.DecimalType(12, 2)),
     ),
 }
-
-# Tables whose rows are the same at every data size; everything else grows.
-FIXED_TABLES = frozenset({"menu", "pizza_recipes", "pizza_toppings", "plans"})

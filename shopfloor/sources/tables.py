@@ -52,10 +52,6 @@ def load_typed(
     return spark.read.schema(declared).parquet(path)
 
 
-def load_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [load_typed(spark, base_dir, n) for n in names]
-
-
 def typed_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Literal rows of raw table ``name``, given as text, cast to its schema.
 

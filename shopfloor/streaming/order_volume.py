@@ -1,14 +1,11 @@
 """Pizzas ordered per clock hour, kept current as order lines stream in.
 
 Lines arrive in load order; some orders arrive hours to days after later
-ones.  The count per hour is a streaming aggregation whose state is kept per
-hour and dropped once the event-time watermark has passed it by the allowed
-lateness (four days by default), so state stays bounded by the hours inside
-the lateness window while every line arriving within it is counted.
+ones.  Every line counts however late, so the aggregation has no watermark: its
+state is one small row per clock hour, under 9,000 for a year of orders.
 
-Hours are wall-clock: the hour bucket is computed on the TIMESTAMP_NTZ value
-and only the watermark uses an instant (the wall-clock value read as UTC),
-so session time zones and daylight-saving gaps move nothing.
+Hours are wall-clock: they are computed on the TIMESTAMP_NTZ value, so session
+time zones and daylight-saving gaps move nothing.
 """
 
 from __future__ import annotations
@@ -17,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.functions import hour_floor, wallclock_micros
+from shopfloor.functions import hour_floor
 from shopfloor.sources import dataset_namespace, table_path
 from shopfloor.streaming.runner import read_stream, run_into_table
 
-ALLOWED_LATENESS = "4 days"
 OUTPUT_SCHEMA = T.StructType(
     [
         T.StructField("hour_start", T.TimestampNTZType(), True),
@@ -29,13 +25,9 @@ OUTPUT_SCHEMA = T.StructType(
     ]
 )
 
-def _as_instant(wallclock) -> F.Column:
-    """A wall-clock value as the instant with the same digits in UTC."""
-    return F.timestamp_micros(wallclock_micros(wallclock))
-
 
 def hourly_order_volume(lines: DataFrame) -> DataFrame:
-    """Batch form: order lines per wall-clock hour."""
+    """Order lines per wall-clock hour, of a table or a stream."""
     return lines.groupBy(hour_floor("order_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("items")
     )
@@ -47,18 +39,6 @@ FROM customer_orders GROUP BY 1
 """
 
 
-def hourly_order_volume_updates(lines: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Streaming form: per-hour totals, updated as lines arrive."""
-    hour_start = hour_floor("order_time")
-    return (
-        lines.select(hour_start.alias("hour_start"), _as_instant(hour_start).alias("event_hour"))
-        .withWatermark("event_hour", lateness)
-        .groupBy("event_hour", "hour_start")
-        .agg(F.count(F.lit(1)).alias("items"))
-        .select("hour_start", "items")
-    )
-
-
 def run_order_volume_stream(
     spark: SparkSession,
     source: str,
@@ -70,7 +50,7 @@ def run_order_volume_stream(
     """Consume order-line files at ``source`` into ``namespace.table``."""
     lines = read_stream(spark, source, "customer_orders", max_files_per_trigger)
     return run_into_table(
-        hourly_order_volume_updates(lines),
+        hourly_order_volume(lines),
         table,
         namespace,
         ["hour_start"],

@@ -97,4 +97,4 @@ def run_into_table(
     # session's cached file listing of the table before reading it.
     qualified = f"`{namespace}`.`{name}`"
     spark.catalog.refreshTable(qualified)
-    return spark.table(qualified)
+    return spark.table(qualified).select(*schema.fieldNames())

@@ -99,3 +99,10 @@ def test_forecast_matches_numpy_fit(spark):
     assert len(projected) == 6
     for k, (month, units) in enumerate(projected, start=1):
         assert units == pytest.approx(intercept + slope * (x[-1] + k), rel=1e-9)
+
+
+def test_forecast_never_falls_below_zero(spark):
+    falling = [(dt.date(2020, m, 1), decimal.Decimal(700 - 200 * m)) for m in (1, 2, 3)]
+    demand = spark.createDataFrame(falling, "month date, units decimal(22,2)")
+    projected = [r["units"] for r in accounts.storage_demand_forecast(demand).collect() if r["forecast"]]
+    assert len(projected) == 6 and set(projected) == {0.0}

@@ -1,12 +1,13 @@
 """Typed loads, upserts and the streaming jobs."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from shopfloor.plans import loads
-from shopfloor.sources import SchemaMismatch, load_typed, table_path
+from shopfloor.plans import cleaning, loads
+from shopfloor.sources import SchemaMismatch, load_typed, publish, table_path, upsert_table
 from shopfloor.streaming import balances, current_plan, order_volume
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
@@ -49,8 +50,6 @@ def test_members_upsert_is_idempotent(spark, dataset):
 
 
 def test_members_upsert_in_split_batches(spark, tmp_path):
-    from shopfloor.sources import upsert_table
-
     members = loads.member_batch(load_typed(spark, data_dir("sf0.01"), "members"))
     a, b = members.randomSplit([0.5, 0.5], seed=7)
     ns = "split_batches_test"
@@ -143,30 +142,66 @@ def test_literal_rows_take_declared_types(spark):
         typed_rows(spark, "runners", [("x", "2021-01-01")]).collect()
 
 
-def test_upsert_recovers_from_a_publish_cut_short(spark):
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
+def _table(spark, rows):
+    return spark.createDataFrame(rows, "k long, v long")
 
-    from shopfloor.sources import merged_rows, publish_table, upsert_table
-    from shopfloor.sources.publish import _staging_root
 
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+def test_update_recovers_from_a_publish_cut_short(spark, monkeypatch):
     ns, name = "recovery_test", "totals"
-    first = spark.createDataFrame([(1, 10), (2, 20)], schema)
-    upsert_table(first, name, ns, ["k"])
-    second = spark.createDataFrame([(2, 25), (3, 30)], schema)
-    # Replay the steps of an upsert of `second` that stops while publishing:
-    # its merged rows are staged, the table is left holding part of them and
-    # the upsert is never marked done.
-    staging = _staging_root(spark, name, ns)
-    merged = merged_rows(second, name, ns, ["k"]).toPandas()
-    spark.createDataFrame(merged, schema).withColumn("_upsert", F.lit("cut-short")).write.mode(
-        "overwrite"
-    ).parquet(f"{staging}/rows")
-    publish_table(spark.createDataFrame([(3, 30)], schema), name, ns)
-    # The next upsert (here a third batch) repairs the table before merging.
-    third = spark.createDataFrame([(4, 40)], schema)
-    result = upsert_table(third, name, ns, ["k"])
-    assert sorted(tuple(r) for r in result.collect()) == [(1, 10), (2, 25), (3, 30), (4, 40)]
-    again = upsert_table(third, name, ns, ["k"])
-    assert sorted(tuple(r) for r in again.collect()) == [(1, 10), (2, 25), (3, 30), (4, 40)]
+    upsert_table(_table(spark, [(1, 10), (2, 20)]), name, ns, ["k"])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as cut, pytest.raises(KeyboardInterrupt):
+        cut.setattr(publish, "_publish_staged", stop)
+        upsert_table(_table(spark, [(2, 25), (3, 30)]), name, ns, ["k"])
+    # The next update first publishes the rows that were staged.
+    for _ in range(2):
+        result = upsert_table(_table(spark, [(4, 40)]), name, ns, ["k"])
+        assert sorted(map(tuple, result.collect())) == [(1, 10), (2, 25), (3, 30), (4, 40)]
+
+
+def test_update_rewrites_only_the_touched_bucket(spark):
+    ns, name = "bucket_test", "totals"
+    upsert_table(_table(spark, [(k, 0) for k in range(200)]), name, ns, ["k"])
+    folder = Path(publish.table_location(spark, ns, name).removeprefix("file:"))
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+    before = files()
+    result = upsert_table(_table(spark, [(7, 1)]), name, ns, ["k"])
+    assert result.agg({"v": "sum", "k": "count"}).first().asDict() == {"sum(v)": 1, "count(k)": 200}
+    changed = {f.parent.name for f in set(before.items()) ^ set(files().items()) for f in [f[0]]}
+    assert len({f.parent.name for f in before}) > 1 and len(changed) == 1
+
+
+def test_quarantine_keeps_orders_until_they_are_readable(spark):
+    ns = "quarantine_test"
+    columns = "order_id long, runner_id long, pickup_time string, distance string, duration string, cancellation string"
+
+    def load(*rows):
+        cleaning.load_deliveries(spark.createDataFrame(rows, columns), ns)
+        return sorted(r.order_id for r in spark.table(f"{ns}.deliveries_quarantine").collect())
+
+    good = ("2021-01-01 10:00:00", "5km", "10 min", None)
+    assert load((1, 1, "soon", *good[1:]), (2, 1, *good)) == [1]
+    assert load((3, 1, *good)) == [1]
+    assert load((1, 1, *good), (4, 1, good[0], "far", *good[2:])) == [4]
+
+
+def test_every_late_line_counts(spark, tmp_path):
+    """Lines read one file at a time, most of them days behind, give the batch result."""
+    base = data_dir("odd")
+    _split_into_parts(table_path(base, "customer_orders"), str(tmp_path / "in"), 5)
+    result = order_volume.run_order_volume_stream(
+        spark, str(tmp_path / "in"), "late_lines_test", checkpoint=str(tmp_path / "c"), max_files_per_trigger=1
+    )
+    expected = _sql_rows(base, order_volume.HOURLY_ORDER_VOLUME_SQL)
+    assert_same_rows([tuple(r) for r in result.collect()], expected, "late lines")
+
+
+def test_empty_table_has_no_rows_in_the_report(spark):
+    empty = spark.createDataFrame([], "k long, v long")
+    assert tuple(loads.row_counts(empty, "t").first()) == ("t", 0, 0)

@@ -1,9 +1,10 @@
 """Physical plan checks: built-in expressions only, no pair explosions,
-filters and projections reaching the scans, bounded broadcasts."""
+filters and projections reaching the scans, no task with a busy account alone."""
 
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.plans import accounts, cleaning, delivery, loyalty, nodes, subscriptions, toppings
 from shopfloor.sources import load_typed
@@ -90,11 +91,24 @@ def test_sales_are_compacted_before_the_member_join(spark):
     assert "partial_count" in plan
 
 
-def test_large_dimension_is_not_forced_into_a_broadcast(spark):
-    from shopfloor.operators import broadcast_if_bounded
-
-    big = spark.range(1000)
-    assert "ResolvedHint" not in broadcast_if_bounded(big, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    small = spark.range(5)
-    hinted = broadcast_if_bounded(small, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" in hinted and "broadcast" in hinted
+def test_order_lines_are_labelled_without_a_shuffle(spark):
+    plan = plan_of(toppings.order_item_labels_job(spark, data_dir("sf0.01")))
+    outside_subqueries = [line for line in plan.splitlines() if not line.lstrip().startswith(":")]
+    assert "Exchange" not in "".join(outside_subqueries)
+
+
+def test_published_ledgers_spread_a_busy_account(spark):
+    """With broadcasts off, no task expands most of the walk-in guest's purchases."""
+    tables = [load_typed(spark, data_dir("sf0.01"), n) for n in ("restaurant_sales", "members", "menu")]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for query in (loyalty.membership_ledger, loyalty.member_purchase_ranks):
+            guest = query(*tables, include_non_members=True).where("customer_id = 'C000000000'")
+            tasks = [r["count"] for r in guest.groupBy(F.spark_partition_id()).count().collect()]
+            assert max(tasks) < 0.5 * sum(tasks)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -231,7 +231,7 @@ def test_time_patterns(delivery_tables):
 def test_timings_both_forms(delivery_tables):
     lines, deliveries, _, _, _ = delivery_tables
     assert_same_rows(rows(D.runner_pickup_minutes(lines, deliveries)), [(3, 10), (1, 15), (2, 24)])
-    exact = dict(rows(D.runner_pickup_minutes(lines, deliveries, grain="order", exact=True)))
+    exact = dict(rows(D.runner_pickup_minutes(lines, deliveries, exact=True)))
     assert exact == pytest.approx({3: 628 / 60, 1: 3439 / 240, 2: 3602 / 180})
     assert_same_rows(rows(D.prep_minutes_by_size(lines, deliveries)), [(1, 12), (2, 18), (3, 30)])
     sized = dict(rows(D.prep_minutes_by_size(lines, deliveries, exact=True)))
@@ -337,3 +337,16 @@ def test_payments_follow_the_plan_history(spark):
     periods = rows(S.subscription_periods(subs, plans))
     assert len(periods) == 12
     assert sum(1 for r in periods if r[5] is None) == 5
+
+
+def test_an_order_with_two_times_counts_once(spark):
+    """The earliest time counts, and both lines belong to the one order."""
+    lines = spark.createDataFrame(
+        [(1, 7, 1, None, None, dt.datetime(2021, 1, 1, 10, minute)) for minute in (0, 6)],
+        RAW_SCHEMAS["customer_orders"],
+    )
+    deliveries = spark.createDataFrame(
+        [(1, 5, "2021-01-01 10:20:00", "3km", "9 min", None)], RAW_SCHEMAS["runner_orders"]
+    )
+    assert rows(D.runner_pickup_minutes(lines, deliveries, exact=True)) == [(5, 20.0)]
+    assert rows(D.prep_minutes_by_size(lines, deliveries, exact=True)) == [(2, 20.0)]
