@@ -30,7 +30,7 @@ SHINGLE_WORDS = 3
 #: Benchmark text that one block holds at most, in bytes, but for a longer item.
 BLOCK_BYTES = 4 << 20
 #: Document text whose words are held at once, in bytes, but for a longer text.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 #: ASCII letters in lower case, digits and all non-ASCII bytes; the rest ends a word.
 WORD_BYTES = bytes(

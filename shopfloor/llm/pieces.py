@@ -30,8 +30,8 @@ from sentencepiece import sentencepiece_model_pb2
 #: The visible character that stands for a space.
 SPACE_MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words remembered per Python worker, and the longest word worth remembering.
-REMEMBERED_WORDS = 1_200_000
+#: Words remembered during a task, and the longest word worth remembering.
+REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 64
 
 Merges = tuple[list[float], list[str], list[str]]
@@ -199,14 +199,18 @@ class PieceTransducer:
             start += self.length[piece]
         return tuple(ids)
 
+    def forget(self) -> None:
+        """Give back the memory of remembered words."""
+        self.remembered.clear()
+        self.apart.clear()
+
     def encode_word(self, word: str) -> tuple[int, ...]:
         found = self.remembered.get(word)
         if found is None:
             found = self.shortest_path(word)
             if len(word) <= REMEMBERED_LENGTH:
                 if len(self.remembered) >= REMEMBERED_WORDS:
-                    self.remembered.clear()
-                    self.apart.clear()
+                    self.forget()
                 self.remembered[word] = found
         return found
 
@@ -265,6 +269,7 @@ def encode_texts(documents: DataFrame, model: bytes, output: str = "ids") -> Dat
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 columns = [*(batch[name] for name in rest), lists, pa.array(same)]
                 yield pa.RecordBatch.from_arrays(columns, [*rest, output, "decodes"])
+        codec.forget()
 
     return documents.select(*rest, "text").mapInArrow(encode, schema)
 

@@ -72,14 +72,10 @@ class RollingHash:
         return found ^ (found >> np.uint64(32))
 
 
-_HASHES: list[RollingHash] = []
-
-
-def _hashes() -> list[RollingHash]:
-    """Two independent hashes, built once per Python worker."""
-    if not _HASHES:
-        _HASHES.extend(RollingHash(seed, BLOCK_BYTES * 2 + REPEAT_BYTES) for seed in (1, 2))
-    return _HASHES
+def two_hashes() -> tuple[RollingHash, RollingHash]:
+    """Independent hashes for anchors and for whole spans."""
+    size = BLOCK_BYTES * 2 + REPEAT_BYTES
+    return RollingHash(1, size), RollingHash(2, size)
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -92,7 +88,9 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def spans_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def spans_of(
+    data: np.ndarray, ends: np.ndarray, hashes: tuple[RollingHash, RollingHash]
+) -> tuple[np.ndarray, ...]:
     """Spans of the texts that lie one after another in ``data`` up to ``ends``.
 
     Columns: first and last window start and anchor (places in ``data``), the
@@ -100,7 +98,7 @@ def spans_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     if len(data) < REPEAT_BYTES:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    grams, content = _hashes()
+    grams, content = hashes
     sums = grams.prefix_sums(data)
     count = len(data) - ANCHOR_BYTES + 1
     gram = grams.between(sums, slice(0, count), slice(ANCHOR_BYTES, ANCHOR_BYTES + count))
@@ -129,11 +127,12 @@ def _pieces(key: int, text: bytes) -> Iterator[tuple[int, int, bytes]]:
 
 def _all_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Spans of all texts, a row each: key, first, last, anchor, anchor's hash, content's hash."""
+    hashes = two_hashes()
 
     def of(block: list[tuple[int, int, bytes]]) -> np.ndarray:
         ends = np.cumsum([len(text) for _, _, text in block])
         first, last, anchor, gram, content = spans_of(
-            np.frombuffer(b"".join(text for _, _, text in block), np.uint8), ends
+            np.frombuffer(b"".join(text for _, _, text in block), np.uint8), ends, hashes
         )
         part = np.searchsorted(ends, first, side="right")
         shift = np.array([offset for _, offset, _ in block]) - np.append(0, ends[:-1])
