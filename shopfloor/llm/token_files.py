@@ -4,12 +4,13 @@ A file holds 64-bit little-endian words followed by its index. The top four
 bits of a word select how many ids it holds and in how many bits each; 3 to 6
 ids of a usual vocabulary share a word. Ids run on across documents and are cut
 into blocks of ``BLOCK_IDS``. The index has the first word of every block, so
-any range of ids can be read alone, and the escapes: the rare values that don't
-fit in 60 bits, which are stored there with their places.
+any range of ids can be read alone, and the escapes: the rare ids of over 20
+bits, which are stored there with their places.
 
-``TokenFiles`` is a Spark data source. Each task writes one file; the driver
-lists the files of successful tasks in ``_files.json``, in order, with the
-number of ids before each. Files of failed attempts are never listed.
+Each task writes one file. The driver lists the files of successful tasks in
+``_files.json``, in order, with the number of ids before each; files of failed
+attempts are never listed. ``TokenFiles`` is the Spark data source that reads
+them back.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 import io
 import json
 import re
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,13 +30,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceArrowWriter,
-    DataSourceReader,
-    InputPartition,
-    WriterCommitMessage,
-)
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from tokenizers import Tokenizer
 
 from shopfloor.llm.pieces import read_model
@@ -47,15 +41,17 @@ MAGIC = b"s8btoken"
 MANIFEST = "_files.json"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
-#: Ids per word and bits per id, by selector.
-COUNTS = np.array([120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
-WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
+#: Ids per word and bits per id, by selector. Wider ids are escapes.
+COUNTS = np.array([120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3])
+WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
 PAYLOAD_BITS = 60
-#: Distinct words whose ids a Python worker remembers, and texts split at once.
-REMEMBERED_WORDS = 800_000
-TEXTS_AT_ONCE = 500
-#: Ids encoded or decoded at once.
-RUN_IDS = BLOCK_IDS << 10
+#: The narrowest selector for every id that fits.
+NARROWEST = np.searchsorted(2 ** WIDTHS, np.arange(1 << 20), side="right").astype(np.uint8)
+#: Parts of texts whose ids are remembered during a task.
+REMEMBERED = 600_000
+#: Ids encoded or decoded at once, and characters tokenized at once.
+RUN_IDS = BLOCK_IDS << 9
+CHARS_AT_ONCE = 1 << 20
 
 
 def _selectors(values: np.ndarray) -> np.ndarray:
@@ -63,10 +59,8 @@ def _selectors(values: np.ndarray) -> np.ndarray:
 
     Values after the last one that matters must be zeros, a word's worth.
     """
-    bits = np.frexp(values.astype(np.float64))[1]
-    least = np.searchsorted(WIDTHS, np.arange(65)).clip(max=len(WIDTHS) - 1).astype(np.uint8)[bits]
+    widest, covered = NARROWEST[values], 1
     selector = np.full(len(values), len(COUNTS) - 1, np.uint8)
-    widest, covered = least, 1
     for choice in range(len(COUNTS) - 2, -1, -1):
         while covered < COUNTS[choice]:
             step = min(covered, int(COUNTS[choice]) - covered)
@@ -81,35 +75,31 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     All blocks advance together, each by one word at a step.
     """
-    ids = ids.astype(np.uint64)
-    escapes = np.flatnonzero(ids >> np.uint64(PAYLOAD_BITS))
+    ids = ids.astype(np.uint32)
+    escapes = np.flatnonzero(ids >> np.uint32(WIDTHS[-1]))
     ids[escapes] = 0
     blocks = -(-len(ids) // BLOCK_IDS)
     row = BLOCK_IDS + int(COUNTS[0])
-    flat = np.zeros(blocks * BLOCK_IDS, np.uint64)
-    flat[: len(ids)] = ids
-    padded = np.zeros((blocks, row), np.uint64)
-    padded[:, :BLOCK_IDS] = flat.reshape(blocks, BLOCK_IDS)
+    ids.resize(blocks * BLOCK_IDS, refcheck=False)
+    padded = np.zeros((blocks, row), np.uint32)
+    padded[:, :BLOCK_IDS] = ids.reshape(blocks, BLOCK_IDS)
     values = padded.ravel()
     selector = _selectors(values)
-    size = np.full(blocks, BLOCK_IDS)
-    if blocks:
-        size[-1] = len(ids) - (blocks - 1) * BLOCK_IDS
-    at, block = np.zeros(blocks, np.int64), np.arange(blocks)
-    starts, owners = [], []
-    while len(block):
-        start = block * row + at[block]
-        starts.append(start)
-        owners.append(block)
-        at[block] += COUNTS[selector[start]]
-        block = block[at[block] < size[block]]
+    count = COUNTS[selector]
+    at, ends = np.arange(blocks) * row, np.arange(blocks) * row + BLOCK_IDS
+    starts = []
+    while len(at):
+        starts.append(at)
+        at = at + count[at]
+        open_ = at < ends
+        at, ends = at[open_], ends[open_]
     start = np.sort(np.concatenate(starts)) if starts else np.zeros(0, np.int64)
     chosen = selector[start]
     words = chosen.astype(np.uint64) << np.uint64(PAYLOAD_BITS)
     for choice in np.unique(chosen):
         mine = np.flatnonzero(chosen == choice)
         for slot in range(COUNTS[choice] if WIDTHS[choice] else 0):
-            words[mine] |= values[start[mine] + slot] << np.uint64(slot * WIDTHS[choice])
+            words[mine] |= values[start[mine] + slot].astype(np.uint64) << np.uint64(slot * WIDTHS[choice])
     return words, np.searchsorted(start, np.arange(blocks) * row), escapes
 
 
@@ -121,7 +111,7 @@ def unpack(words: np.ndarray, first: np.ndarray, count: int) -> np.ndarray:
     sizes = np.diff(np.append(first, len(words)))
     block = np.repeat(np.arange(len(first)), sizes)
     start = before - np.repeat(before[first], sizes)
-    out = np.zeros((len(first), BLOCK_IDS + int(COUNTS[0])), np.uint64)
+    out = np.zeros((len(first), BLOCK_IDS + int(COUNTS[0])), np.uint32)
     for choice in np.unique(chosen):
         mine = np.flatnonzero(chosen == choice)
         mask = np.uint64((1 << int(WIDTHS[choice])) - 1)
@@ -161,7 +151,7 @@ class TokenFileWriter:
         self.stream.write(words.astype("<u8").tobytes())
         self.blocks.append(first + self.words)
         self.escapes.append(escapes + self.written)
-        self.escaped.append(ids[escapes].astype(np.uint64))
+        self.escaped.append(ids[escapes].astype(np.uint32))
         self.words += len(words)
         self.written += len(ids)
 
@@ -173,7 +163,7 @@ class TokenFileWriter:
         keys = pa.chunked_array(self.keys, pa.int64())
         known = np.array(keys.is_valid()).astype(np.uint8)
         columns = [keys.fill_null(0).to_numpy(), known, *map(_joined, (self.sizes, self.blocks, self.escapes))]
-        np.savez(index, *columns, _joined(self.escaped, np.uint64))
+        np.savez(index, *columns, _joined(self.escaped, np.uint32))
         self.stream.write(index.getvalue())
         self.stream.write(self.words.to_bytes(8, "little") + self.written.to_bytes(8, "little") + MAGIC)
         return self.written
@@ -211,19 +201,11 @@ def read_token_file(stream, size: int) -> Iterator[tuple[pa.Array, np.ndarray, n
             ids[escapes[mine] - low * BLOCK_IDS] = escaped[mine]
             ids = ids[begin - low * BLOCK_IDS : end - low * BLOCK_IDS]
         else:
-            ids = np.zeros(0, np.uint64)
+            ids = np.zeros(0, np.uint32)
         yield keys[document:until], sizes[document:until], ids
         document = until
 
 
-@dataclass
-class WrittenFile(WriterCommitMessage):
-    task: int
-    name: str
-    documents: int
-    ids: int
-
-
 @dataclass
 class FilePart(InputPartition):
     name: str
@@ -231,57 +213,26 @@ class FilePart(InputPartition):
 
 
 class TokenFiles(DataSource):
-    """Spark data source ``token_ids``; the option ``path`` names the folder."""
+    """Spark data source ``token_ids``, for reading; the option ``path`` names the folder.
+
+    ``start`` counts the ids of all documents before; ``ids`` are little-endian
+    unsigned 32-bit numbers in a row.
+    """
 
     @classmethod
     def name(cls) -> str:
         return "token_ids"
 
     def schema(self) -> str:
-        return "doc_id long, start long, ids array<long>"
-
-    def writer(self, schema, overwrite: bool) -> _Writer:
-        return _Writer(self.options["path"])
-
-    def reader(self, schema) -> _Reader:
-        return _Reader(self.options["path"])
-
+        return "doc_id long, start long, ids binary"
 
-class _Writer(DataSourceArrowWriter):
-    def __init__(self, folder: str) -> None:
-        self.folder = folder
-
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
-        task = TaskContext.get().partitionId()
-        store, folder = fs.FileSystem.from_uri(self.folder)
-        store.create_dir(folder)
-        name = f"part-{task:06d}-{uuid4().hex}.s8b"
-        documents = 0
-        with store.open_output_stream(f"{folder}/{name}") as stream:
-            file = TokenFileWriter(stream)
-            for batch in iterator:
-                lists = batch["ids"]
-                sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-                file.append(batch["doc_id"], sizes, lists.flatten().to_numpy())
-                documents += len(batch)
-            ids = file.close()
-        return WrittenFile(task, name, documents, ids)
-
-    def commit(self, messages: list[WrittenFile | None]) -> None:
-        files, start = [], 0
-        for file in sorted((m for m in messages if m), key=lambda m: m.task):
-            files.append({"name": file.name, "start": start, "documents": file.documents})
-            start += file.ids
-        store, folder = fs.FileSystem.from_uri(self.folder)
-        store.create_dir(folder)
-        with store.open_output_stream(f"{folder}/{MANIFEST}") as stream:
-            stream.write(json.dumps({"ids": start, "files": files}).encode())
+    def reader(self, schema) -> TokenFileReader:
+        return TokenFileReader(self.options["path"])
 
-    def abort(self, messages: list[WrittenFile | None]) -> None:
-        """Without a list of files, what the tasks wrote is never read."""
 
+class TokenFileReader(DataSourceReader):
+    """Reads each file in a task of its own."""
 
-class _Reader(DataSourceReader):
     def __init__(self, folder: str) -> None:
         self.folder = folder
 
@@ -289,7 +240,7 @@ class _Reader(DataSourceReader):
         store, folder = fs.FileSystem.from_uri(self.folder)
         with store.open_input_stream(f"{folder}/{MANIFEST}") as stream:
             files = json.loads(stream.read())["files"]
-        return [FilePart(f["name"], f["start"]) for f in files if f["documents"]] or [FilePart("", 0)]
+        return [FilePart(f["name"], f["start"]) for f in files] or [FilePart("", 0)]
 
     def read(self, partition: FilePart) -> Iterator[pa.RecordBatch]:
         if not partition.name:
@@ -300,9 +251,12 @@ class _Reader(DataSourceReader):
         with store.open_input_file(path) as stream:
             for keys, sizes, ids in read_token_file(stream, store.get_file_info(path).size):
                 offsets = np.append(0, np.cumsum(sizes))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int64)))
-                columns = [keys, pa.array(start + offsets[:-1]), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
+                ends = pa.py_buffer((4 * offsets).astype(np.int32))
+                data = pa.py_buffer(ids.astype("<u4"))
+                packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, ends, data])
+                yield pa.RecordBatch.from_arrays(
+                    [keys, pa.array(start + offsets[:-1]), packed], ["doc_id", "start", "ids"]
+                )
                 start += int(offsets[-1])
 
 
@@ -323,39 +277,61 @@ WORDS = re.compile(
 )
 
 
+def _byte_marks() -> dict[int, int]:
+    """The character that stands for each byte in the tokenizer's vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the
+    characters from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [code for code in range(256) if code not in visible]
+    return {code: 256 + n for n, code in enumerate(hidden)}
+
+
+BYTE_MARKS = _byte_marks()
+
+
 class WordTokenizer:
-    """A byte-level tokenizer that remembers the ids of a text's parts."""
+    """A byte-level tokenizer that encodes each different part of its texts once."""
 
     def __init__(self, model: bytes) -> None:
         self.tokenizer = Tokenizer.from_buffer(model)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.numbers = _Numbers()
-        self.ids = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self) -> None:
-        """Encode the parts that were numbered since the last call."""
-        fresh = list(islice(reversed(self.numbers), len(self.numbers) - len(self.ends) + 1))[::-1]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
-
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each has."""
-        if len(self.numbers) > REMEMBERED_WORDS:
-            self._forget()
-        parts = [WORDS.findall(text) for text in texts]
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        parts = list(map(WORDS.findall, texts))
         count = np.fromiter(map(len, parts), np.int64, len(parts))
         number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64, count.sum())
-        self._learn()
-        begin, size = self.ends[number], self.ends[number + 1] - self.ends[number]
+        new = len(self.numbers) - len(self.ends) + 1
+        if new:
+            ids, sizes = self._encode_parts(list(islice(reversed(self.numbers), new))[::-1])
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        begin = self.ends[number]
+        size = self.ends[number + 1] - begin
         ends = np.append(0, np.cumsum(size))
         place = np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)
         return self.ids[place], np.diff(ends[np.append(0, np.cumsum(count))])
 
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts in a row, and how many each has. Words need no further splitting."""
+        model = self.tokenizer.model
+        found = [
+            [token.id for token in model.tokenize(part.encode().decode("latin-1").translate(BYTE_MARKS))]
+            if part.removeprefix(" ").isalpha()
+            else self.tokenizer.encode(part, add_special_tokens=False).ids
+            for part in parts
+        ]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(model: bytes) -> WordTokenizer:
@@ -363,40 +339,56 @@ def word_tokenizer(model: bytes) -> WordTokenizer:
     return WordTokenizer(model)
 
 
-def tokenized(documents: DataFrame, model: bytes, end: int = END_OF_DOCUMENT) -> DataFrame:
-    """``doc_id`` and ``ids`` of every document, with the id ``end`` after the text's own.
-
-    A null text is empty and has the end id alone.
-    """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(model)
-        for whole in batches:
-            for start in range(0, len(whole), TEXTS_AT_ONCE):
-                batch = whole.slice(start, TEXTS_AT_ONCE)
-                ids, sizes = tokenizer.encode([text or "" for text in batch["text"].to_pylist()])
-                ends = np.cumsum(sizes)
-                ids = np.insert(ids, ends, end)
-                offsets = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
-
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<long>")
+def _text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts of consecutive documents, a bounded number of characters at once."""
+    keys, texts = batch["doc_id"], [text or "" for text in batch["text"].to_pylist()]
+    begin, held = 0, 0
+    for place, text in enumerate(texts):
+        if place > begin and held + len(text) > CHARS_AT_ONCE:
+            yield keys[begin:place], texts[begin:place]
+            begin, held = place, 0
+        held += len(text)
+    if texts:
+        yield keys[begin:], texts[begin:]
 
 
 def write_token_files(documents: DataFrame, model: bytes, folder: str) -> None:
     """Write the ids of all documents to ``folder``, in ascending order of ``doc_id``.
 
+    Each text's ids are followed by ``END_OF_DOCUMENT``; a null text is empty.
     Documents without an id come first. Rows that share an id are neighbours in
-    no fixed order. ``folder`` is a path or URI that all executors reach.
+    no fixed order. ``folder`` is a new path or URI that all executors reach.
     """
-    documents.sparkSession.dataSource.register(TokenFiles)
-    ordered = (
-        documents.select("doc_id", "text")
-        .repartitionByRange(F.col("doc_id").asc_nulls_first())
-        .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
-    )
-    tokenized(ordered, model).write.format(TokenFiles.name()).mode("append").save(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(model)
+        task = TaskContext.get().partitionId()
+        name, documents = f"part-{task:06d}-{uuid4().hex}.s8b", 0
+        store, path = fs.FileSystem.from_uri(folder)
+        store.create_dir(path)
+        with store.open_output_stream(f"{path}/{name}") as stream:
+            file = TokenFileWriter(stream)
+            for batch in batches:
+                for keys, texts in _text_blocks(batch):
+                    ids, sizes = tokenizer.encode(texts)
+                    file.append(keys, sizes + 1, np.insert(ids, np.cumsum(sizes), END_OF_DOCUMENT))
+                    documents += len(texts)
+            total = file.close()
+        tokenizer.forget()
+        yield pa.RecordBatch.from_pylist([{"task": task, "name": name, "documents": documents, "ids": total}])
+
+    first = F.col("doc_id").asc_nulls_first()
+    ordered = documents.select("doc_id", "text").repartitionByRange(first).sortWithinPartitions(first)
+    written = ordered.mapInArrow(write, "task long, name string, documents long, ids long").collect()
+    files, start = [], 0
+    for file in sorted(written):
+        if file.documents:
+            files.append({"name": file.name, "start": start})
+            start += file.ids
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path)
+    with store.open_output_stream(f"{path}/{MANIFEST}") as stream:
+        stream.write(json.dumps({"ids": start, "files": files}).encode())
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,16 +402,9 @@ def token_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
     folder = new_folder(spark, "token-ids")
     write_token_files(documents, read_model(name=TOKENIZER_FILE), folder)
-
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["ids"]
-            ids = lists.flatten().to_numpy().astype("<u4").tobytes()
-            sizes = lists.value_lengths().to_numpy().astype(np.int64)
-            ends = 4 * np.cumsum(sizes)
-            sums = [zlib.crc32(ids[end - 4 * n : end]) for end, n in zip(ends, sizes, strict=True)]
-            columns = [batch["doc_id"], batch["start"], pa.array(sizes), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return read_token_files(spark, folder).mapInArrow(checksum, schema)
+    return read_token_files(spark, folder).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
