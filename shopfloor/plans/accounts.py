@@ -259,13 +259,16 @@ def balance_growth_share(txns: DataFrame, threshold: str = GROWTH_THRESHOLD) ->
     Among customers whose closing balance in their first month is positive,
     ``growing`` counts those whose closing balance in the table's last month
     exceeds it by more than the threshold (5% by default; exact decimal
-    arithmetic).  One row: customers, growing, share (NULL with no eligible
+    arithmetic).  The first balance is the first month's net movement and the
+    last one the sum of all, so quiet months play no part.  One row: customers, growing, share (NULL with no eligible
     customer).
     """
     factor = F.lit(Decimal(1) + Decimal(threshold))
-    per_customer = closing_balances(txns, "month").groupBy("customer_id").agg(
-        F.min_by("balance", "month").alias("first_balance"),
-        F.max_by("balance", "month").alias("last_balance"),
+    monthly = postings(txns).groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
+        F.sum("signed").cast(MONEY).alias("net")
+    )
+    per_customer = monthly.groupBy("customer_id").agg(
+        F.min_by("net", "month").alias("first_balance"), F.sum("net").cast(MONEY).alias("last_balance")
     )
     eligible = per_customer.where(F.col("first_balance") > 0)
     counts = eligible.agg(

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopfloor.plans.accounts import CLOSING_BALANCES_MONTHLY_SQL, closing_balances
 from shopfloor.sources import dataset_namespace, load_typed, publish_table
 
 PERCENTILES = (0.5, 0.8, 0.95)
@@ -199,3 +200,50 @@ def reallocation_percentiles_job(spark: SparkSession, base_dir: str) -> DataFram
 
 def reallocation_percentiles_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reallocation_percentiles_approx(_nodes(spark, base_dir))
+
+
+def node_storage_monthly(txns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Customers and storage units per month and node that holds their data at month end.
+
+    Units are positive closing balances. A balance lies on the node to which the
+    customer was last allocated by the month's last day; region and node are
+    NULL if there was none.
+    """
+    by_customer = Window.partitionBy("customer_id").orderBy("start_date")
+    held = allocations(nodes).select(
+        F.col("customer_id").alias("_customer"),
+        "region_id",
+        "node_id",
+        "start_date",
+        F.lead("start_date").over(by_customer).alias("next_date"),
+    )
+    balances = closing_balances(txns, "month").where("balance > 0")
+    month_end = F.last_day("month")
+    there = (
+        (F.col("customer_id") == F.col("_customer"))
+        & (month_end >= F.col("start_date"))
+        & (F.col("next_date").isNull() | (month_end < F.col("next_date")))
+    )
+    return (
+        balances.join(held, there, "left")
+        .groupBy("month", "region_id", "node_id")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("balance").cast("decimal(22,2)").alias("units"))
+    )
+
+
+NODE_STORAGE_MONTHLY_SQL = f"""
+WITH b AS ({CLOSING_BALANCES_MONTHLY_SQL}),
+a AS (SELECT DISTINCT ON (customer_id, start_date) * FROM customer_nodes)
+SELECT b.month, a.region_id, a.node_id, COUNT(*) AS customers, CAST(SUM(b.balance) AS DECIMAL(22,2)) AS units
+FROM b LEFT JOIN a ON a.customer_id = b.customer_id
+ AND a.start_date = (SELECT MAX(start_date) FROM customer_nodes n
+                     WHERE n.customer_id = b.customer_id AND n.start_date <= last_day(b.month))
+WHERE b.balance > 0
+GROUP BY b.month, a.region_id, a.node_id
+"""
+
+
+def node_storage_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return node_storage_monthly(
+        load_typed(spark, base_dir, "customer_transactions"), load_typed(spark, base_dir, "customer_nodes")
+    )

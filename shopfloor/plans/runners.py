@@ -7,11 +7,12 @@ only ever a key of partial aggregates or of a join to the runner's single rate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import id_list, is_present
-from shopfloor.plans.cleaning import missing_sql
+from shopfloor.operators import rows_at_extreme
+from shopfloor.plans.cleaning import DELIVERIES_TYPED_SQL, missing_sql, type_deliveries
 from shopfloor.plans.delivery import RUNNER_SPEED_SQL, runner_speed
 from shopfloor.sources import dataset_namespace, load_typed, publish_table
 
@@ -106,6 +107,62 @@ GROUP BY o.runner_id
 """
 
 
+def delivery_peaks_daily(deliveries: DataFrame) -> DataFrame:
+    """Per day, how many deliveries are under way, the most at one moment, and when first.
+
+    A delivery is under way from its pickup until its duration has passed, that
+    moment excluded. Starts and ends are first summed per second, so a day's
+    running total passes over at most 86,400 rows, however many deliveries.
+    """
+    minute, second = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 SECOND")
+    trips = (
+        type_deliveries(deliveries)
+        .where("pickup_time is not null and duration_minutes > 0")
+        .select("pickup_time", (F.col("pickup_time") + F.col("duration_minutes") * minute).alias("over"))
+    )
+    days = F.sequence(F.to_date("pickup_time"), F.to_date(F.col("over") - second), F.expr("INTERVAL 1 DAY"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    begins = F.struct(F.greatest("pickup_time", midnight).alias("moment"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("over").alias("moment"), F.lit(-1).alias("change"))
+    changes = (
+        trips.withColumn("day", F.explode(days))
+        .select("day", F.explode(F.array(begins, ends)).alias("at"))
+        .where(F.to_date("at.moment") == F.col("day"))
+        .groupBy("day", F.col("at.moment").alias("peak_time"))
+        .agg(F.sum("at.change").alias("change"), F.count(F.when(F.col("at.change") > 0, 1)).alias("begun"))
+    )
+    day = Window.partitionBy("day")
+    levels = changes.select(
+        "day",
+        "peak_time",
+        F.sum("begun").over(day).alias("deliveries"),
+        F.sum("change").over(day.orderBy("peak_time")).alias("peak"),
+    )
+    return (
+        rows_at_extreme(levels, ["day"], "peak", largest=True)
+        .groupBy("day", "deliveries", "peak")
+        .agg(F.min("peak_time").alias("peak_time"))
+    )
+
+
+DELIVERY_PEAKS_DAILY_SQL = f"""
+WITH t AS (SELECT pickup_time AS a, pickup_time + duration_minutes * INTERVAL 1 MINUTE AS b
+           FROM ({DELIVERIES_TYPED_SQL}) WHERE pickup_time IS NOT NULL AND duration_minutes > 0),
+d AS (SELECT t.*, CAST(g.generate_series AS DATE) AS day, greatest(a, g.generate_series) AS s
+      FROM t, generate_series(date_trunc('day', a)::TIMESTAMP, b - INTERVAL 1 SECOND, INTERVAL 1 DAY) g),
+n AS (SELECT m.day, m.s, COUNT(*) AS level
+      FROM (SELECT DISTINCT day, s FROM d) m JOIN d ON d.day = m.day AND d.s <= m.s AND m.s < d.b
+      GROUP BY m.day, m.s)
+SELECT n.day, (SELECT COUNT(*) FROM d WHERE d.day = n.day) AS deliveries, MAX(level) AS peak,
+       arg_max(s, (level, -epoch_us(s))) AS peak_time
+FROM n GROUP BY n.day
+"""
+
+
+def delivery_peaks_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery_peaks_daily(load_typed(spark, base_dir, "runner_orders"))
+
+
 def delivery_margins_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the margins as table ``delivery_margins``."""
     names = ("customer_orders", "runner_orders", "pizza_prices", "runner_rates")

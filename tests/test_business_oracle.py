@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopfloor.plans import accounts, loyalty, runners, subscriptions
+from shopfloor.plans import accounts, loyalty, nodes, runners, subscriptions
 from tests.conftest import data_dir
 from tests.oracle import check_against_sql
 
@@ -10,6 +10,9 @@ QUERIES = [
     (accounts.bank_customer_growth_job, accounts.BANK_CUSTOMER_GROWTH_SQL),
     (loyalty.membership_effect_job, loyalty.MEMBERSHIP_EFFECT_SQL),
     (runners.delivery_margins_job, runners.DELIVERY_MARGINS_SQL),
+    (accounts.balance_growth_share_job, accounts.BALANCE_GROWTH_SHARE_SQL),
+    (nodes.node_storage_monthly_job, nodes.NODE_STORAGE_MONTHLY_SQL),
+    (runners.delivery_peaks_daily_job, runners.DELIVERY_PEAKS_DAILY_SQL),
     (runners.runner_scorecard_job, runners.RUNNER_SCORECARD_SQL),
     (subscriptions.subscriber_retention_job, subscriptions.SUBSCRIBER_RETENTION_SQL),
     (subscriptions.subscription_revenue_monthly_job, subscriptions.SUBSCRIPTION_REVENUE_MONTHLY_SQL),
