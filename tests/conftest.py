@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 from shopfloor.sources import RAW_SCHEMAS, table_path
 
 
+#: Python workers import the library from here, wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

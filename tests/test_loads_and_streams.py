@@ -8,7 +8,7 @@ import pytest
 
 from shopfloor.plans import cleaning, loads
 from shopfloor.sources import SchemaMismatch, load_typed, publish, table_path, upsert_table
-from shopfloor.streaming import balances, current_plan, order_volume
+from shopfloor.streaming import balances, current_plan, order_volume, waiting_orders
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 from tests.oracle import check_against_sql
@@ -123,6 +123,25 @@ def test_stream_jobs_on_whole_tables(spark, job, sql):
     check_against_sql(spark, job, sql, data_dir("odd"), job.__name__)
 
 
+def test_waiting_orders_resume_and_match_batch(spark, tmp_path):
+    """Deliveries and lines arrive in pieces, with a stop in between."""
+    base = data_dir("sf0.01")
+    sources = []
+    for table in ("runner_orders", "customer_orders"):
+        staged, incoming = tmp_path / f"{table}-staged", tmp_path / table
+        incoming.mkdir()
+        sources.append((_split_into_parts(table_path(base, table), str(staged), 4), incoming))
+    for step in (slice(0, 2), slice(2, 4), slice(4, 4)):
+        for parts, incoming in sources:
+            for part in parts[step]:
+                os.rename(part, incoming / os.path.basename(part))
+        result = waiting_orders.run_waiting_orders_stream(
+            spark, str(sources[1][1]), str(sources[0][1]), "waiting_test", str(tmp_path / "c"), max_files_per_trigger=1
+        )
+    expected = _sql_rows(base, waiting_orders.WAITING_ORDERS_SQL)
+    assert_same_rows([tuple(r) for r in result.collect()], expected, "waiting orders")
+
+
 def test_literal_rows_take_declared_types(spark):
     import datetime as dt
     from decimal import Decimal
