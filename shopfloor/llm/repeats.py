@@ -15,6 +15,11 @@ anchors at the same place. Windows in a row with the same anchor form a span.
    order with its shared lengths tells which windows agree to the right of
    their anchors; the text to the left is ordered alike.
 3. The repeated stretches of each text are gathered, merged and cut out.
+
+An anchor inside a very common passage may stand in as many different
+surroundings as there are texts. Such anchors are looked for in a sample, and
+their spans are cut into single windows, which equal each other as a whole or
+not at all; so no task has to compare all those surroundings.
 """
 
 from __future__ import annotations
@@ -39,6 +44,11 @@ GATHERED_SPANS = 1 << 19
 #: Text that a task sorts into one set of runs.
 RUN_BYTES = 1 << 26
 PLACE_BITS = 24
+#: One text in so many is searched for common anchors, which then stand in at least
+#: so many different surroundings. The most common ones are treated apart.
+SAMPLED_TEXTS = 100
+COMMON_SURROUNDINGS = 20
+COMMON_ANCHORS = 10_000
 
 SPANS = "key long, first long, last long, anchor long, grams long, content long, settled boolean"
 SPAN_NAMES = [field.split()[0] for field in SPANS.split(", ")]
@@ -89,15 +99,16 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def spans_of(
-    data: np.ndarray, ends: np.ndarray, hashes: tuple[RollingHash, RollingHash]
-) -> tuple[np.ndarray, ...]:
+    data: np.ndarray, ends: np.ndarray, hashes: tuple[RollingHash, RollingHash], common: np.ndarray
+) -> np.ndarray:
     """Spans of the texts that lie one after another in ``data`` up to ``ends``.
 
-    Columns: first and last window start and anchor (places in ``data``), the
+    Rows: first and last window start and anchor (places in ``data``), the
     anchor's hash, and the hash of all bytes that the span's windows cover.
+    Around anchors whose hash is in ``common`` each window is a span of its own.
     """
     if len(data) < REPEAT_BYTES:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return np.zeros((5, 0), np.int64)
     grams, content = hashes
     sums = grams.prefix_sums(data)
     count = len(data) - ANCHOR_BYTES + 1
@@ -115,8 +126,19 @@ def spans_of(
     first = start[new]
     last = start[np.append(new[1:], True)[: len(start)]]
     place = owner[new]
-    covered = content.between(content.prefix_sums(data), first, last + REPEAT_BYTES)
-    return first, last, place, gram[place].view(np.int64), covered.view(np.int64)
+    bytes_sums = content.prefix_sums(data)
+
+    def rows(first: np.ndarray, last: np.ndarray, anchor: np.ndarray, key: np.ndarray) -> np.ndarray:
+        covered = content.between(bytes_sums, first, last + REPEAT_BYTES)
+        return np.stack([first, last, anchor, key.view(np.int64), covered.view(np.int64)])
+
+    apart = np.isin(gram[place].view(np.int64), common)
+    whole = ~apart
+    spans = rows(first[whole], last[whole], place[whole], gram[place[whole]])
+    if not apart.any():
+        return spans
+    single = start[apart[np.cumsum(new) - 1]]
+    return np.hstack([spans, rows(single, single, single, grams.between(sums, single, single + REPEAT_BYTES))])
 
 
 def _pieces(key: int, text: bytes) -> Iterator[tuple[int, int, bytes]]:
@@ -125,14 +147,14 @@ def _pieces(key: int, text: bytes) -> Iterator[tuple[int, int, bytes]]:
         yield key, offset, text[offset : offset + BLOCK_BYTES + REPEAT_BYTES - 1]
 
 
-def _all_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _all_spans(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[np.ndarray]:
     """Spans of all texts, a row each: key, first, last, anchor, anchor's hash, content's hash."""
     hashes = two_hashes()
 
     def of(block: list[tuple[int, int, bytes]]) -> np.ndarray:
         ends = np.cumsum([len(text) for _, _, text in block])
         first, last, anchor, gram, content = spans_of(
-            np.frombuffer(b"".join(text for _, _, text in block), np.uint8), ends, hashes
+            np.frombuffer(b"".join(text for _, _, text in block), np.uint8), ends, hashes, common
         )
         part = np.searchsorted(ends, first, side="right")
         shift = np.array([offset for _, offset, _ in block]) - np.append(0, ends[:-1])
@@ -188,7 +210,7 @@ def _stretch_batch(key: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Re
     return pa.RecordBatch.from_arrays(columns, SPAN_NAMES)
 
 
-def _local_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_spans(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each different span of a task, and the stretches repeated within the task."""
 
     def settle(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +223,7 @@ def _local_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _span_batch([c[row] for c in (key, first, last, anchor, gram, content)] + [many])
 
     gathered, held = [], 0
-    for spans in _all_spans(batches):
+    for spans in _all_spans(batches, common):
         gathered.append(spans)
         held += spans.shape[1]
         if held >= GATHERED_SPANS:
@@ -432,6 +454,22 @@ def _merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle()
 
 
+def common_anchors(texts: DataFrame) -> np.ndarray:
+    """Hashes of the anchors with the most different surroundings in a sample of the texts."""
+    none = np.zeros(0, np.int64)
+    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED_TEXTS)) == 0)
+    found = (
+        sample.mapInArrow(lambda batches: _local_spans(batches, none), SPANS)
+        .where("content is not null")
+        .groupBy("grams")
+        .agg(F.count_distinct("content").alias("surroundings"))
+        .where(F.col("surroundings") >= COMMON_SURROUNDINGS)
+        .orderBy(F.desc("surroundings"), "grams")
+        .limit(COMMON_ANCHORS)
+    )
+    return np.array([row.grams for row in found.collect()], np.int64)
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """Byte ranges covered by strings of ``REPEAT_BYTES`` bytes that start at least twice.
 
@@ -439,8 +477,9 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     ``key``, ``first``, ``last`` (exclusive); ranges of a text may overlap.
     """
     spark = texts.sparkSession
-    spans = texts.mapInArrow(_local_spans, SPANS).repartition("grams").mapInArrow(_shared_spans, SPANS)
-    spans = materialised(spans, "spans")
+    common = common_anchors(texts)
+    local = texts.mapInArrow(lambda batches: _local_spans(batches, common), SPANS)
+    spans = materialised(local.repartition("grams").mapInArrow(_shared_spans, SPANS), "spans")
     stretches = spans.where("content is null").select("key", "first", "last")
     wanted = (
         spans.where("content is not null")

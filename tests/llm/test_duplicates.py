@@ -82,9 +82,14 @@ def _covered(texts):
     return hit
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_repeated_passages_match_brute_force(spark, seed):
-    """Passages around the least length, in varying surroundings, some overlapping themselves."""
+@pytest.mark.parametrize("seed,surroundings", [(0, 99), (1, 99), (2, 3)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, seed, surroundings):
+    """Passages around the least length, in varying surroundings, some overlapping themselves.
+
+    The last case treats most anchors as common ones.
+    """
+    monkeypatch.setattr(repeats, "SAMPLED_TEXTS", 1)
+    monkeypatch.setattr(repeats, "COMMON_SURROUNDINGS", surroundings)
     draw = random.Random(seed)
     shared = [prose(50 + k, 80).encode()[: 190 + 10 * k] for k in range(6)]
     texts = [b"ab" * 150, b"z" * 201, b"q" * 199, b""]
