@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.llm.storage import unused
+
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 #: Benchmark text that one block holds at most, in bytes, but for a longer item.
@@ -273,9 +275,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, prefix: str = "leak")
     for number, items in enumerate(_benchmark_blocks(benchmark)):
         index = WindowIndex(items)
         index.choose_rarest(_token_counts(documents, index))
-        name = f"{prefix}_{number}"
+        name = unused(found, f"{prefix}_{number}")
         structs.append(name)
-        schema = T.StructType([*found.drop(name).schema.fields, T.StructField(name, MATCHES)])
+        schema = T.StructType([*found.schema.fields, T.StructField(name, MATCHES)])
 
         def match(batches, index=index, name=name) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -285,7 +287,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, prefix: str = "leak")
                     columns = [*part.columns, _block_matches(index, block)]
                     yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, name])
 
-        found = found.drop(name).mapInArrow(match, schema)
+        found = found.mapInArrow(match, schema)
     return found.withColumn(prefix, F.array(*structs)).drop(*structs)
 
 
@@ -313,7 +315,12 @@ def leak_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
     return (
         find_leaks(documents, benchmark)
-        .select("doc_id", F.col("leak")[0]["n_words"].alias("n_words"), hit_words().alias("n_hit"), found_items().alias("items"))
+        .select(
+            "doc_id",
+            F.col("leak")[0]["n_words"].alias("n_words"),
+            hit_words().alias("n_hit"),
+            found_items().alias("items"),
+        )
         .select(
             "doc_id",
             "n_words",
@@ -328,5 +335,6 @@ def leak_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_leaked_documents(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """The rows of ``documents`` without any benchmark window; columns unchanged."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    leaked = F.exists("_leak", lambda m: F.size(m.starts) > 0)
-    return find_leaks(documents, benchmark, "_leak").where(~leaked).select(*documents.columns)
+    name = unused(documents, "_leak")
+    leaked = F.exists(name, lambda m: F.size(m.starts) > 0)
+    return find_leaks(documents, benchmark, name).where(~leaked).select(*documents.columns)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.llm.storage import unused
+
 #: Bytes of text whose character classes are held in memory at once.
 BLOCK_BYTES = 1 << 20
 NEWLINE, SPACE = 10, 32
@@ -292,5 +294,5 @@ def quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """The rows of ``documents`` whose text scores at least one half; columns unchanged."""
     model = _model(spark, base_dir, documents)
-    scored = score_quality(documents, model, "_quality_score")
-    return scored.where(F.col("_quality_score") >= 0.5).drop("_quality_score")
+    name = unused(documents, "_score")
+    return score_quality(documents, model, name).where(F.col(name) >= 0.5).drop(name)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.llm.storage import materialised
+from shopfloor.llm.storage import materialised, unused
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 50
@@ -501,14 +501,15 @@ def with_repeats(documents: DataFrame, output: str = "removed") -> DataFrame:
     an id but not a text get each other's ranges too; rows without an id are
     told apart by their text.
     """
-    keyed = documents.drop(output).withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    key = unused(documents, "_key")
+    keyed = documents.drop(output).withColumn(key, F.coalesce("doc_id", F.xxhash64("text")))
     texts = keyed.select(
-        F.col("_key").alias("key"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
+        F.col(key).alias("key"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )
-    ranges = repeated_stretches(texts).groupBy(F.col("key").alias("_key")).agg(
+    ranges = repeated_stretches(texts).groupBy(F.col("key").alias(key)).agg(
         F.collect_list(F.struct("first", "last")).alias(output)
     )
-    return keyed.join(ranges, "_key", "left").drop("_key")
+    return keyed.join(ranges, key, "left").drop(key)
 
 
 def cut(text: bytes, ranges: list[dict[str, int]] | None) -> tuple[bytes, int]:
@@ -552,14 +553,15 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, base_dir: str) ->
     A character that is cut in two goes as a whole. ``n_chars`` is brought up
     to date. A null text stays null.
     """
-    found = with_repeats(documents, "_removed")
+    removed = unused(documents, "_removed")
+    found = with_repeats(documents, removed)
     names = documents.columns
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
                 None if text.as_py() is None else cut(text.as_py(), ranges.as_py())[0].decode("utf-8", "ignore")
-                for text, ranges in zip(batch["text"].cast(pa.binary()), batch["_removed"], strict=True)
+                for text, ranges in zip(batch["text"].cast(pa.binary()), batch[removed], strict=True)
             ]
             columns = [
                 pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names

@@ -1,4 +1,4 @@
-"""Intermediate tables on storage that every executor shares."""
+"""Intermediate tables on storage that every executor shares, and intermediate columns."""
 
 from __future__ import annotations
 
@@ -18,6 +18,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``frame`` has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def materialised(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written once as Parquet in the shared folder and read back.
 

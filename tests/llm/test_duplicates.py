@@ -58,11 +58,12 @@ def test_fingerprints_follow_their_definition():
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(3, 300)
-    odd = odd_documents(spark, fingerprint="x", component=1)
+    odd = odd_documents(spark, fingerprint="x", component=1, _id=3, _hash="h")
     copies = documents(spark, [text, text, text.upper(), prose(4, 300)], fingerprint="y", component=2)
     kept = simhash.keep_one_of_each_group(spark, copies, "")
     assert sorted(row.doc_id for row in kept.collect()) == [0, 3] and kept.columns == copies.columns
     rows = simhash.keep_one_of_each_group(spark, odd, "").collect()
+    assert {row._id for row in rows} <= {3, None}
     texts = [row.text for row in rows]
     assert len(texts) == len(set(texts)) and sum(t is None or not t.split() for t in texts) == 1
     assert simhash.grouped_documents(odd).count() == odd.count()
@@ -117,7 +118,7 @@ def test_front_coded_runs_merge_in_order():
 
 
 def test_passages_are_cut_from_odd_documents(spark):
-    odd = odd_documents(spark, removed=1, key="k")
+    odd = odd_documents(spark, removed=1, key="k", _key=2, _removed="r")
     cut = repeats.remove_repeats(spark, odd, "")
     rows = cut.collect()
     assert cut.columns == odd.columns and len(rows) == odd.count()

@@ -49,7 +49,7 @@ def test_leaks_match_brute_force(spark, monkeypatch):
 
 
 def test_leaks_in_odd_tables(spark):
-    odd = odd_documents(spark, leak=1, item_id=2)
+    odd = odd_documents(spark, leak=1, item_id=2, leak_0=3)
     none = spark.createDataFrame([], "item_id long, text string")
     rows = decontamination.find_leaks(odd, none).collect()
     assert len(rows) == odd.count() and not any(m.starts for row in rows for m in row.leak)
