@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.llm.components import connected_components, merge_labels
-from shopfloor.llm.storage import materialised
+from shopfloor.llm.storage import materialised, unused
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -217,6 +217,7 @@ def grouped_documents(documents: DataFrame, max_distance: int = MAX_DISTANCE) ->
     hashed = materialised(with_fingerprints(documents.select("doc_id", "text")), "fingerprints")
     grouped = materialised(with_groups(hashed, max_distance), "fingerprint-groups")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = materialised(smallest, "group-ids")
     return grouped.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
 
 
@@ -235,13 +236,14 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, base_dir:
     none. Rows that repeat id and text are one document and stay once.
     """
     identity = {"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64("text")}
+    names = [unused(documents, name) for name in identity]
     rows = documents.select("doc_id", "text", *(c.alias(n) for n, c in identity.items()))
     hashed = materialised(with_fingerprints(rows), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull(), "_id", "_hash")).alias("first")
-    kept = with_groups(hashed).groupBy("component").agg(first).select("first._id", "first._hash")
+    kept = with_groups(hashed).groupBy("component").agg(first).select(*(F.col(f"first.{old}").alias(new) for old, new in zip(identity, names, strict=True)))
     return (
-        documents.withColumns(identity)
-        .join(kept, ["_id", "_hash"], "left_semi")
-        .dropDuplicates(["_id", "_hash"])
+        documents.withColumns(dict(zip(names, identity.values(), strict=True)))
+        .join(kept, names, "left_semi")
+        .dropDuplicates(names)
         .select(*documents.columns)
     )
