@@ -47,8 +47,8 @@ WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
 PAYLOAD_BITS = 60
 #: The narrowest selector for every id that fits.
 NARROWEST = np.searchsorted(2 ** WIDTHS, np.arange(1 << 20), side="right").astype(np.uint8)
-#: Parts of texts whose ids are remembered during a task.
-REMEMBERED = 600_000
+#: Parts of texts whose ids a Python worker remembers from task to task.
+REMEMBERED = 1_000_000
 #: Ids encoded or decoded at once, and characters tokenized at once.
 RUN_IDS = BLOCK_IDS << 9
 CHARS_AT_ONCE = 1 << 20
@@ -374,7 +374,6 @@ def write_token_files(documents: DataFrame, model: bytes, folder: str) -> None:
                     file.append(keys, sizes + 1, np.insert(ids, np.cumsum(sizes), END_OF_DOCUMENT))
                     documents += len(texts)
             total = file.close()
-        tokenizer.forget()
         yield pa.RecordBatch.from_pylist([{"task": task, "name": name, "documents": documents, "ids": total}])
 
     first = F.col("doc_id").asc_nulls_first()
