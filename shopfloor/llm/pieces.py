@@ -258,7 +258,7 @@ def encode_texts(documents: DataFrame, model: bytes, output: str = "ids") -> Dat
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = transducer(model)
+        codec, ready = transducer(model), None
         for whole in batches:
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)
@@ -268,8 +268,12 @@ def encode_texts(documents: DataFrame, model: bytes, output: str = "ids") -> Dat
                 offsets = np.concatenate(([0], np.cumsum([len(found) for found in ids]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 columns = [*(batch[name] for name in rest), lists, pa.array(same)]
-                yield pa.RecordBatch.from_arrays(columns, [*rest, output, "decodes"])
-        codec.forget()
+                if ready is not None:
+                    yield ready
+                ready = pa.RecordBatch.from_arrays(columns, [*rest, output, "decodes"])
+        codec.forget()  # before the last batch: a worker still busy afterwards would not be used again
+        if ready is not None:
+            yield ready
 
     return documents.select(*rest, "text").mapInArrow(encode, schema)
 
