@@ -51,21 +51,32 @@ def words_of(text: F.Column) -> F.Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
+def word_pairs(words: F.Column) -> F.Column:
+    """Each word with the next one, and a hash of both."""
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(
+        F.slice(words, 1, rest),
+        F.slice(words, 2, rest),
+        lambda one, two: F.struct(F.xxhash64(one, two).alias("pair"), one.alias("one"), two.alias("two")),
+    )
+
+
 def template_pairs(spark: SparkSession, phrases: Mapping[str, str], notices: Mapping[str, str]) -> DataFrame:
     """One row for each pair of neighbouring words of each template."""
-    rows = []
     kinds = [(phrases, True, 0, 1.0), (notices, False, SLACK, LEAST_SHARE)]
-    texts = [(text, label, *kind) for table, *kind in kinds for text, label in table.items()]
-    for template, (text, label, whole, slack, least) in enumerate(texts):
-        words = text.split()
-        if not 2 <= len(words) <= MOST_PAIRS + 1:
+    rows = [(text, label, *kind) for table, *kind in kinds for text, label in table.items()]
+    for text, *_ in rows:
+        if not 2 <= len(text.split()) <= MOST_PAIRS + 1:
             raise ValueError(f"a template has 2 to {MOST_PAIRS + 1} words: {text!r}")
-        rows += [
-            (template, label, whole, slack, least, len(words) - 1, place, *words[place : place + 2])
-            for place in range(len(words) - 1)
-        ]
-    schema = "template int, label string, whole boolean, slack int, least double, pairs int, place int, one string, two string"
-    return spark.createDataFrame(rows, schema).withColumn("pair", F.xxhash64("one", "two"))
+    names = ["template", "label", "whole", "slack", "least"]
+    templates = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, row, strict=True))) for row in rows))
+    return (
+        spark.range(1)
+        .select(F.inline(templates))
+        .withColumn("pairs", F.size(F.split("template", " ")) - 1)
+        .select("*", F.posexplode(word_pairs(F.split("template", " "))).alias("place", "words"))
+        .withColumn("pair", F.col("words.pair"))
+    )
 
 
 def find_licenses(
@@ -84,13 +95,12 @@ def find_licenses(
     kept = documents.drop("n_words", "licenses")
     row = [unused(kept, "row_a"), unused(kept, "row_b")]
     keys = [F.xxhash64("doc_id", "text"), F.xxhash64("text", F.lit(1), "doc_id")]
-    words, rest = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda one, two: F.xxhash64(one, two))
     hits = (
         documents.select(keys[0].alias("a"), keys[1].alias("b"), words_of(F.col("text")).alias("words"))
-        .select("a", "b", "words", F.posexplode(pairs).alias("at", "pair"))
+        .select("a", "b", F.posexplode(word_pairs(F.col("words"))).alias("at", "here"))
+        .withColumn("pair", F.col("here.pair"))
         .join(template_pairs(documents.sparkSession, phrases, notices), "pair")
-        .where((F.get("words", F.col("at")) == F.col("one")) & (F.get("words", F.col("at") + 1) == F.col("two")))
+        .where("here = words")
     )
     template = ["a", "b", "template", "label", "whole", "slack", "least", "pairs"]
     bit = F.expr("shiftleft(1L, place)")
