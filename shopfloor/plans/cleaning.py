@@ -14,7 +14,7 @@ filter pushdown.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import (
@@ -24,7 +24,7 @@ from shopfloor.functions import (
     null_spelling_to_null,
     wallclock_time,
 )
-from shopfloor.sources import dataset_namespace, load_typed, publish_table, update_table, upsert_table
+from shopfloor.sources import dataset_namespace, keyed_table, load_typed, publish_table, upsert_table
 
 ORDER_MODIFIERS = ("exclusions", "extras")
 DELIVERY_TEXT = ("pickup_time", "distance", "duration", "cancellation")
@@ -77,7 +77,11 @@ def type_deliveries(deliveries: DataFrame) -> DataFrame:
     Values that are missing or cannot be read become NULL; a cancellation
     is NULL when missing and otherwise kept as stored.
     """
-    return deliveries_once(deliveries).select(
+    return _typed(deliveries_once(deliveries))
+
+
+def _typed(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select(
         "order_id",
         "runner_id",
         wallclock_time("pickup_time").alias("pickup_time"),
@@ -87,18 +91,14 @@ def type_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Delivery rows with a pickup, distance or duration present but unreadable.
-
-    Each row carries ``reason``, the comma list of the columns that failed.
-    """
+def unreadable_columns() -> Column:
+    """Comma list of the columns that hold something but can't be read; empty if all can."""
     failures = [
         F.when(is_present("pickup_time") & wallclock_time("pickup_time").isNull(), "pickup_time"),
         F.when(is_present("distance") & leading_decimal("distance").isNull(), "distance"),
         F.when(is_present("duration") & leading_integer("duration").isNull(), "duration"),
     ]
-    reason = F.concat_ws(",", *failures)
-    return deliveries_once(deliveries).withColumn("reason", reason).where(F.col("reason") != "")
+    return F.concat_ws(",", *failures)
 
 
 _MISSING_SQL = "({c} IS NULL OR trim({c}) = '' OR lower(trim({c})) = 'null')"
@@ -161,13 +161,14 @@ def load_deliveries(deliveries: DataFrame, namespace: str) -> DataFrame:
 
     An order leaves the quarantine only when a readable row for it arrives.
     """
-    unreadable = unreadable_deliveries(deliveries)
-
-    def quarantine(known: DataFrame | None) -> DataFrame:
-        if known is None:
-            return unreadable
-        return known.join(deliveries.select("order_id"), "order_id", "left_anti").unionByName(unreadable)
-
-    update_table(deliveries.sparkSession, "deliveries_quarantine", namespace, unreadable.schema, quarantine)
-    return upsert_table(type_deliveries(deliveries), "deliveries_typed", namespace, ["order_id"])
-
+    spark, keys, name = deliveries.sparkSession, ["order_id"], "deliveries_quarantine"
+    once = deliveries_once(deliveries).withColumn("reason", unreadable_columns()).persist()
+    known = keyed_table(spark, name, namespace, keys, once.columns)
+    checked = once.where("reason != ''")
+    if known is not None:
+        readable = once.where("reason = ''").join(known.select(*keys), keys, "left_semi")
+        checked = checked.unionByName(readable)
+    upsert_table(checked, name, namespace, keys, gone=F.col("reason") == "")
+    typed = upsert_table(_typed(once), "deliveries_typed", namespace, keys)
+    once.unpersist()
+    return typed

@@ -1,13 +1,7 @@
 """Typed loads of the raw tables, and publishing of results."""
 
-from shopfloor.sources.publish import (
-    checkpoint_root,
-    dataset_namespace,
-    publish_table,
-    read_published,
-    update_table,
-    upsert_table,
-)
+from shopfloor.sources.keyed import keyed_table, upsert_table
+from shopfloor.sources.publish import dataset_namespace, publish_table
 from shopfloor.sources.schemas import RAW_SCHEMAS
 from shopfloor.sources.tables import (
     SchemaMismatch,
@@ -19,13 +13,11 @@ from shopfloor.sources.tables import (
 __all__ = [
     "RAW_SCHEMAS",
     "SchemaMismatch",
-    "checkpoint_root",
     "dataset_namespace",
+    "keyed_table",
     "load_typed",
     "publish_table",
-    "read_published",
     "table_path",
     "typed_rows",
-    "update_table",
     "upsert_table",
 ]

@@ -1,4 +1,4 @@
-"""Publishing results as tables, and keyed upserts into published tables.
+"""Publishing results as tables that replace earlier versions.
 
 Published tables live in a catalog namespace (database) in the session's
 warehouse, written as Parquet at an explicit location so that a table written
@@ -12,20 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import uuid
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-#: Partition column of tables that are updated by key, and the number of partitions.
-BUCKET = "_bucket"
-BUCKETS = 16
-#: Names the update that staged a row.
-TOKEN = "_update"
-
 
 def dataset_namespace(base_dir: str, prefix: str = "shop") -> str:
     """A catalog namespace for the tables derived from one input folder.
@@ -50,17 +38,6 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    Updates stage their rows here.  When the session names none (a bare local
-    session), a folder under the warehouse is used, so staging lands on the same
-    storage as the published tables.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
-
-
 def publish_table(
     df: DataFrame,
     name: str,
@@ -79,119 +56,3 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"`{namespace}`.`{name}`")
     return spark.table(f"`{namespace}`.`{name}`")
-
-
-def read_published(
-    spark: SparkSession, name: str, namespace: str, schema: T.StructType
-) -> DataFrame | None:
-    """The published table, or ``None`` if it has never been written."""
-    return _read_if_written(spark, table_location(spark, namespace, name), schema)
-
-
-def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def staging_folder(spark: SparkSession, name: str, namespace: str) -> str:
-    location = table_location(spark, namespace, name)
-    digest = hashlib.sha1(location.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/staged-updates/{name}-{digest}"
-
-
-def _token(spark: SparkSession, folder: str) -> str | None:
-    """The update that finished writing ``folder``, if any did."""
-    try:
-        spark.read.text(f"{folder}/_SUCCESS").collect()
-    except AnalysisException:
-        return None
-    rows = spark.read.parquet(folder).select(TOKEN).limit(1).collect()
-    return rows[0][0] if rows else None
-
-
-def _publish_staged(spark: SparkSession, name: str, namespace: str, schema: T.StructType) -> DataFrame:
-    """Publish the staged rows and mark them done.
-
-    Rows with a bucket column replace just the buckets that they are in.
-    """
-    staging = staging_folder(spark, name, namespace)
-    token = _token(spark, f"{staging}/rows")
-    rows = spark.read.schema(schema).parquet(f"{staging}/rows")
-    if BUCKET in schema.fieldNames():
-        table, location = f"`{namespace}`.`{name}`", table_location(spark, namespace, name)
-        writer = rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(location)
-        if not spark.catalog.tableExists(table):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{location}'"
-            )
-        spark.catalog.recoverPartitions(table)
-        spark.catalog.refreshTable(table)
-        published = spark.table(table)
-    else:
-        published = publish_table(rows, name, namespace)
-    spark.createDataFrame([(token,)], f"{TOKEN} string").write.mode("overwrite").parquet(f"{staging}/done")
-    return published
-
-
-def update_table(
-    spark: SparkSession,
-    name: str,
-    namespace: str,
-    schema: T.StructType,
-    change: Callable[[DataFrame | None], DataFrame],
-) -> DataFrame:
-    """Replace rows of a published table by rows derived from the table itself.
-
-    ``change`` gets the table, or ``None`` if it was never written, and returns
-    the new rows.  They are staged in the shared checkpoint folder (which cuts
-    the lineage, so publishing never reads the files that it replaces), then
-    published, then marked done.  If a run stops in between, the next update
-    publishes the staged rows first, so a half-written table is never read.
-    """
-    staging = staging_folder(spark, name, namespace)
-    staged = _token(spark, f"{staging}/rows")
-    if staged and staged != _token(spark, f"{staging}/done"):
-        _publish_staged(spark, name, namespace, schema)
-    rows = change(read_published(spark, name, namespace, schema))
-    rows.withColumn(TOKEN, F.lit(uuid.uuid4().hex)).write.mode("overwrite").parquet(f"{staging}/rows")
-    return _publish_staged(spark, name, namespace, schema)
-
-
-def with_bucket(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the bucket that their keys belong to."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int"))
-
-
-def merged_buckets(current: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The buckets of ``current`` that ``batch`` touches, with the batch merged in."""
-    if current is None:
-        return batch
-    touched = [row[0] for row in batch.select(BUCKET).distinct().collect()]
-    kept = current.where(F.col(BUCKET).isin(touched)).join(batch.select(*keys), keys, "left_anti")
-    return kept.unionByName(batch)
-
-
-def upsert_table(batch: DataFrame, name: str, namespace: str, keys: list[str]) -> DataFrame:
-    """Merge ``batch`` into table ``namespace.name`` keyed by ``keys``.
-
-    Rows of the batch replace stored rows with the same key; stored rows with
-    other keys stay.  The batch must hold at most one row per key, and merging
-    the same batch again changes nothing.
-
-    The table is partitioned into ``BUCKETS`` by a hash of the key, and only the
-    buckets that the batch touches are read and rewritten.
-    """
-    bucketed = with_bucket(batch, keys).persist()
-    try:
-        table = update_table(
-            batch.sparkSession, name, namespace, bucketed.schema, lambda now: merged_buckets(now, bucketed, keys)
-        )
-    finally:
-        bucketed.unpersist()
-    return table.select(*batch.columns)

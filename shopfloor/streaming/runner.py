@@ -2,19 +2,20 @@
 
 A stream's updated rows are merged into a published table by key in each
 micro-batch (``foreachBatch``) with :func:`shopfloor.sources.upsert_table`.
-The merge is idempotent and recovers from a publish cut short, so a
-micro-batch replayed after a failure leaves the same table, and the stream's
-checkpoint (offsets and aggregation state) lets a restarted job resume where
+The merge writes only the updated rows and is idempotent, so a micro-batch
+replayed after a failure leaves the same table, and the stream's checkpoint (offsets and aggregation state) lets a restarted job resume where
 it stopped without losing or repeating input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopfloor.sources import RAW_SCHEMAS, publish_table, read_published, upsert_table
+from shopfloor.sources import RAW_SCHEMAS, keyed_table, upsert_table
 from shopfloor.sources.publish import table_location
 from shopfloor.sources.tables import check_schema
 
@@ -59,6 +60,29 @@ def stream_checkpoint(spark: SparkSession, namespace: str, name: str) -> str:
     return f"{root}/_streams/{name}"
 
 
+def run_batches(
+    updates: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str, mode: str = "update"
+) -> None:
+    """Process all available input of ``updates``, passing each micro-batch's rows to ``merge``.
+
+    A batch that was cut short is passed again. Batches without rows, which only
+    move the watermark, are skipped.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            merge(batch)
+
+    query = (
+        updates.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(process)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_into_table(
     updates: DataFrame,
     name: str,
@@ -66,35 +90,21 @@ def run_into_table(
     keys: list[str],
     schema: T.StructType,
     checkpoint: str | None = None,
+    gone: Column | None = None,
 ) -> DataFrame:
     """Process all available input of ``updates`` and merge it into the table.
 
     ``updates`` is a streaming aggregate in update mode: each micro-batch
-    holds the new totals of the keys it touched.  Returns the table.
+    holds the new totals of the keys it touched. Keys where ``gone`` holds leave
+    the table. Returns the table, with the columns of ``schema``.
     """
-    spark = updates.sparkSession
-    if checkpoint is None:
-        checkpoint = stream_checkpoint(spark, namespace, name)
+    spark, columns = updates.sparkSession, schema.fieldNames()
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Batches that only advance the watermark carry no updated rows.  A
-        # replayed batch re-merges the same totals, which changes nothing.
-        if batch.isEmpty():
-            return
-        upsert_table(batch.select(*schema.fieldNames()), name, namespace, keys)
+    def merge(batch: DataFrame) -> None:
+        upsert_table(batch, name, namespace, keys, gone, columns)
 
-    query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if read_published(spark, name, namespace, schema) is None:
-        return publish_table(spark.createDataFrame([], schema), name, namespace)
-    # Micro-batches write through the stream's own session; drop this
-    # session's cached file listing of the table before reading it.
-    qualified = f"`{namespace}`.`{name}`"
-    spark.catalog.refreshTable(qualified)
-    return spark.table(qualified).select(*schema.fieldNames())
+    run_batches(updates, merge, checkpoint or stream_checkpoint(spark, namespace, name))
+    table = keyed_table(spark, name, namespace, keys, columns)
+    if table is None:
+        table = upsert_table(spark.createDataFrame([], schema), name, namespace, keys)
+    return table

@@ -15,12 +15,11 @@ from pyspark.sql import types as T
 from shopfloor.sources import dataset_namespace, table_path
 from shopfloor.streaming.runner import read_stream, run_into_table
 
-PROGRESS_SCHEMA = T.StructType(
+OUTPUT_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType(), True),
         T.StructField("order_time", T.TimestampNTZType(), True),
         T.StructField("pizzas", T.LongType(), True),
-        T.StructField("dispatched", T.BooleanType(), True),
     ]
 )
 
@@ -42,11 +41,6 @@ def order_progress(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def waiting(progress: DataFrame) -> DataFrame:
-    """The orders that have lines and no runner."""
-    return progress.where("pizzas > 0 and not dispatched").select("order_id", "order_time", "pizzas")
-
-
 WAITING_ORDERS_SQL = """
 SELECT order_id, MIN(order_time) AS order_time, COUNT(*) AS pizzas
 FROM customer_orders c
@@ -65,14 +59,15 @@ def run_waiting_orders_stream(
 ) -> DataFrame:
     """Consume order-line and delivery files; returns the waiting orders.
 
-    Each batch is merged into ``namespace.order_progress``, which also remembers
-    orders that are no longer waiting.
+    They are kept in table ``namespace.waiting_orders``. With each batch, orders
+    with new lines come in and orders that a runner has leave it.
     """
-    facts = order_progress(
+    progress = order_progress(
         read_stream(spark, lines, "customer_orders", max_files_per_trigger),
         read_stream(spark, deliveries, "runner_orders", max_files_per_trigger),
     )
-    return waiting(run_into_table(facts, "order_progress", namespace, ["order_id"], PROGRESS_SCHEMA, checkpoint))
+    gone = F.col("dispatched") | (F.col("pizzas") == 0)
+    return run_into_table(progress, "waiting_orders", namespace, ["order_id"], OUTPUT_SCHEMA, checkpoint, gone)
 
 
 def waiting_orders_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.plans import cleaning, loads
-from shopfloor.sources import SchemaMismatch, load_typed, publish, table_path, upsert_table
+from shopfloor.sources import SchemaMismatch, keyed, keyed_table, load_typed, publish, table_path, upsert_table
 from shopfloor.streaming import balances, current_plan, order_volume, waiting_orders
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
@@ -138,6 +139,11 @@ def test_waiting_orders_resume_and_match_batch(spark, tmp_path):
         result = waiting_orders.run_waiting_orders_stream(
             spark, str(sources[1][1]), str(sources[0][1]), "waiting_test", str(tmp_path / "c"), max_files_per_trigger=1
         )
+        seen = [pq.read_table(incoming) for _, incoming in sources]
+        dispatched = set(seen[0]["order_id"].to_pylist())
+        waiting = {order for order in seen[1]["order_id"].to_pylist() if order not in dispatched}
+        table = spark.table("waiting_test.waiting_orders")
+        assert sorted(row.order_id for row in table.collect()) == sorted(waiting)
     expected = _sql_rows(base, waiting_orders.WAITING_ORDERS_SQL)
     assert_same_rows([tuple(r) for r in result.collect()], expected, "waiting orders")
 
@@ -165,35 +171,42 @@ def _table(spark, rows):
     return spark.createDataFrame(rows, "k long, v long")
 
 
-def test_update_recovers_from_a_publish_cut_short(spark, monkeypatch):
+def test_update_cut_short_leaves_the_table_as_it_was(spark):
     ns, name = "recovery_test", "totals"
     upsert_table(_table(spark, [(1, 10), (2, 20)]), name, ns, ["k"])
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as cut, pytest.raises(KeyboardInterrupt):
-        cut.setattr(publish, "_publish_staged", stop)
-        upsert_table(_table(spark, [(2, 25), (3, 30)]), name, ns, ["k"])
-    # The next update first publishes the rows that were staged.
+    location = publish.table_location(spark, ns, name)
+    # Rows of an update that never finished: there is no mark that it is complete.
+    partial = f"{location}/0000000001-change"
+    _table(spark, [(2, 99)]).withColumns({"_gone": F.lit(False), "_version": F.lit(1)}).write.parquet(partial)
+    Path(partial.removeprefix("file:"), "_SUCCESS").unlink()
+    table = keyed_table(spark, name, ns, ["k"], ["k", "v"])
+    assert sorted(map(tuple, table.collect())) == [(1, 10), (2, 20)]
     for _ in range(2):
         result = upsert_table(_table(spark, [(4, 40)]), name, ns, ["k"])
-        assert sorted(map(tuple, result.collect())) == [(1, 10), (2, 25), (3, 30), (4, 40)]
+        assert sorted(map(tuple, result.collect())) == [(1, 10), (2, 20), (4, 40)]
 
 
-def test_update_rewrites_only_the_touched_bucket(spark):
-    ns, name = "bucket_test", "totals"
-    upsert_table(_table(spark, [(k, 0) for k in range(200)]), name, ns, ["k"])
+def test_small_updates_leave_earlier_files_alone(spark, monkeypatch):
+    """Many small updates with removals and a null key: never more than a few versions are read."""
+    monkeypatch.setattr(keyed, "MOST_CHANGES", 3)
+    ns, name = "append_test", "totals"
+    upsert_table(_table(spark, [(k, 0) for k in range(400)]), name, ns, ["k"])
     folder = Path(publish.table_location(spark, ns, name).removeprefix("file:"))
-
-    def files():
-        return {f: f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
-
-    before = files()
-    result = upsert_table(_table(spark, [(7, 1)]), name, ns, ["k"])
-    assert result.agg({"v": "sum", "k": "count"}).first().asDict() == {"sum(v)": 1, "count(k)": 200}
-    changed = {f.parent.name for f in set(before.items()) ^ set(files().items()) for f in [f[0]]}
-    assert len({f.parent.name for f in before}) > 1 and len(changed) == 1
+    before = {f: f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+    want = {k: 0 for k in range(400)}
+    for n in range(1, 12):
+        rows = [(n, n), (n + 1, -n), (None, n)]
+        result = upsert_table(_table(spark, rows), name, ns, ["k"], gone=F.col("v") < 0)
+        want |= dict(rows[::2])
+        want.pop(n + 1, None)
+        assert dict(map(tuple, result.collect())) == want
+        assert result.count() == len(want) and len(keyed._versions(spark, str(folder))) <= 5
+    assert before.items() <= {f: f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}.items()
+    assert not list(folder.glob("*[1-9]-whole"))
+    # As many changes as a quarter of the rows: the table is written whole again.
+    upsert_table(_table(spark, [(k, 7) for k in range(100)]), name, ns, ["k"])
+    assert [kind for _, kind in keyed._versions(spark, str(folder))] == ["whole"]
+    assert spark.table(f"{ns}.{name}").where("v = 7").count() == 100
 
 
 def test_quarantine_keeps_orders_until_they_are_readable(spark):
