@@ -491,6 +491,48 @@ GROUP BY 1
 """
 
 
+#: Log2 of the registers of a customer sketch: errors of about 0.4 %, a fifth of what is promised.
+SKETCH_SIZE = 16
+
+
+def revenue_levels(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Items, revenue and customers by day, month and product, with all subtotals.
+
+    Six levels: day and product, month and product, product, day, month,
+    everything; the columns that a level adds up over are NULL. Sales are read
+    once, and only their sums by day and product are added up further. Customers
+    are estimated from mergeable sketches, within 2 %.
+    """
+    daily = (
+        sales.join(menu_lookup(menu), "product_id")
+        .groupBy("order_date", "product_name")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum(F.coalesce("price", F.lit(0)).cast("bigint")).alias("revenue"),
+            F.hll_sketch_agg("customer_id", F.lit(SKETCH_SIZE)).alias("seen"),
+        )
+        .withColumn("month", F.trunc("order_date", "month"))
+    )
+    month, day, product = F.col("month"), F.col("order_date"), F.col("product_name")
+    levels = [[month, day, product], [month, product], [product], [month, day], [month], []]
+    return daily.groupingSets(levels, month, day, product).agg(
+        F.sum("items").alias("items"),
+        F.sum("revenue").alias("revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("customers"),
+    )
+
+
+#: The same levels with exact numbers of customers.
+REVENUE_LEVELS_EXACT_SQL = """
+WITH s AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, order_date, product_name, customer_id, price
+           FROM restaurant_sales s JOIN menu m ON s.product_id = m.product_id)
+SELECT month, order_date, product_name, COUNT(*) AS items, CAST(coalesce(SUM(price), 0) AS BIGINT) AS revenue,
+       COUNT(DISTINCT customer_id) AS customers
+FROM s GROUP BY GROUPING SETS ((month, order_date, product_name), (month, product_name), (product_name),
+                               (month, order_date), (month), ())
+HAVING COUNT(*) > 0
+"""
+
 # --------------------------------------------------------------------------
 # jobs: load the raw tables under ``base_dir`` and run one analysis
 
@@ -584,3 +626,7 @@ def daily_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def membership_effect_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return membership_effect(*_load(spark, base_dir, "restaurant_sales", "members", "menu"))
+
+
+def revenue_levels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue_levels(load_typed(spark, base_dir, "restaurant_sales"), load_typed(spark, base_dir, "menu"))

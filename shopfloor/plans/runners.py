@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions import id_list, is_present
+from shopfloor.functions import hour_floor, id_list, is_present
 from shopfloor.operators import rows_at_extreme
 from shopfloor.plans.cleaning import DELIVERIES_TYPED_SQL, missing_sql, type_deliveries
 from shopfloor.plans.delivery import RUNNER_SPEED_SQL, runner_speed
@@ -107,6 +107,16 @@ GROUP BY o.runner_id
 """
 
 
+def trips(deliveries: DataFrame) -> DataFrame:
+    """``pickup_time`` and the moment when it is ``over``, for each delivery that takes any time."""
+    minute = F.expr("INTERVAL 1 MINUTE")
+    return (
+        type_deliveries(deliveries)
+        .where("pickup_time is not null and duration_minutes > 0")
+        .select("pickup_time", (F.col("pickup_time") + F.col("duration_minutes") * minute).alias("over"))
+    )
+
+
 def delivery_peaks_daily(deliveries: DataFrame) -> DataFrame:
     """Per day, how many deliveries are under way, the most at one moment, and when first.
 
@@ -114,18 +124,13 @@ def delivery_peaks_daily(deliveries: DataFrame) -> DataFrame:
     moment excluded. Starts and ends are first summed per second, so a day's
     running total passes over at most 86,400 rows, however many deliveries.
     """
-    minute, second = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 SECOND")
-    trips = (
-        type_deliveries(deliveries)
-        .where("pickup_time is not null and duration_minutes > 0")
-        .select("pickup_time", (F.col("pickup_time") + F.col("duration_minutes") * minute).alias("over"))
-    )
+    second = F.expr("INTERVAL 1 SECOND")
     days = F.sequence(F.to_date("pickup_time"), F.to_date(F.col("over") - second), F.expr("INTERVAL 1 DAY"))
     midnight = F.col("day").cast("timestamp_ntz")
     begins = F.struct(F.greatest("pickup_time", midnight).alias("moment"), F.lit(1).alias("change"))
     ends = F.struct(F.col("over").alias("moment"), F.lit(-1).alias("change"))
     changes = (
-        trips.withColumn("day", F.explode(days))
+        trips(deliveries).withColumn("day", F.explode(days))
         .select("day", F.explode(F.array(begins, ends)).alias("at"))
         .where(F.to_date("at.moment") == F.col("day"))
         .groupBy("day", F.col("at.moment").alias("peak_time"))
@@ -159,6 +164,97 @@ FROM n GROUP BY n.day
 """
 
 
+_TRIPS_SQL = f"""
+SELECT pickup_time AS a, pickup_time + duration_minutes * INTERVAL 1 MINUTE AS b
+FROM ({DELIVERIES_TYPED_SQL}) WHERE pickup_time IS NOT NULL AND duration_minutes > 0
+"""
+
+
+def load_at_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How many deliveries are under way at the moment each order is placed.
+
+    Every trip counts one up where it begins and one down where it ends. Trips
+    are cut at full hours, so that each hour's running total stands alone: no
+    order is compared with trips one by one, and a trip over midnight is in both
+    days. Changes are summed by moment before they meet the orders.
+    """
+    second, hour = F.expr("INTERVAL 1 SECOND"), F.expr("INTERVAL 1 HOUR")
+    hours = F.sequence(hour_floor("pickup_time"), hour_floor(F.col("over") - second), hour)
+    begins = F.struct(F.greatest("pickup_time", "hour").alias("moment"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("over").alias("moment"), F.lit(-1).alias("change"))
+    changes = (
+        trips(deliveries)
+        .withColumn("hour", F.explode(hours))
+        .select("hour", F.explode(F.array(begins, ends)).alias("at"))
+        .where(F.col("at.moment") < F.col("hour") + hour)
+        .groupBy("hour", F.col("at.moment").alias("order_time"))
+        .agg(F.sum("at.change").alias("change"))
+    )
+    orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    moments = orders.withColumn("hour", hour_floor("order_time")).unionByName(changes, allowMissingColumns=True)
+    until = Window.partitionBy("hour").orderBy("order_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        moments.withColumn("under_way", F.coalesce(F.sum("change").over(until), F.lit(0)).cast("bigint"))
+        .where("order_id is not null")
+        .select("order_id", "order_time", "under_way")
+    )
+
+
+LOAD_AT_ORDER_SQL = f"""
+WITH t AS ({_TRIPS_SQL}),
+o AS (SELECT order_id, MIN(order_time) AS order_time FROM customer_orders GROUP BY order_id),
+m AS (SELECT order_time, COUNT(t.a) AS under_way
+      FROM (SELECT DISTINCT order_time FROM o) LEFT JOIN t ON t.a <= order_time AND order_time < t.b GROUP BY order_time)
+SELECT o.order_id, o.order_time, m.under_way FROM o JOIN m ON o.order_time = m.order_time
+"""
+
+
+def busiest_possible_runner(deliveries: DataFrame) -> DataFrame:
+    """Per day, the number of deliveries, and the most that one runner could have made.
+
+    Taking whichever possible delivery ends first is never worse than another
+    choice. Of deliveries picked up in the same second only the shortest can
+    matter, so a day comes down to at most 86,400 of them before they are put in
+    order and walked through, however many there are.
+    """
+    shortest = trips(deliveries).groupBy("pickup_time").agg(F.min("over").alias("over"), F.count(F.lit(1)).alias("n"))
+    ordered = F.array_sort(F.collect_list(F.struct("over", "pickup_time")))
+    nothing = F.struct(F.lit(None).cast("timestamp_ntz").alias("free"), F.lit(0).cast("bigint").alias("made"))
+
+    def take(runner, trip):
+        possible = runner["free"].isNull() | (trip["pickup_time"] >= runner["free"])
+        return F.when(possible, F.struct(trip["over"].alias("free"), (runner["made"] + 1).alias("made"))).otherwise(runner)
+
+    return (
+        shortest.groupBy(F.to_date("pickup_time").alias("day"))
+        .agg(F.sum("n").alias("deliveries"), ordered.alias("trips"))
+        .select("day", "deliveries", F.aggregate("trips", nothing, take)["made"].alias("possible"))
+    )
+
+
+#: Follows, from each day's first end, the delivery that then ends first.
+BUSIEST_POSSIBLE_RUNNER_SQL = f"""
+WITH RECURSIVE t AS ({_TRIPS_SQL}),
+r(day, free, made) AS (
+  SELECT CAST(a AS DATE), MIN(b), 1 FROM t GROUP BY 1
+  UNION ALL
+  SELECT day, free, made FROM (
+    SELECT r.day, MIN(t.b) AS free, MAX(r.made) + 1 AS made
+    FROM r JOIN t ON CAST(t.a AS DATE) = r.day AND t.a >= r.free GROUP BY r.day))
+SELECT d.day, d.deliveries, MAX(r.made) AS possible
+FROM (SELECT CAST(a AS DATE) AS day, COUNT(*) AS deliveries FROM t GROUP BY 1) d JOIN r ON r.day = d.day
+GROUP BY d.day, d.deliveries
+"""
+
+
+def load_at_order_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_at_order(load_typed(spark, base_dir, "customer_orders"), load_typed(spark, base_dir, "runner_orders"))
+
+
+def busiest_possible_runner_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return busiest_possible_runner(load_typed(spark, base_dir, "runner_orders"))
+
+
 def delivery_peaks_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery_peaks_daily(load_typed(spark, base_dir, "runner_orders"))
 

@@ -396,6 +396,70 @@ WHERE from_plan = 2 AND to_plan = 1 AND year(moved_on) = 2020
 """
 
 
+#: Named patterns of plan histories: steps, each a set of plan ids.
+JOURNEYS = {
+    "returned": [{0}, {1, 2, 3}, {4}, {1, 2, 3}],
+    "reconsidered": [{0}, {4}, {1, 2, 3}],
+    "climbed": [{1}, {2}, {3}],
+}
+
+
+def plan_journeys(subs: DataFrame, patterns: dict[str, list[set[int]]] = JOURNEYS) -> DataFrame:
+    """Customers whose plan history follows a pattern, and when they first completed it.
+
+    Successive rows follow a pattern if they can be cut into one part per step,
+    each with at least one row and only plans of its step. All patterns are
+    followed in one pass over a history: every step is a bit of a number that is
+    set while rows up to the current one reach that step.
+    """
+    begin, step, reaches, ends = 0, 1, {}, []
+    for name, steps in patterns.items():
+        if not steps:
+            raise ValueError(f"pattern {name!r} has no steps")
+        begin |= step
+        for plans in steps:
+            reaches |= {plan: reaches.get(plan, 0) | step for plan in plans}
+            step <<= 1
+        ends.append(step >> 1)
+    if step > 1 << 63:
+        raise ValueError("patterns have more than 63 steps in all")
+    bits = F.create_map(*(F.lit(v).cast(t) for item in reaches.items() for v, t in zip(item, ("int", "bigint"), strict=True)))
+    history = F.array_sort(F.collect_list(F.struct("start_date", "plan_id")))
+    nothing = F.struct(
+        F.lit(0).cast("bigint").alias("at"), F.array_repeat(F.lit(None).cast("date"), len(ends)).alias("completed")
+    )
+
+    def follow(known, row):
+        onward = F.shiftleft(known["at"], 1).bitwiseAND(~begin & (1 << 63) - 1).bitwiseOR(F.lit(begin))
+        at = onward.bitwiseOR(known["at"]).bitwiseAND(F.coalesce(F.element_at(bits, row["plan_id"]), F.lit(0)))
+        reached = F.array(*(F.when(at.bitwiseAND(end) != 0, row["start_date"]) for end in ends))
+        completed = F.zip_with(known["completed"], reached, lambda before, now: F.coalesce(before, now))
+        return F.struct(at.alias("at"), completed.alias("completed"))
+
+    names = F.array(*map(F.lit, patterns))
+    return (
+        plan_changes(subs)
+        .groupBy("customer_id")
+        .agg(F.aggregate(history, nothing, follow)["completed"].alias("completed"))
+        .select("customer_id", F.inline(F.arrays_zip(names.alias("pattern"), F.col("completed").alias("completed_on"))))
+        .where("completed_on is not null")
+        .select("pattern", "customer_id", "completed_on")
+    )
+
+
+_JOURNEY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS pattern, '{''.join(f'[{"".join(map(str, sorted(step)))}]+' for step in steps)}$' AS steps"
+    for name, steps in JOURNEYS.items()
+)
+#: Writes each history so far as text, one digit a plan, and looks for the pattern at its end.
+PLAN_JOURNEYS_SQL = f"""
+WITH h AS (SELECT customer_id, start_date, string_agg(CAST(plan_id AS TEXT), '') OVER (
+             PARTITION BY customer_id ORDER BY start_date ROWS UNBOUNDED PRECEDING) AS plans
+           FROM (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions))
+SELECT pattern, customer_id, MIN(start_date) AS completed_on
+FROM h, ({_JOURNEY_SQL}) p WHERE regexp_matches(plans, steps) GROUP BY pattern, customer_id
+"""
+
 # --------------------------------------------------------------------------
 # jobs
 
@@ -448,3 +512,7 @@ def subscription_revenue_monthly_job(spark: SparkSession, base_dir: str) -> Data
 
 def subscriber_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscriber_retention(load_typed(spark, base_dir, "subscriptions"))
+
+
+def plan_journeys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plan_journeys(_subs(spark, base_dir))

@@ -13,13 +13,13 @@ that Spark broadcasts by their size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import id_list
 from shopfloor.plans.cleaning import missing_sql
 from shopfloor.plans.delivery import delivered_orders
-from shopfloor.sources import load_typed
+from shopfloor.sources import dataset_namespace, load_typed, publish_table
 
 
 def topping_names(toppings: DataFrame) -> DataFrame:
@@ -165,6 +165,45 @@ def order_item_labels(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     )
 
 
+#: A product is left out of a day's summary below this share of the day's order lines.
+LEAST_SHARE = 0.0005
+PRODUCT = ["pizza_id", "exclusions", "extras"]
+
+
+def _ids(c: str) -> Column:
+    """The distinct ids of a list in ascending order, as text."""
+    return F.array_join(F.array_sort(F.array_distinct(id_list(c))), ",").alias(c)
+
+
+def daily_product_summaries(lines: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """Per day, how often its commonest products were ordered.
+
+    A product is a pizza with its changes, however they were written. Rare
+    products of a day are left out, so a day has at most ``1 / least_share``
+    rows. Sums over any days are too low by at most that share of their lines;
+    ``lines`` on each row has the day's number of lines.
+    """
+    day = F.to_date("order_time").alias("day")
+    written = lines.where("pizza_id is not null").groupBy(day, *PRODUCT).agg(F.count(F.lit(1)).alias("pizzas"))
+    counts = written.groupBy("day", "pizza_id", *map(_ids, PRODUCT[1:])).agg(F.sum("pizzas").alias("pizzas"))
+    days = written.groupBy("day").agg(F.sum("pizzas").alias("lines"))
+    return counts.join(days, "day").where(F.col("pizzas") >= least_share * F.col("lines"))
+
+
+def top_products(summaries: DataFrame, period: Column, count: int = 20) -> DataFrame:
+    """The ``count`` products ordered most in each period, from the days' summaries alone."""
+    sums = summaries.groupBy(period.alias("month"), *PRODUCT).agg(F.sum("pizzas").alias("pizzas"))
+    order = Window.partitionBy("month").orderBy(F.desc("pizzas"), *PRODUCT)
+    return sums.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("place")
+
+
+def top_products_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the days' summaries, and take the top products of each month and of all time from them."""
+    summaries = daily_product_summaries(load_typed(spark, base_dir, "customer_orders"))
+    summaries = publish_table(summaries, "daily_product_summaries", dataset_namespace(base_dir))
+    return top_products(summaries, F.trunc("day", "month")).unionByName(top_products(summaries, F.lit(None).cast("date")))
+
+
 def recipe_toppings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return recipe_toppings(
         load_typed(spark, base_dir, "pizza_recipes"), load_typed(spark, base_dir, "pizza_toppings")

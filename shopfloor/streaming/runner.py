@@ -91,11 +91,12 @@ def run_into_table(
     schema: T.StructType,
     checkpoint: str | None = None,
     gone: Column | None = None,
+    mode: str = "update",
 ) -> DataFrame:
     """Process all available input of ``updates`` and merge it into the table.
 
-    ``updates`` is a streaming aggregate in update mode: each micro-batch
-    holds the new totals of the keys it touched. Keys where ``gone`` holds leave
+    Each micro-batch of ``updates`` holds the new rows of the keys it touched:
+    totals of a streaming aggregate, or rows that a stateful operator appends. Keys where ``gone`` holds leave
     the table. Returns the table, with the columns of ``schema``.
     """
     spark, columns = updates.sparkSession, schema.fieldNames()
@@ -103,7 +104,7 @@ def run_into_table(
     def merge(batch: DataFrame) -> None:
         upsert_table(batch, name, namespace, keys, gone, columns)
 
-    run_batches(updates, merge, checkpoint or stream_checkpoint(spark, namespace, name))
+    run_batches(updates, merge, checkpoint or stream_checkpoint(spark, namespace, name), mode)
     table = keyed_table(spark, name, namespace, keys, columns)
     if table is None:
         table = upsert_table(spark.createDataFrame([], schema), name, namespace, keys)

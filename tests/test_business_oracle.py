@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopfloor.plans import accounts, loyalty, nodes, runners, subscriptions
+from shopfloor.plans import accounts, changes, loyalty, nodes, runners, subscriptions
 from tests.conftest import data_dir
 from tests.oracle import check_against_sql
 
@@ -16,6 +16,10 @@ QUERIES = [
     (runners.runner_scorecard_job, runners.RUNNER_SCORECARD_SQL),
     (subscriptions.subscriber_retention_job, subscriptions.SUBSCRIBER_RETENTION_SQL),
     (subscriptions.subscription_revenue_monthly_job, subscriptions.SUBSCRIPTION_REVENUE_MONTHLY_SQL),
+    (runners.load_at_order_job, runners.LOAD_AT_ORDER_SQL),
+    (runners.busiest_possible_runner_job, runners.BUSIEST_POSSIBLE_RUNNER_SQL),
+    (subscriptions.plan_journeys_job, subscriptions.PLAN_JOURNEYS_SQL),
+    (changes.order_line_changes_job, changes.ORDER_LINE_CHANGES_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.plans import cleaning, loads
 from shopfloor.sources import SchemaMismatch, keyed, keyed_table, load_typed, publish, table_path, upsert_table
-from shopfloor.streaming import balances, current_plan, order_volume, waiting_orders
+from shopfloor.streaming import balances, current_plan, late_pickups, order_volume, overdrafts, shifts, waiting_orders
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 from tests.oracle import check_against_sql
@@ -86,6 +86,7 @@ STREAMS = {
         current_plan.run_current_plan_stream,
         current_plan.CURRENT_PLANS_SQL,
     ),
+    "shifts": ("runner_orders", shifts.run_runner_shifts_stream, shifts.RUNNER_SHIFTS_SQL),
 }
 
 
@@ -118,6 +119,9 @@ def test_stream_resumes_and_matches_batch(spark, tmp_path, name):
         (order_volume.order_volume_stream_job, order_volume.HOURLY_ORDER_VOLUME_SQL),
         (balances.balance_stream_job, balances.BALANCES_SQL),
         (current_plan.current_plan_stream_job, current_plan.CURRENT_PLANS_SQL),
+        (shifts.runner_shifts_stream_job, shifts.RUNNER_SHIFTS_SQL),
+        (overdrafts.overdrawn_accounts_stream_job, overdrafts.OVERDRAWN_ACCOUNTS_SQL),
+        (late_pickups.late_pickups_stream_job, late_pickups.LATE_PICKUPS_SQL),
     ],
 )
 def test_stream_jobs_on_whole_tables(spark, job, sql):
