@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopfloor.llm import decontamination, pieces, token_counts, token_files, url_filters
@@ -110,25 +111,37 @@ def test_token_files_of_odd_and_empty_tables(spark, tmp_path):
 
 
 def test_token_totals_follow_changes(spark, tmp_path):
-    """Made-up changes: inserts, a revision that moves a document, a deletion, and batches run twice."""
+    """Made-up changes: inserts, revisions, deletions, several of them in one batch, and batches run twice."""
     ranks = pieces.read_model(name=token_counts.RANKS_FILE)
     totals = token_counts.TokenTotals(spark, f"file://{tmp_path}/totals")
-    columns = "doc_id long, source string, lang string, text string, deleted boolean"
+    columns = "doc_id long, sequence int, source string, lang string, text string, deleted boolean"
 
-    def apply(batch, *rows):
-        return totals.apply(batch, spark.createDataFrame(rows, columns), ranks, "v1")
+    def apply(batch, *rows, tokenizer="v1"):
+        return totals.apply(batch, spark.createDataFrame(rows, columns), ranks, tokenizer)
 
-    def now():
-        return {(r.source, r.lang): (r.documents, r.tokens) for r in totals.totals().collect()}
+    def now(tokenizer="v1"):
+        return {(r.source, r.lang): (r.documents, r.tokens) for r in totals.totals().collect() if r.tokenizer == tokenizer}
 
     assert now() == {}
-    first = [(1, "a", "en", "one two", False), (2, "a", None, "three", None), (3, "b", "en", None, False)]
-    assert apply("load", *first, first[0], (None, "a", "en", "no id", False))
+    first = [(1, 1, "a", "en", "one two", False), (2, 1, "a", None, "three", None), (3, 1, "b", "en", None, False)]
+    assert apply("load", *first, first[0], (None, None, "a", "en", "no id", False))
     want = {("a", "en"): (2, 4), ("a", None): (1, 1), ("b", "en"): (1, 0)}
     assert now() == want and not apply("load", *first) and now() == want
-    assert apply("next", (1, "b", "en", "one two three", False), (2, None, None, None, True), (9, None, None, None, True))
+    assert apply("load", first[0], tokenizer="v2") and now("v2") == {("a", "en"): (1, 2)} and now() == want
+    assert apply("next", (1, 2, "b", "en", "one two three", False), (2, 2, None, None, None, True), (9, 2, None, None, None, True))
     assert now() == {("a", "en"): (1, 2), ("b", "en"): (2, 3)}
+    # The latest change counts: a revision and then a deletion, a text made longer and then shorter, a return.
+    both = [(1, 3, "b", "en", "one two three four", False), (1, 4, None, None, None, True)]
+    assert apply("both", *both, (3, 3, "b", "en", "one two three", False), (3, 4, "b", "en", "one", False))
+    assert now() == {("a", "en"): (1, 2), ("b", "en"): (1, 1)}
+    assert apply("back", (1, 5, None, None, None, True), (1, 6, "a", "en", "one", False))
+    assert now() == {("a", "en"): (2, 3), ("b", "en"): (1, 1)}
     assert apply("nothing") and not apply("nothing")
+    # Another run that committed the same batch at the same time changes nothing.
+    commits = f"file://{tmp_path}/totals/commits"
+    again = spark.read.parquet(commits).where("batch = 'back'").withColumn("attempt", F.lit("~")).toPandas()
+    spark.createDataFrame(again, token_counts.COMMIT).write.mode("append").parquet(commits)
+    assert now() == {("a", "en"): (2, 3), ("b", "en"): (1, 1)}
     with pytest.raises(ValueError):
         apply("../x")
 
