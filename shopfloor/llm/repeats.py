@@ -497,12 +497,20 @@ def with_repeats(documents: DataFrame, output: str = "removed") -> DataFrame:
 
     ``output`` is an array of ``first`` and ``last`` (exclusive), unordered and
     possibly overlapping, null if nothing repeats. A null text is empty.
-    Identical rows repeat each other like different documents. Rows that share
-    an id but not a text get each other's ranges too; rows without an id are
-    told apart by their text.
+    Identical rows repeat each other like different documents. Rows without an
+    id, or with one that another text has too, are told apart by their text.
     """
-    key = unused(documents, "_key")
-    keyed = documents.drop(output).withColumn(key, F.coalesce("doc_id", F.xxhash64("text")))
+    key, shared = unused(documents, "_key"), unused(documents, "_shared")
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("hash")).where("doc_id is not null")
+    several = hashed.groupBy("doc_id").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
+    several = materialised(several.where("least != most").select("doc_id", F.lit(True).alias(shared)), "shared-ids")
+    own = F.when(F.col(shared).isNull(), F.col("doc_id").cast("long"))
+    keyed = (
+        documents.drop(output)
+        .join(several, "doc_id", "left")
+        .withColumn(key, F.coalesce(own, F.xxhash64("text", "doc_id")))
+        .select(*(name for name in documents.columns if name != output), key)
+    )
     texts = keyed.select(
         F.col(key).alias("key"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )

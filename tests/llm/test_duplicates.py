@@ -105,6 +105,17 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, seed, surroundi
         assert repeats.cut(texts[n], found[n])[0] == bytes(np.frombuffer(texts[n], np.uint8)[~hit]), n
 
 
+def test_texts_that_share_an_id_keep_what_is_their_own(spark):
+    """Made-up rows: two texts under one id and two without any; one passage stands in all but one."""
+    shared = prose(1, 60)
+    own = [prose(seed, 60) for seed in (2, 3, 4, 5)]
+    rows = [(7, own[0] + shared), (7, own[1]), (None, shared + own[2]), (None, own[3] + shared + own[3][:90]), (8, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    data = [text.encode() for _, text in rows]
+    want = sorted(bytes(np.frombuffer(t, np.uint8)[~hit]).decode() for t, hit in zip(data, _covered(data), strict=True))
+    assert sorted(row.text for row in repeats.remove_repeats(spark, table, "").collect()) == want
+
+
 def test_front_coded_runs_merge_in_order():
     draw = random.Random(1)
     words = [bytes(draw.choices(b"ab", k=draw.randint(1, 12))) for _ in range(300)]
