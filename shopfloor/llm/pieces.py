@@ -1,10 +1,10 @@
-"""SentencePiece encoding and decoding as a weighted finite-state transducer.
+"""SentencePiece encoding and decoding as a finite-state transducer.
 
 The model's normaliser, pieces and byte fallback are compiled into a
 transducer. Composing it with a stretch of text gives a lattice: states are
 places in the text, arcs are pieces, and an arc is open only if byte-pair
-merging would leave the two neighbouring pieces apart. The shortest path in the
-tropical semiring (costs add up, the least wins) is the encoding.
+merging would leave the two neighbouring pieces apart. That leaves one path to the
+end of any text, so arcs need no weights: it is the encoding.
 
 No piece continues past a word's end or joins letters to other marks, so
 words and marks are composed one by one and remembered; a remembered word costs
@@ -76,6 +76,7 @@ class PieceTransducer:
         self.names = [piece.piece for piece in spec.pieces]
         #: Characters per piece; the last entry, also found at -1, is an unknown character's.
         self.length = [*map(len, self.names), 1]
+        self.longest = max(self.length)
         self.arcs = self._compile_arcs()
 
     def _letters(self) -> set[str]:
@@ -146,7 +147,7 @@ class PieceTransducer:
     def _arcs_from(self, word: str, start: int) -> list[int]:
         """Pieces that begin at a place of the word, shortest first; -1 for an unknown character."""
         node, pieces = self.arcs, []
-        for char in word[start:]:
+        for char in word[start : start + self.longest]:
             node = node.get(char)
             if node is None:
                 break
@@ -246,7 +247,8 @@ def encode_texts(documents: DataFrame, model: bytes, output: str = "ids") -> Dat
 
     A null or empty text has no ids. ``decodes`` says whether decoding the ids
     gives the text back; that fails only where the text holds the mark that
-    stands for a space. Repeated rows are all kept.
+    stands for a space. Repeated rows are all kept. The time for a text follows
+    its length, whatever the length of its words.
     """
     rest = [name for name in documents.columns if name not in ("text", output, "decodes")]
     schema = T.StructType(
