@@ -151,7 +151,9 @@ def repair(turns: DataFrame) -> DataFrame:
     letter = F.when(F.col("fault").isin("blank", "duplicate"), "x").otherwise(letter)
     ordered = F.array_sort(F.collect_list(F.struct("place", letter.alias("letter"))))
     blocks = rows.groupBy("name", "block").agg(F.array_join(ordered["letter"], "").alias("letters"))
-    whole = blocks.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("block", "letters"))).alias("blocks"))
+    # Letters are few bytes but much work: without a number, Spark would put them into one task.
+    dealt = blocks.repartition(int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+    whole = dealt.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("block", "letters"))).alias("blocks"))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
