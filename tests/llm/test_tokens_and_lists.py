@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -70,6 +71,17 @@ def test_pieces_match_the_library():
         assert codec.decode(ids) == text.replace("▁", " ")
 
 
+def test_a_very_long_word_takes_no_longer_than_many_short_ones():
+    codec = pieces.PieceTransducer(pieces.read_model())
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, pieces.MODEL_FILE))
+    draw = random.Random(8)
+    word = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    start = time.process_time()
+    ids = codec.encode(word)
+    assert time.process_time() - start < 30 and codec.decode(ids) == word
+    assert codec.encode(word[:20_000]).tolist() == library.encode(word[:20_000])
+
+
 def test_piece_ids_of_odd_documents(spark):
     odd = odd_documents(spark, ids=1, decodes="no")
     rows = pieces.encode_texts(odd, pieces.read_model()).collect()
@@ -168,6 +180,8 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
         ("http://sub.bad.example.com./", "2024-01-31", True),
         ("http://bad.example.com/", "2024-02-01", False),
         ("http://bad.example.com/", "2024-04-01", True),
+        ("bad.example.com:8080/x", "2024-04-01", True),
+        ("http://[2001:db8::1]:80/x", "2024-04-01", False),
         ("http://notbad.example.com/", "2024-04-01", False),
         ("http://site.example.org/ads/1.html", "2024-04-01", True),
         ("http://site.example.org/adsense", "2024-04-01", False),
