@@ -14,7 +14,7 @@ filter pushdown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import (
@@ -91,14 +91,19 @@ def _typed(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_columns() -> Column:
-    """Comma list of the columns that hold something but can't be read; empty if all can."""
+def _with_reason(deliveries: DataFrame) -> DataFrame:
+    """Deliveries once each, with the comma list of columns that hold something but can't be read."""
     failures = [
         F.when(is_present("pickup_time") & wallclock_time("pickup_time").isNull(), "pickup_time"),
         F.when(is_present("distance") & leading_decimal("distance").isNull(), "distance"),
         F.when(is_present("duration") & leading_integer("duration").isNull(), "duration"),
     ]
-    return F.concat_ws(",", *failures)
+    return deliveries_once(deliveries).withColumn("reason", F.concat_ws(",", *failures))
+
+
+def unreadable_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Delivery rows with a pickup, distance or duration present but unreadable, and the ``reason``."""
+    return _with_reason(deliveries).where("reason != ''")
 
 
 _MISSING_SQL = "({c} IS NULL OR trim({c}) = '' OR lower(trim({c})) = 'null')"
@@ -162,7 +167,7 @@ def load_deliveries(deliveries: DataFrame, namespace: str) -> DataFrame:
     An order leaves the quarantine only when a readable row for it arrives.
     """
     spark, keys, name = deliveries.sparkSession, ["order_id"], "deliveries_quarantine"
-    once = deliveries_once(deliveries).withColumn("reason", unreadable_columns()).persist()
+    once = _with_reason(deliveries).persist()
     known = keyed_table(spark, name, namespace, keys, once.columns)
     checked = once.where("reason != ''")
     if known is not None:
