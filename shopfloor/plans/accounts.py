@@ -376,3 +376,82 @@ FROM t
 
 def bank_customer_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return bank_customer_growth(load_typed(spark, base_dir, "customer_transactions"))
+
+
+def storage_options_monthly(txns: DataFrame, average_days: int = 30) -> DataFrame:
+    """Storage needed per month if allowances follow closing, average or highest balances.
+
+    Each column sums one figure per customer at one unit per currency unit,
+    leaving out figures below 0: ``closing_units`` the balance at the month's end,
+    ``average_units`` the mean over the ``average_days`` days up to it, and
+    ``peak_units`` the highest balance of a day in the month. A balance is 0 before
+    a customer's first transaction and stays as it is after the last.
+
+    Balances are kept as stretches of days between transactions, and each stretch
+    is met with the months it touches, so no row per customer and day is made.
+    """
+    if average_days < 1:
+        raise ValueError(f"average_days must be at least 1, not {average_days}")
+    table_end = txns.agg(F.last_day(F.max("txn_date"))).scalar()
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    stretches = (
+        postings(txns)
+        .groupBy("customer_id", "txn_date")
+        .agg(F.sum("signed").alias("net"))
+        .select(
+            "customer_id",
+            F.col("txn_date").alias("since"),
+            F.coalesce(F.date_sub(F.lead("txn_date").over(by_day), 1), table_end).alias("until"),
+            F.sum("net").over(by_day).cast(MONEY).alias("balance"),
+        )
+    )
+    # the days averaged for a month may begin before it, by more the shorter the month is
+    last_touched = F.least(F.date_add("until", max(0, average_days - 28)), table_end)
+    month_end, balance = F.last_day("month"), F.col("balance")
+    averaged = F.date_diff(F.least("until", month_end), F.greatest("since", F.date_sub(month_end, average_days - 1))) + 1
+    figures = (
+        stretches.withColumn(
+            "month", F.explode(F.sequence(F.trunc("since", "month"), F.trunc(last_touched, "month"), F.expr("INTERVAL 1 MONTH")))
+        )
+        .groupBy("month", "customer_id")
+        .agg(
+            F.sum(F.when(F.col("until") >= month_end, balance)).alias("closing"),
+            F.sum(balance * F.greatest(averaged, F.lit(0))).alias("balance_days"),
+            F.max(F.when(F.col("until") >= F.col("month"), balance)).alias("peak"),
+        )
+    )
+
+    def total(figure: str) -> F.Column:
+        return F.sum(F.greatest(figure, F.lit(0)))
+
+    return figures.groupBy("month").agg(
+        total("closing").cast(MONEY).alias("closing_units"),
+        (total("balance_days").cast("double") / average_days).alias("average_units"),
+        total("peak").cast(MONEY).alias("peak_units"),
+    )
+
+
+STORAGE_OPTIONS_MONTHLY_SQL = f"""
+WITH p AS ({_POSTINGS_SQL}),
+n AS (SELECT customer_id, txn_date AS day, SUM(signed) AS net FROM p GROUP BY 1, 2),
+d AS (SELECT CAST(g.generate_series AS DATE) AS day FROM generate_series(
+        (SELECT date_trunc('month', MIN(day)) - INTERVAL 31 DAY FROM n)::TIMESTAMP,
+        (SELECT last_day(MAX(day)) FROM n)::TIMESTAMP, INTERVAL 1 DAY) g),
+b AS (SELECT c.customer_id, d.day, CAST(date_trunc('month', d.day) AS DATE) AS month,
+             SUM(coalesce(net, 0)) OVER (PARTITION BY c.customer_id ORDER BY d.day) AS balance
+      FROM (SELECT DISTINCT customer_id FROM n) c CROSS JOIN d
+      LEFT JOIN n ON n.customer_id = c.customer_id AND n.day = d.day),
+a AS (SELECT *, SUM(balance) OVER (PARTITION BY customer_id ORDER BY day ROWS 29 PRECEDING) AS last30 FROM b),
+f AS (SELECT month, customer_id, MAX(balance) AS peak, MAX(balance) FILTER (WHERE day = last_day(day)) AS closing,
+             MAX(last30) FILTER (WHERE day = last_day(day)) AS last30
+      FROM a WHERE month >= (SELECT date_trunc('month', MIN(day)) FROM n) GROUP BY 1, 2)
+SELECT month, CAST(SUM(greatest(closing, 0)) AS DECIMAL(22,2)) AS closing_units,
+       CAST(SUM(greatest(last30, 0)) AS DOUBLE) / 30 AS average_units,
+       CAST(SUM(greatest(peak, 0)) AS DECIMAL(22,2)) AS peak_units
+FROM f GROUP BY month
+"""
+
+
+def storage_options_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly storage under three ways to set allowances."""
+    return storage_options_monthly(_txns(spark, base_dir))
