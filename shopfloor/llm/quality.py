@@ -102,39 +102,73 @@ def with_neighbours(own: np.ndarray, lines: np.ndarray) -> np.ndarray:
     return np.hstack([own, before, after, edge, np.ones((len(own), 1))])
 
 
+def _messages(factor: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """For every line, the product of its text's 2x2 factors up to it, as a distribution over labels.
+
+    Texts are cut into stretches of about the square root of the longest text's
+    lines. All stretches advance together, then each text walks over its
+    stretches, so a text of a million lines takes some two thousand steps.
+    """
+    if not len(factor):
+        return np.zeros((0, 2))
+    longest = int(np.ceil(np.sqrt(lines.max())))
+    count = -(-lines // longest)
+    leading = np.cumsum(count) - count
+    turn = np.arange(count.sum()) - np.repeat(leading, count)
+    begin = np.repeat(np.cumsum(lines) - lines, count) + turn * longest
+    size = np.minimum(longest, np.repeat(lines, count) - turn * longest)
+    product = factor / factor.sum(axis=(1, 2), keepdims=True)
+    for step in range(1, longest):
+        at = begin[size > step] + step
+        state = product[at - 1] @ factor[at]
+        product[at] = state / state.sum(axis=(1, 2), keepdims=True)
+    entry = np.full((len(begin), 2), 0.5)
+    for step in range(1, int(count.max())):
+        at = leading[count > step] + step
+        state = np.einsum("ni,nij->nj", entry[at - 1], product[begin[at] - 1])
+        entry[at] = state / state.sum(axis=1, keepdims=True)
+    found = np.einsum("ni,nij->nj", np.repeat(entry, size, axis=0), product)
+    return found / found.sum(axis=1, keepdims=True)
+
+
 def marginals(
-    unary: np.ndarray, lines: np.ndarray, transition: np.ndarray
+    unary: np.ndarray, lines: np.ndarray, transition: np.ndarray, importance: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """P(good) of every line, and the expected number of each label pair.
 
-    ``unary`` is the log weight of "good" against "bad" per line and
-    ``transition`` the 2x2 log weights between neighbouring labels. All texts
-    advance together, longest first, so a step works on the texts that still
-    have a line.
+    ``unary`` is the log weight of "good" against "bad" per line,
+    ``transition`` the 2x2 log weights between neighbouring labels, and
+    ``importance`` what a pair counts, by its text.
     """
-    order = np.argsort(-lines, kind="stable")
-    first = np.concatenate(([0], np.cumsum(lines)[:-1]))[order]
-    count = lines[order]
-    longest = int(count[0]) if len(count) else 0
-    active = np.searchsorted(-count, -np.arange(longest), side="left")
+    last = np.cumsum(lines) - 1
+    first = last - lines + 1
     weight = np.exp(transition)
     node = np.stack([np.ones_like(unary), np.exp(np.clip(unary, -30, 30))], axis=1)
     node /= node.sum(axis=1, keepdims=True)
-    forward, backward = np.empty_like(node), np.full_like(node, 0.5)
-    for step in range(longest):
-        at = first[: active[step]] + step
-        state = node[at] if step == 0 else node[at] * (forward[at - 1] @ weight)
-        forward[at] = state / state.sum(axis=1, keepdims=True)
-    pairs = np.zeros((2, 2))
-    for step in range(longest - 2, -1, -1):
-        at = first[: active[step + 1]] + step
-        ahead = node[at + 1] * backward[at + 1]
-        joint = forward[at][:, :, None] * weight * ahead[:, None, :]
-        pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        state = ahead @ weight.T
-        backward[at] = state / state.sum(axis=1, keepdims=True)
+    ahead = weight * node[:, None, :]
+    ahead[first] = node[first][:, None, :]
+    forward = _messages(ahead, lines)
+    behind = np.full((len(node), 2, 2), 0.5)
+    behind[:-1] = node[1:, :, None] * weight.T
+    behind[last] = 0.5
+    backward = _messages(behind[::-1], lines[::-1])[::-1]
+    followed = np.ones(len(node), bool)
+    followed[last] = False
+    left = np.flatnonzero(followed)
+    joint = forward[left][:, :, None] * weight * (node[left + 1] * backward[left + 1])[:, None, :]
     both = forward * backward
-    return both[:, 1] / both.sum(axis=1), pairs
+    counts = np.repeat(np.broadcast_to(importance, len(lines)), lines - 1)
+    return both[:, 1] / both.sum(axis=1), np.einsum("n,nij->ij", counts / joint.sum(axis=(1, 2)), joint)
+
+
+def _stretches(data: bytes) -> Iterator[list[bytes]]:
+    """Whole lines of ``data``, a bounded number of bytes at once, but for a longer line."""
+    begin = 0
+    while begin <= len(data):
+        end = data.find(b"\n", begin + BLOCK_BYTES)
+        end = len(data) if end < 0 else end
+        yield [data[begin:end]]
+        begin = end + 1
 
 
 @dataclass(frozen=True)
@@ -147,10 +181,20 @@ class LineCrf:
 
     def good_share(self, texts: list[bytes]) -> np.ndarray:
         """Length-weighted share of good text per document."""
-        own, length, lines = line_statistics(texts)
-        good, _ = marginals(with_neighbours(own, lines) @ self.weights, lines, self.transition)
+        lines = np.array([text.count(b"\n") + 1 for text in texts])
         first = np.concatenate(([0], np.cumsum(lines)[:-1]))
-        weight = length + 1.0
+        last = first + lines - 1
+        beside = self.weights[: 3 * OWN_FEATURES].reshape(3, OWN_FEATURES).T
+        parts = [(own @ beside, length) for own, length, _ in map(line_statistics, _stretches(b"\n".join(texts)))]
+        own, before, after = np.concatenate([part for part, _ in parts]).T
+        at_first, at_last, always = self.weights[3 * OWN_FEATURES :]
+        unary = own + always
+        unary[1:] += np.where(np.isin(np.arange(1, len(own)), first), 0, before[:-1])
+        unary[:-1] += np.where(np.isin(np.arange(len(own) - 1), last), 0, after[1:])
+        unary[first] += at_first
+        unary[last] += at_last
+        good, _ = marginals(unary, lines, self.transition)
+        weight = np.concatenate([length for _, length in parts]) + 1.0
         return np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -187,11 +231,11 @@ def fit_line_crf(texts: list[bytes], quality: list[int], steps: int = 150) -> Li
     balance = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
     importance = np.repeat(balance, lines)
     observed = np.zeros((2, 2))
-    np.add.at(observed, (label.astype(int), label.astype(int)), lines - 1)
+    np.add.at(observed, (label.astype(int), label.astype(int)), balance * (lines - 1))
     total = lines.sum()
 
     def gradient(at: np.ndarray) -> np.ndarray:
-        good, pairs = marginals(features @ at[:width], lines, at[width:].reshape(2, 2))
+        good, pairs = marginals(features @ at[:width], lines, at[width:].reshape(2, 2), balance)
         slope = features.T @ (importance * (truth - good)) / total
         return np.concatenate([slope, (observed - pairs).ravel() / total]) - 1e-4 * at
 
@@ -253,8 +297,9 @@ def score_quality(documents: DataFrame, model: LineCrf, output: str = "score") -
     """Every row of ``documents`` with its quality score (0 to 1) in ``output``.
 
     A null text counts as empty; an empty text gets the score of one empty
-    line. Repeated rows are scored alike and all kept. A column that already
-    has the output's name is replaced.
+    line. A long text takes about as much time as short ones of the same size
+    together, however many lines it has. Repeated rows are scored alike and all
+    kept. A column that already has the output's name is replaced.
     """
     kept = documents.drop(output)
     schema = T.StructType([*kept.schema.fields, T.StructField(output, T.DoubleType())])
