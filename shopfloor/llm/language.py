@@ -3,7 +3,8 @@
 The model is a matrix of log-probabilities, a row for each hash value and a
 column for each language. It is small and travels with the tasks. A text's
 score in a language is the sum of the rows that its n-grams hash to, weighted by
-how often they occur, so each batch of texts is a sparse product.
+how often they occur, so each batch of texts is a sparse product. A further column
+stands for languages that weren't learned: there, all hash values are equally likely.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import types as T
 UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3)
 HASH_BITS = 15
+#: Weight of all languages' n-grams in each language's, so that no language is likelier for n-grams that it lacks.
+SHARED = 0.05
+#: Share of texts expected to be in a language that wasn't learned.
+UNKNOWN = 1e-6
 #: Characters whose n-grams are hashed at once; longer texts are added up in parts.
 BLOCK_CHARS = 1 << 20
 
@@ -51,25 +56,29 @@ def ngram_counts(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, all equally likely at first, and the log-probability of each hash value in each."""
+    """Languages, the log-probability of each hash value in each, and that of each language.
+
+    Both arrays have a last entry for languages that weren't learned.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    priors: np.ndarray
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability.
+        """The likeliest learned language of each text and its posterior probability.
 
-        A text without a letter is undetermined, with score 0, like any text
+        That is low for a text unlike any learned. A text without a letter is undetermined, with score 0, like any text
         if no language was learned.
         """
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         known = [i for i, text in enumerate(texts) if self.languages and any(map(str.isalpha, text))]
         for begin, block in _blocks([texts[i] for i in known]):
-            total = self._log_odds(block)
+            total = self._log_odds(block) + self.priors
             total -= total.max(axis=1, keepdims=True)
             chance = np.exp(total)
             chance /= chance.sum(axis=1, keepdims=True)
-            best = chance.argmax(axis=1)
+            best = chance[:, :-1].argmax(axis=1)
             for row, choice in enumerate(best.tolist()):
                 place = known[begin + row]
                 names[place], scores[place] = self.languages[choice], chance[row, choice]
@@ -77,7 +86,7 @@ class LanguageModel:
 
     def _log_odds(self, texts: list[str]) -> np.ndarray:
         """Log-likelihood of each text in each language."""
-        total = np.zeros((len(texts), len(self.languages)))
+        total = np.zeros((len(texts), len(self.priors)))
         parts = [(row, codes) for row, text in enumerate(texts) for codes in _parts(text)]
         codes = np.concatenate([codes for _, codes in parts])
         ends = np.cumsum([len(codes) for _, codes in parts])
@@ -115,17 +124,17 @@ def _blocks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
 def fit_languages(documents: DataFrame, max_rows: int = 3000, max_chars: int = 50_000) -> LanguageModel:
     """Learn from at most about ``max_rows`` texts of each value of ``lang``.
 
-    Rows are chosen by a hash of their text; texts over ``max_chars`` and rows
+    Rows are chosen by a hash of their id and text; texts over ``max_chars`` and rows
     without text or language teach nothing. The n-grams are counted where the
     texts are, and only the sums come to the caller.
     """
     usable = documents.where(F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    share = usable.groupBy("lang").agg((F.lit(max_rows) / F.count("*")).alias("share"))
-    shares = {row["lang"]: row["share"] for row in share.collect()}
-    if not shares:
-        return LanguageModel([], np.zeros((1 << HASH_BITS, 0)))
+    texts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    if not texts:
+        return LanguageModel([], np.zeros((1 << HASH_BITS, 1)), np.zeros(1))
+    shares = {lang: max_rows / count for lang, count in texts.items()}
     limit = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000)
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < limit * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -144,11 +153,16 @@ def fit_languages(documents: DataFrame, max_rows: int = 3000, max_chars: int = 5
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    languages = sorted(shares)
-    counts = np.full((1 << HASH_BITS, len(languages)), 0.1)
+    languages = sorted(texts)
+    counts = np.zeros((1 << HASH_BITS, len(languages)))
     column = {lang: n for n, lang in enumerate(languages)}
-    counts[counted["row"].to_numpy(), [column[lang] for lang in counted["lang"].to_pylist()]] += counted["n"].to_numpy()
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)))
+    counts[counted["row"].to_numpy(), [column[lang] for lang in counted["lang"].to_pylist()]] = counted["n"].to_numpy()
+    even = np.full((len(counts), 1), 1 / len(counts))
+    own = counts / np.maximum(counts.sum(axis=0), 1)
+    shared = 0.9 * own.mean(axis=1, keepdims=True) + 0.1 * even
+    weights = np.log(np.hstack([(1 - SHARED) * own + SHARED * shared, even]))
+    often = np.array([texts[lang] for lang in languages])
+    return LanguageModel(languages, weights, np.log(np.append((1 - UNKNOWN) * often / often.sum(), UNKNOWN)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
