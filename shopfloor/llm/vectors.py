@@ -10,11 +10,13 @@ meet. Within a bucket all pairs are verified with their exact cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.llm.components import connected_components, merge_labels
 from shopfloor.llm.storage import materialised
@@ -74,11 +76,8 @@ def bucket_codes(units: np.ndarray) -> np.ndarray:
     return np.stack(tables, axis=1)
 
 
-PLACED = "label string, bucket long, node long, copies long, vector binary"
-
-
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each vector and bucket; vectors travel as eight-byte numbers."""
+def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Vectors of one size at a time, with the buckets they are in and each bucket's row."""
     for batch in batches:
         sizes = batch["vector"].value_lengths().to_numpy()
         for size in np.unique(sizes):
@@ -88,29 +87,49 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 units = unit_vectors(rows["vector"].flatten().to_numpy().reshape(len(rows), size))
                 codes = np.sort(_all_buckets(units), axis=1)
                 new = np.pad(codes[:, 1:] != codes[:, :-1], ((0, 0), (1, 0)), constant_values=True)
-                owner = np.repeat(np.arange(len(rows)), new.sum(axis=1))
-                packed = pa.array([unit.tobytes() for unit in units], pa.binary())
-                kind = pa.array([f"{label}/{size}" for label in rows["label"].to_pylist()])
-                columns = [kind.take(pa.array(owner)), pa.array(codes[new]), rows["node"].take(pa.array(owner))]
-                columns += [rows["copies"].take(pa.array(owner)), packed.take(pa.array(owner))]
-                yield pa.RecordBatch.from_arrays(columns, ["label", "bucket", "node", "copies", "vector"])
+                yield rows, codes[new], np.repeat(np.arange(len(rows)), new.sum(axis=1))
+
+
+def _bucket_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each vector and bucket, without the vector."""
+    for rows, codes, owner in _in_buckets(batches):
+        yield pa.RecordBatch.from_arrays([rows["kind"].take(pa.array(owner)), pa.array(codes)], ["kind", "bucket"])
+
+
+PLACED = "kind string, bucket long, node long, copies long, vector binary"
 
 
-def _in_cells(placed: DataFrame) -> DataFrame:
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each vector and bucket; vectors travel as the numbers they are stored in."""
+    for rows, codes, owner in _in_buckets(batches):
+        values = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
+        packed = pa.array([value.tobytes() for value in values], pa.binary())
+        owner = pa.array(owner)
+        columns = [rows["kind"].take(owner), pa.array(codes), rows["node"].take(owner)]
+        columns += [rows["copies"].take(owner), packed.take(owner)]
+        yield pa.RecordBatch.from_arrays(columns, ["kind", "bucket", "node", "copies", "vector"])
+
+
+def _in_cells(vectors: DataFrame) -> DataFrame:
     """Deal out the buckets' rows to cells that one task can compare.
 
     A bucket with more than ``CELL_VECTORS`` is split into parts, and there is
     a cell for every two parts; ``side`` tells them apart. Other buckets are a
-    cell of their own.
+    cell of their own. Large buckets are listed first, from names alone, so that
+    vectors needn't be shuffled to meet a short list.
     """
-    large = (
-        placed.groupBy("label", "bucket")
+    large = materialised(
+        vectors.select("kind", "vector")
+        .mapInArrow(_bucket_names, "kind string, bucket long")
+        .groupBy("kind", "bucket")
         .agg(F.ceil(F.count("*") / CELL_VECTORS).cast("int").alias("parts"))
-        .where("parts > 1")
+        .where("parts > 1"),
+        "large-buckets",
     )
     side = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     return (
-        placed.join(large, ["label", "bucket"], "left")
+        vectors.mapInArrow(_placed, PLACED)
+        .join(large, ["kind", "bucket"], "left")
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("side", side)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -132,16 +151,19 @@ def _first_meeting(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(shared, left, np.iinfo(np.int64).max).min(axis=1)
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Verified links of a task's cells: how many each vector has, and one link into its group."""
+def _links(batches: Iterator[pa.RecordBatch], stored: type) -> Iterator[pa.RecordBatch]:
+    """Verified links of a task's cells: how many each vector has, and one link into its group.
+
+    Vectors arrive as ``stored`` numbers and are compared in double precision.
+    """
     received = list(batches)
     if not sum(map(len, received)):
         return
     table = pa.Table.from_batches(received)
-    label = table["label"].combine_chunks().dictionary_encode()
+    kind = table["kind"].combine_chunks().dictionary_encode()
     names = ("bucket", "low", "high", "side", "node", "copies")
     bucket, low, high, side, node, copies = (table[name].to_numpy() for name in names)
-    group = label.indices.to_numpy() if isinstance(label, pa.DictionaryArray) else np.zeros(len(table), int)
+    group = kind.indices.to_numpy() if isinstance(kind, pa.DictionaryArray) else np.zeros(len(table), int)
     order = np.lexsort((side, high, low, bucket, group))
     keys = np.stack([group, bucket, low, high])[:, order]
     starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
@@ -150,7 +172,8 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if end - start < 2:
             continue
         rows = order[start:end]
-        units = np.frombuffer(b"".join(vectors.take(pa.array(rows)).to_pylist())).reshape(len(rows), -1)
+        packed = b"".join(vectors.take(pa.array(rows)).to_pylist())
+        units = unit_vectors(np.frombuffer(packed, stored).reshape(len(rows), -1))
         split = low[rows[0]] != high[rows[0]]
         part, buckets = side[rows], None
         count, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -187,33 +210,37 @@ def linked_vectors(embeddings: DataFrame) -> DataFrame:
     Vectors of the same ``label`` whose cosine is at least ``MIN_COSINE`` are
     linked. Rows without a usable vector, a label or an id, and vectors of
     different sizes, link with nothing. Equal vectors are collapsed before
-    hashing and counted as links of each other; rows that share an id are taken
-    as one vector.
+    hashing and counted as links of each other. Rows are told apart by label and
+    vector, so rows that share an id aren't joined by it.
     """
     content = {"h1": F.xxhash64(F.lit(1), "embedding"), "h2": F.xxhash64(F.lit(2), "embedding")}
     able = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable()
     keyed = embeddings.select("vec_id", "label", "embedding", able.alias("able")).withColumns(content)
+    single = embeddings.schema["embedding"].dataType.elementType == T.FloatType()
     groups = materialised(
         keyed.where("able")
         .groupBy("label", "h1", "h2")
         .agg(
-            F.min("vec_id").alias("node"),
+            F.min("vec_id").alias("least"),
             F.count("*").alias("copies"),
-            F.first("embedding").cast("array<double>").alias("vector"),
-        ),
+            F.first("embedding").cast("array<float>" if single else "array<double>").alias("vector"),
+        )
+        .withColumn("kind", F.concat_ws("/", F.col("label").cast("string"), F.size("vector").cast("string")))
+        .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    placed = groups.select(F.col("label").cast("string"), "node", "copies", "vector").mapInArrow(_placed, PLACED)
     links = materialised(
-        _in_cells(placed)
-        .repartition("label", "bucket", "low", "high")
-        .mapInArrow(_links, "node long, peer long, n_links long"),
+        _in_cells(groups.select("kind", "node", "copies", "vector"))
+        .repartition("kind", "bucket", "low", "high")
+        .mapInArrow(partial(_links, stored=np.float32 if single else np.float64), "node long, peer long, n_links long"),
         "vector-links",
     )
     components = connected_components(links.select("node", "peer")).withColumnRenamed("id", "node")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    known = groups.drop("vector").join(counts, "node", "left").join(components, "node", "left")
-    component = F.coalesce("component", "node", "vec_id")
+    members = groups.drop("vector", "kind").join(components, "node", "left")
+    names = members.where("component is not null").groupBy("component").agg(F.min("least").alias("component_id"))
+    known = members.join(counts, "node", "left").join(names, "component", "left")
+    component = F.coalesce("component_id", "least", "vec_id")
     return (
         keyed.drop("embedding")
         .join(known.withColumn("able", F.lit(True)), ["able", "label", "h1", "h2"], "left")
