@@ -206,6 +206,12 @@ def read_token_file(stream, size: int) -> Iterator[tuple[pa.Array, np.ndarray, n
         document = until
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder named as Spark names it, and the folder's path there."""
+    folder = re.sub(r"^s3[an]://", "s3://", folder)
+    return fs.FileSystem.from_uri(re.sub(r"^dbfs:/+", "/dbfs/", folder))
+
+
 @dataclass
 class FilePart(InputPartition):
     name: str
@@ -237,7 +243,7 @@ class TokenFileReader(DataSourceReader):
         self.folder = folder
 
     def partitions(self) -> Sequence[FilePart]:
-        store, folder = fs.FileSystem.from_uri(self.folder)
+        store, folder = file_system(self.folder)
         with store.open_input_stream(f"{folder}/{MANIFEST}") as stream:
             files = json.loads(stream.read())["files"]
         return [FilePart(f["name"], f["start"]) for f in files] or [FilePart("", 0)]
@@ -245,7 +251,7 @@ class TokenFileReader(DataSourceReader):
     def read(self, partition: FilePart) -> Iterator[pa.RecordBatch]:
         if not partition.name:
             return
-        store, folder = fs.FileSystem.from_uri(self.folder)
+        store, folder = file_system(self.folder)
         path = f"{folder}/{partition.name}"
         start = partition.start
         with store.open_input_file(path) as stream:
@@ -364,7 +370,7 @@ def write_token_files(documents: DataFrame, model: bytes, folder: str) -> None:
         tokenizer = word_tokenizer(model)
         task = TaskContext.get().partitionId()
         name, documents = f"part-{task:06d}-{uuid4().hex}.s8b", 0
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = file_system(folder)
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}") as stream:
             file = TokenFileWriter(stream)
@@ -384,7 +390,7 @@ def write_token_files(documents: DataFrame, model: bytes, folder: str) -> None:
         if file.documents:
             files.append({"name": file.name, "start": start})
             start += file.ids
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = file_system(folder)
     store.create_dir(path)
     with store.open_output_stream(f"{path}/{MANIFEST}") as stream:
         stream.write(json.dumps({"ids": start, "files": files}).encode())

@@ -169,3 +169,11 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert rows[1] == (1, 1, True) and rows[2] == (1, 1, False) and len(rows) == len(odd)
     assert all(rows[k] == (0, k, True) for k in range(3, 11))
     assert vectors.linked_vectors(_vectors(spark, [])).count() == 0
+
+
+def test_vectors_that_share_an_id_are_told_apart(spark):
+    """Id 5 has a vector under each label; only those of one label and direction are linked."""
+    one, two = [1.0, 2.0, 3.0], [1.0, 2.0, 3.01]
+    table = _vectors(spark, [(3, one, 1), (5, two, 1), (5, one, 2), (7, two, 2), (9, [3.0, -1.0, 0.0], 1), (9, two, 3)])
+    found = sorted(tuple(row) for row in vectors.linked_vectors(table).collect())
+    assert found == [(3, 1, 3, True), (5, 1, 3, False), (5, 1, 5, True), (7, 1, 5, False), (9, 0, 9, True), (9, 0, 9, True)]

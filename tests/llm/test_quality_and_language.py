@@ -1,9 +1,11 @@
 """Classifiers: accuracy on texts they have not seen, and odd input."""
 
 import os
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.llm import language, quality
 from tests.conftest import data_dir
@@ -35,6 +37,46 @@ def test_marginals_match_enumeration():
     assert np.isclose(pairs.sum(), 2)
 
 
+def test_long_texts_are_scored_like_short_ones(monkeypatch):
+    """Reading a text in stretches changes nothing, and a million lines take seconds."""
+    texts = [make(seed).encode() for seed in range(10) for make in (lambda s: prose(s, 60), _bad)]
+    model = quality.fit_line_crf(texts, [1, 0] * 10)
+    whole = model.score([*texts, b"", b"\n\n"])
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 50)
+    assert np.allclose(model.score([*texts, b"", b"\n\n"]), whole, atol=1e-12)
+    assert np.allclose([model.score([text])[0] for text in texts], whole[:-2], atol=1e-12)
+    monkeypatch.undo()
+    begun = time.monotonic()
+    assert 0 <= model.score([b"A line.\n" * 1_000_000])[0] <= 1
+    assert time.monotonic() - begun < 30
+
+
+def test_unfamiliar_text_gets_a_low_score(spark):
+    """One language has 300 texts and one has a single text; neither is written in Cyrillic."""
+    common = documents(spark, [prose(seed, 40) for seed in range(300)])
+    rare = documents(spark, ["Quokka hyttyset juoksevat yöllä, ja kaikki yöt ovat pitkiä. " * 3]).withColumn("lang", F.lit("rare"))
+    model = language.fit_languages(common.unionByName(rare))
+    names, scores = model.predict([prose(999, 30), "kaikki hyttyset juoksevat yöllä", "Это предложение написано на другом языке. " * 5])
+    assert names[:2] == ["en", "rare"] and min(scores[:2]) > 0.9
+    assert scores[2] < 0.1
+
+
+def test_language_scores_match_bayes_by_hand(spark):
+    """The posterior summed n-gram by n-gram, over the model's own probabilities."""
+    both = documents(spark, [prose(1, 50)]).unionByName(documents(spark, ["zzz yyy zzyzx"]).withColumn("lang", F.lit("zy")))
+    model = language.fit_languages(both)
+    text = "Zy ba"
+    total = model.priors.copy()
+    for size in language.NGRAM_SIZES:
+        for start in range(len(text) - size + 1):
+            code = np.frombuffer(text[start : start + size].lower().encode("utf-32-le"), np.uint32)
+            total += model.weights[language.ngram_rows(code, size)[0]]
+    chance = np.exp(total) / np.exp(total).sum()
+    names, scores = model.predict([text])
+    assert names == [model.languages[chance[:-1].argmax()]] and np.isclose(scores[0], chance[:-1].max())
+    assert np.allclose(np.exp(model.weights).sum(axis=0), 1) and np.isclose(np.exp(model.priors).sum(), 1)
+
+
 @pytest.mark.parametrize(
     "job,truth,least",
     [

@@ -113,6 +113,12 @@ def test_token_files_hold_what_the_library_encodes(spark, tmp_path):
         start += len(ids)
 
 
+def test_folders_are_named_as_spark_names_them():
+    assert token_files.file_system("s3a://bucket/ids?region=eu-west-1")[1] == "bucket/ids"
+    assert token_files.file_system("dbfs:/run/ids")[1] == "/dbfs/run/ids"
+    assert token_files.file_system("file:///run/ids")[1] == token_files.file_system("/run/ids")[1] == "/run/ids"
+
+
 def test_token_files_of_odd_and_empty_tables(spark, tmp_path):
     model = pieces.read_model(name=token_files.TOKENIZER_FILE)
     odd = odd_documents(spark)
