@@ -22,9 +22,10 @@ def _words(text):
     return WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
 
 
-def test_leaks_match_brute_force(spark, monkeypatch):
-    """Items of all lengths, whole or cut, inside other text; the benchmark comes in several blocks."""
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+@pytest.mark.parametrize("sent_bytes", [1 << 20, 0], ids=["sent", "joined"])
+def test_leaks_match_brute_force(spark, monkeypatch, sent_bytes):
+    """Items of all lengths, whole or cut, inside other text, with a small and a large benchmark."""
+    monkeypatch.setattr(decontamination, "SENT_BYTES", sent_bytes)
     draw = random.Random(2)
     items = [(n, prose(500 + n, 4 * n + 1)) for n in range(12)] + [(3, prose(503, 13)), (20, None), (None, prose(77, 30))]
     texts = list(ODD_TEXTS)
@@ -34,7 +35,7 @@ def test_leaks_match_brute_force(spark, monkeypatch):
         texts.append(f"{prose(draw.randrange(999), 9)} {' '.join(words[at : at + draw.randint(5, 25)]).upper()}; {prose(1, 5)}")
     found = decontamination.find_leaks(
         documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")
-    ).select("doc_id", decontamination.hit_words().alias("hit"), decontamination.found_items().alias("items"))
+    ).select("doc_id", "leak.*", decontamination.hit_words().alias("hit"))
     windows = {}
     for item, text in items:
         words = _words(text)
@@ -47,16 +48,42 @@ def test_leaks_match_brute_force(spark, monkeypatch):
                 if tuple(words[at : at + size]) in windows:
                     hit.update(range(at, at + size))
                     names |= windows[tuple(words[at : at + size])]
-        assert (row.hit, row["items"]) == (len(hit), sorted(str(n) for n in names if n is not None))
+        assert (row.n_words, row.hit) == (len(words), len(hit))
+        assert row["items"] == sorted(str(n) for n in names if n is not None)
+        assert row.starts == sorted(n for n in hit if n - 1 not in hit)
+        assert row.ends == sorted(n + 1 for n in hit if n + 1 not in hit)
 
 
-def test_leaks_in_odd_tables(spark):
-    odd = odd_documents(spark, leak=1, item_id=2, leak_0=3)
+@pytest.mark.parametrize("sent_bytes", [1 << 20, 0], ids=["sent", "joined"])
+def test_leaks_in_odd_tables(spark, monkeypatch, sent_bytes):
+    monkeypatch.setattr(decontamination, "SENT_BYTES", sent_bytes)
+    odd = odd_documents(spark, leak=1, item_id=2, key=3, window=4, _key=5)
     none = spark.createDataFrame([], "item_id long, text string")
     rows = decontamination.find_leaks(odd, none).collect()
-    assert len(rows) == odd.count() and not any(m.starts for row in rows for m in row.leak)
+    assert len(rows) == odd.count() and not any(row.leak.starts for row in rows)
     item = spark.createDataFrame([(1, "é")], "item_id long, text string")
-    assert sum(bool(row.leak[0].starts) for row in decontamination.find_leaks(odd, item).collect()) == 1
+    found = decontamination.find_leaks(odd, item)
+    assert found.columns == [name for name in odd.columns if name != "leak"] + ["leak"]
+    assert sum(bool(row.leak.starts) for row in found.collect()) == 1
+
+
+def test_a_larger_benchmark_reads_documents_no_more_often(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SENT_BYTES", 1000)
+    table = documents(spark, [prose(n, 40) for n in range(20)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    reads = []
+    for size in (10, 200):
+        items = spark.createDataFrame([(n, prose(n, 30)) for n in range(size)], "item_id long, text string")
+        before = rows_read.value
+        assert len(decontamination.find_leaks(table.mapInArrow(count, table.schema), items).collect()) == 20
+        reads.append(rows_read.value - before)
+    assert reads == [60, 60]
 
 
 def test_pieces_match_the_library():
