@@ -68,6 +68,11 @@ class TokenTotals:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _written(self, frame: DataFrame, name: str) -> DataFrame:
+        """``frame`` written once, so that what reads it twice doesn't compute it twice."""
+        frame.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
+
     def _commits(self) -> DataFrame:
         """Sums of all batches; of runs that committed a batch at the same time only one counts."""
         commits = self._read("commits", COMMIT)
@@ -110,13 +115,12 @@ class TokenTotals:
         removed = F.coalesce("deleted", F.lit(False))
         text = F.when(~removed, F.col("text")).alias("text")
         read = changes.select("doc_id", "sequence", "source", "lang", removed.alias("deleted"), text)
-        counted = count_tokens(read, ranks)
+        counted = self._written(count_tokens(read, ranks), f"counts/{attempt}")
         latest = F.max(F.struct("sequence", "deleted", "tokens", "source", "lang")).alias("row")
         named = counted.where("doc_id is not null").groupBy("doc_id").agg(latest).select("doc_id", "row.*")
         part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
-        staged = f"{self.folder}/changes/{attempt}"
-        named.unionByName(counted.where("doc_id is null")).withColumn("part", part).write.parquet(staged)
-        changed = self.spark.read.parquet(staged)
+        rows = named.unionByName(counted.where("doc_id is null")).withColumn("part", part)
+        changed = self._written(rows, f"changes/{attempt}")
         gone = (
             self._entries(changed, tokenizer)
             .groupBy("doc_id", "part", *KEYS)
