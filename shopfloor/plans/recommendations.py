@@ -1,14 +1,14 @@
 """Menu items that a restaurant customer hasn't bought but similar customers buy.
 
-Scale notes.  What a customer is recommended depends only on the set of items
-bought, so customers with the same set are handled once, however many they are.
-A set is never longer than the menu, and the table of likenesses never larger
-than the menu squared.
+Scale notes.  A customer's items are one row of numbers, scored in place against
+the menu, so customers are never multiplied by pairs of items in a shuffle. A
+set is never longer than the menu, and the table of likenesses, sent to every
+task in blocks, has the menu squared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.sources import load_typed
@@ -17,26 +17,63 @@ from shopfloor.sources import load_typed
 TOP = 3
 #: Scores that agree to this many decimals are ties.
 SCORE_DECIMALS = 9
+#: Products that a customer is scored against at once.
+BLOCK = 256
 
 
-def _likeness(baskets: DataFrame) -> DataFrame:
+def _likeness(customers: DataFrame) -> DataFrame:
     """How alike two items are: their common buyers over the geometric mean of their buyers."""
-    bought = baskets.select("basket", "customers", F.explode("basket").alias("item"))
     together = (
-        bought.select("customers", "item", F.explode("basket").alias("product_name"))
-        .groupBy("item", "product_name")
-        .agg(F.sum("customers").cast("double").alias("both"))
+        customers.select("basket", F.explode("basket").alias("item"))
+        .select("item", F.explode("basket").alias("other"))
+        .groupBy("item", "other")
+        .agg(F.count("*").cast("double").alias("both"))
     )
-    buyers = together.where("item = product_name").select("item", F.col("both").alias("buyers"))
-    others = buyers.select(F.col("item").alias("product_name"), F.col("buyers").alias("other_buyers"))
+    buyers = together.where("item = other").select("item", F.col("both").alias("buyers"))
+    others = buyers.select(F.col("item").alias("other"), F.col("buyers").alias("other_buyers"))
     return (
-        together.where("item != product_name")
+        together.where("item != other")
         .join(buyers, "item")
-        .join(others, "product_name")
-        .select("item", "product_name", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness"))
+        .join(others, "other")
+        .select("item", "other", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness"))
     )
 
 
+def _blocks(products: DataFrame, likeness: DataFrame) -> DataFrame:
+    """Rows of up to ``BLOCK`` products, each with its likeness to every item in order of number."""
+    others = products.select(F.col("item").alias("other"), "product_name")
+    in_order = F.array_sort(F.collect_list(F.struct("item", F.coalesce("likeness", F.lit(0.0)).alias("likeness"))))
+    return (
+        products.select("item")
+        .crossJoin(others)
+        .join(likeness, ["item", "other"], "left")
+        .groupBy("other", "product_name")
+        .agg(in_order["likeness"].alias("likeness"))
+        .groupBy(F.floor(F.col("other") / BLOCK))
+        .agg(F.collect_list(F.struct("other", "product_name", "likeness")).alias("products"))
+        .select("products")
+    )
+
+
+def _best(basket: Column, products: Column, top: int) -> Column:
+    """The ``top`` products by score that aren't in the basket."""
+
+    def score(product: Column) -> Column:
+        return F.aggregate(basket, F.lit(0.0), lambda total, item: total + F.element_at(product["likeness"], item))
+
+    new = F.filter(products, lambda product: ~F.array_contains(basket, product["other"]))
+    scored = F.transform(new, lambda product: F.struct(product["product_name"].alias("product_name"), score(product).alias("score")))
+    order = F.transform(
+        F.filter(scored, lambda product: product["score"] > 0),
+        lambda product: F.struct(
+            (-F.round(product["score"], SCORE_DECIMALS)).alias("order"),
+            product["product_name"].alias("product_name"),
+            product["score"].alias("score"),
+        ),
+    )
+    return F.slice(F.array_sort(order), 1, top)
+
+
 def menu_recommendations(sales: DataFrame, menu: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` items by score that each customer never bought: customer_id, rank, product_name, score.
 
@@ -45,26 +82,28 @@ def menu_recommendations(sales: DataFrame, menu: DataFrame, top: int = TOP) -> D
     item doesn't matter, and ids with the same name are one item. Sales of
     unknown products don't count.
     """
-    names = menu.select("product_id", "product_name").dropDuplicates()
+    products = (
+        menu.select("product_name")
+        .where("product_name is not null")
+        .distinct()
+        .withColumn("item", F.row_number().over(Window.orderBy("product_name")))
+    )
+    items = menu.select("product_id", "product_name").join(products, "product_name").select("product_id", "item").distinct()
     customers = (
         sales.select("customer_id", "product_id")
         .distinct()
-        .join(names, "product_id")
+        .join(items, "product_id")
         .groupBy("customer_id")
-        .agg(F.array_sort(F.collect_set("product_name")).alias("basket"))
+        .agg(F.array_sort(F.collect_set("item")).alias("basket"))
     )
-    baskets = customers.groupBy("basket").agg(F.count("*").alias("customers"))
-    best_first = Window.partitionBy("basket").orderBy(F.round("score", SCORE_DECIMALS).desc(), "product_name")
-    ranked = (
-        baskets.select("basket", F.explode("basket").alias("item"))
-        .join(_likeness(baskets), "item")
-        .where(~F.array_contains("basket", F.col("product_name")))
-        .groupBy("basket", "product_name")
-        .agg(F.sum("likeness").alias("score"))
+    best_first = Window.partitionBy("customer_id").orderBy("order", "product_name")
+    return (
+        customers.crossJoin(F.broadcast(_blocks(products, _likeness(customers))))
+        .select("customer_id", F.inline(_best(F.col("basket"), F.col("products"), top)))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
+        .select("customer_id", "rank", "product_name", "score")
     )
-    return customers.join(ranked, "basket").select("customer_id", "rank", "product_name", "score")
 
 
 MENU_RECOMMENDATIONS_SQL = f"""

@@ -65,6 +65,26 @@ def test_recommendations_by_hand(spark):
     assert all(found[key][1] == pytest.approx(score) for key, (_, score) in want.items())
 
 
+def test_recommendations_in_blocks_of_products(spark, monkeypatch):
+    sales, menu = (load_typed(spark, data_dir("sf0.01"), name) for name in ("restaurant_sales", "menu"))
+
+    def found():
+        rows = recommendations.menu_recommendations(sales, menu).collect()
+        return {(r.customer_id, r.rank): (r.product_name, round(r.score, 9)) for r in rows}
+
+    whole = found()
+    monkeypatch.setattr(recommendations, "BLOCK", 5)
+    assert whole and found() == whole
+
+
+def test_recommendations_do_not_shuffle_sets_of_items(spark, capsys):
+    menu = spark.createDataFrame([(1, "tea", 2), (2, "rice", 3)], RAW_SCHEMAS["menu"])
+    recommendations.menu_recommendations(_sales(spark, [("a", 1, 1), ("b", 1, 2)]), menu).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(customer_id" in plan
+    assert "hashpartitioning(basket" not in plan
+
+
 def _by_alias(sample):
     purchases = {}
     for row in sample.collect():
