@@ -4,6 +4,9 @@ An account's state is its net movement per day. With each micro-batch, the
 overdrafts of the accounts it touches are worked out again, so late rows correct
 earlier alerts. An overdraft that nothing has ended yet gets its alert at once,
 dated ahead: it falls due on its day without another transaction.
+
+Accounts are followed in groups: calling Python for each account would take far
+longer than its sums.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from shopfloor.streaming.runner import read_stream, run_into_table
 
 #: Days below zero that raise an alert.
 DAYS = 30
+#: Groups of accounts. With millions of accounts, one has some hundreds of them.
+GROUPS = 4096
 OUTPUT_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType(), True),
@@ -57,29 +62,39 @@ def overdraft_alerts(txns: DataFrame, days: int = DAYS) -> DataFrame:
     """Changed alerts with each micro-batch; ``gone`` where late rows have taken one back."""
 
     def follow(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        nets = {int(day): net for day, net in json.loads(state.get[0]).items()} if state.exists else {}
-        known = overdrafts(nets, days)
+        accounts = json.loads(state.get[0]) if state.exists else {}
+        moved: dict[str, list[tuple[int, int]]] = {}
         for frame in rows:
-            for day, cents in frame.groupby("day")["cents"].sum().items():
-                nets[int(day)] = nets.get(int(day), 0) + int(cents)
-        state.update((json.dumps(nets),))
-        now = overdrafts(nets, days)
-        changed = [(*key, since, cents, False) for since, cents in now.items() if known.get(since) != cents]
-        changed += [(*key, since, cents, True) for since, cents in known.items() if since not in now]
-        yield pd.DataFrame(changed, columns=["customer_id", "day", "cents", "gone"])
-
-    moved = postings(txns).select(
-        "customer_id", F.unix_date("txn_date").alias("day"), (F.col("signed") * 100).cast("bigint").alias("cents")
+            for account, day, cents in zip(frame["account"].tolist(), frame["day"].tolist(), frame["cents"].tolist()):
+                moved.setdefault(account, []).append((day, cents))
+        changed = []
+        for account, movements in moved.items():
+            nets = {int(day): net for day, net in accounts.get(account, {}).items()}
+            known = overdrafts(nets, days)
+            for day, cents in movements:
+                nets[day] = nets.get(day, 0) + cents
+            accounts[account] = nets
+            now = overdrafts(nets, days)
+            changed += [(account, since, cents, False) for since, cents in now.items() if known.get(since) != cents]
+            changed += [(account, since, cents, True) for since, cents in known.items() if since not in now]
+        state.update((json.dumps(accounts),))
+        yield pd.DataFrame(changed, columns=["account", "day", "cents", "gone"])
+
+    moved = postings(txns).where("txn_date is not null").select(
+        F.pmod(F.xxhash64("customer_id"), F.lit(GROUPS)).alias("accounts"),
+        F.coalesce(F.col("customer_id").cast("string"), F.lit("none")).alias("account"),
+        F.unix_date("txn_date").alias("day"),
+        (F.col("signed") * 100).cast("bigint").alias("cents"),
     )
-    alerts = moved.groupBy("customer_id").applyInPandasWithState(
+    alerts = moved.groupBy("accounts").applyInPandasWithState(
         follow,
-        "customer_id long, day int, cents long, gone boolean",
+        "account string, day int, cents long, gone boolean",
         "nets string",
         "append",
         GroupStateTimeout.NoTimeout,
     )
     return alerts.select(
-        "customer_id",
+        F.col("account").try_cast("bigint").alias("customer_id"),
         F.date_from_unix_date("day").alias("since"),
         F.date_from_unix_date(F.col("day") + days - 1).alias("alert_date"),
         (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(22,2)").alias("balance"),

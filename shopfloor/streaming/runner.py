@@ -66,12 +66,20 @@ def run_batches(
     """Process all available input of ``updates``, passing each micro-batch's rows to ``merge``.
 
     A batch that was cut short is passed again. Batches without rows, which only
-    move the watermark, are skipped.
+    move the watermark, are skipped. Appended rows are kept while they are in
+    use, so that they are worked out once; Spark can't keep every streaming
+    aggregate, so updated totals aren't.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            merge(batch)
+        if mode == "append":
+            batch.persist()
+        try:
+            if not batch.isEmpty():
+                merge(batch)
+        finally:
+            if mode == "append":
+                batch.unpersist()
 
     query = (
         updates.writeStream.outputMode(mode)

@@ -1,6 +1,8 @@
 """Typed loads, upserts and the streaming jobs."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.plans import cleaning, loads
-from shopfloor.sources import SchemaMismatch, keyed, keyed_table, load_typed, publish, table_path, upsert_table
+from shopfloor.sources import RAW_SCHEMAS, SchemaMismatch, keyed, keyed_table, load_typed, publish, table_path, upsert_table
 from shopfloor.streaming import balances, current_plan, late_pickups, order_volume, overdrafts, shifts, waiting_orders
+from shopfloor.streaming.runner import run_batches
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 from tests.oracle import check_against_sql
@@ -241,3 +244,30 @@ def test_every_late_line_counts(spark, tmp_path):
 def test_empty_table_has_no_rows_in_the_report(spark):
     empty = spark.createDataFrame([], "k long, v long")
     assert tuple(loads.row_counts(empty, "t").first()) == ("t", 0, 0)
+
+
+def test_batches_are_worked_out_once(spark, tmp_path):
+    spark.range(100).repartition(4).write.parquet(str(tmp_path / "in"))
+    calls, seen = spark.sparkContext.accumulator(0), []
+
+    def counted(number):
+        calls.add(1)
+        return number
+
+    numbers = spark.readStream.schema("id long").parquet(str(tmp_path / "in")).select(F.udf(counted, "long")("id").alias("id"))
+    run_batches(numbers, lambda batch: seen.extend(row.id for row in batch.collect()), str(tmp_path / "checkpoint"), "append")
+    assert sorted(seen) == list(range(100))
+    assert calls.value == 100
+
+
+def test_overdrafts_of_accounts_in_one_group(spark, tmp_path, monkeypatch):
+    """A late deposit takes back one account's alert and leaves the others alone."""
+    monkeypatch.setattr(overdrafts, "GROUPS", 1)
+    start, schema = dt.date(2020, 1, 1), RAW_SCHEMAS["customer_transactions"]
+    files = [[(1, start, "purchase", 5), (2, start, "purchase", 7), (3, start, "deposit", 1)], [(1, start, "deposit", 9)]]
+    for rows in files:
+        typed = [(account, day, kind, Decimal(amount)) for account, day, kind, amount in rows]
+        spark.createDataFrame(typed, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        alerts = overdrafts.run_overdraft_stream(spark, str(tmp_path / "in"), "one_group", str(tmp_path / "checkpoint"))
+        found = {row.customer_id: (row.since, row.balance) for row in alerts.collect()}
+        assert found == {a: (start, Decimal(-b)) for a, b in ((1, 5), (2, 7)) if a == 2 or rows is files[0]}
