op13_license_scan: pair neighbouring words without a lambda

Symptom: Finding licences took 329 CPU seconds per GB, most of it after a text had been split into words.
Evidence: The stage that pairs words took 131 of 174 task seconds. Spark interpreted a lambda for every word, which built and hashed a pair, and then compared pairs as structs in the join.
Fix: arrays_zip pairs the words in compiled code, and the join compares the two words themselves. No hash is needed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1071 -> 286 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9085 -> 1450 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 105 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 448 -> 202 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -53,13 +53,9 @@ def words_of(text: F.Column) -> F.Column:
 
 
 def word_pairs(words: F.Column) -> F.Column:
-    """Each word with the next one, and a hash of both."""
+    """Each word with the next one."""
     rest = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(words, 1, rest),
-        F.slice(words, 2, rest),
-        lambda one, two: F.struct(F.xxhash64(one, two).alias("pair"), one.alias("one"), two.alias("two")),
-    )
+    return F.arrays_zip(F.slice(words, 1, rest).alias("one"), F.slice(words, 2, rest).alias("two"))
 
 
 def template_pairs(spark: SparkSession, phrases: Mapping[str, str], notices: Mapping[str, str]) -> DataFrame:
@@ -75,8 +71,8 @@ def template_pairs(spark: SparkSession, phrases: Mapping[str, str], notices: Map
         spark.range(1)
         .select(F.inline(templates))
         .withColumn("pairs", F.size(F.split("template", " ")) - 1)
-        .select("*", F.posexplode(word_pairs(F.split("template", " "))).alias("place", "words"))
-        .withColumn("pair", F.col("words.pair"))
+        .select("*", F.posexplode(word_pairs(F.split("template", " "))).alias("place", "pair"))
+        .select("*", "pair.*")
     )
 
 
@@ -98,10 +94,9 @@ def find_licenses(
     keys = [F.xxhash64("doc_id", "text"), F.xxhash64("text", F.lit(1), "doc_id")]
     hits = (
         documents.select(keys[0].alias("a"), keys[1].alias("b"), words_of(F.col("text")).alias("words"))
-        .select("a", "b", F.posexplode(word_pairs(F.col("words"))).alias("at", "here"))
-        .withColumn("pair", F.col("here.pair"))
-        .join(template_pairs(documents.sparkSession, phrases, notices), "pair")
-        .where("here = words")
+        .select("a", "b", F.posexplode(word_pairs(F.col("words"))).alias("at", "pair"))
+        .select("a", "b", "at", "pair.*")
+        .join(template_pairs(documents.sparkSession, phrases, notices), ["one", "two"])
     )
     template = ["a", "b", "template", "label", "whole", "slack", "least", "pairs"]
     bit = F.expr("shiftleft(1L, place)")

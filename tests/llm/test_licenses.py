@@ -42,6 +42,12 @@ def test_words_end_at_any_other_character(spark):
     assert [rows[n].n_words for n in range(len(between))] == [1 if c.isalnum() or ord(c) > 127 else 2 for c in between]
 
 
+def test_words_are_paired_by_compiled_code(spark):
+    """Spark compiles arrays_zip, but interprets the function given to zip_with for each word."""
+    plan = licenses.find_licenses(documents(spark, ["MIT License"]))._jdf.queryExecution().toString()
+    assert "arrays_zip" in plan and "zip_with" not in plan
+
+
 def test_notices_bear_small_changes(spark):
     notice = next(text for text, label in licenses.NOTICES.items() if label == "mit-notice")
     words = notice.split()
