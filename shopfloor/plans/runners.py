@@ -187,11 +187,13 @@ def load_at_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode(hours))
         .select("hour", F.explode(F.array(begins, ends)).alias("at"))
         .where(F.col("at.moment") < F.col("hour") + hour)
-        .groupBy("hour", F.col("at.moment").alias("order_time"))
+        .groupBy(F.col("at.moment").alias("order_time"))
         .agg(F.sum("at.change").alias("change"))
     )
     orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    moments = orders.withColumn("hour", hour_floor("order_time")).unionByName(changes, allowMissingColumns=True)
+    # An hour's number takes far less of a shuffle than its timestamp.
+    number = F.unix_date(F.to_date("order_time")) * 24 + F.hour("order_time")
+    moments = orders.unionByName(changes, allowMissingColumns=True).withColumn("hour", number)
     until = Window.partitionBy("hour").orderBy("order_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         moments.withColumn("under_way", F.coalesce(F.sum("change").over(until), F.lit(0)).cast("bigint"))

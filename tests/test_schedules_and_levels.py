@@ -25,14 +25,15 @@ def deliveries(spark):
 
 
 def test_load_at_order(spark, deliveries):
-    moments = {1: _at(1, "23:49:59"), 2: _at(1, "23:50:00"), 3: _at(1, "23:59:00"), 4: _at(2, "00:00:00"), 5: _at(2, "00:00:30"), 6: _at(2, "00:20:00"), 7: _at(5, "12:00:00")}
+    moments = {1: _at(1, "23:49:59"), 2: _at(1, "23:50:00"), 3: _at(1, "23:59:00"), 4: _at(2, "00:00:00"), 5: _at(2, "00:00:30"), 6: _at(2, "00:20:00"), 7: _at(5, "12:00:00"), 8: None}
     lines = [(order, 1, 1, None, None, moment) for order, moment in moments.items()]
     lines.append((7, 1, 1, None, None, _at(6, "12:00:00")))
     orders = spark.createDataFrame(lines, RAW_SCHEMAS["customer_orders"])
     found = {r.order_id: (r.order_time, r.under_way) for r in runners.load_at_order(orders, deliveries).collect()}
-    assert found == dict(zip(moments, zip(moments.values(), (1, 1, 2, 2, 1, 1, 0)), strict=True))
+    assert found == dict(zip(moments, zip(moments.values(), (1, 1, 2, 2, 1, 1, 0, 0)), strict=True))
     plan = runners.load_at_order(orders, deliveries)._jdf.queryExecution().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert "keys=[hour" not in plan, "a moment's hour follows from it and needn't be shuffled with it"
 
 
 def test_busiest_possible_runner(deliveries):
