@@ -65,21 +65,23 @@ def run_batches(
 ) -> None:
     """Process all available input of ``updates``, passing each micro-batch's rows to ``merge``.
 
-    A batch that was cut short is passed again. Batches without rows, which only
-    move the watermark, are skipped. Appended rows are kept while they are in
-    use, so that they are worked out once; Spark can't keep every streaming
-    aggregate, so updated totals aren't.
+    A batch that was cut short is passed again. Appended rows are kept while they
+    are in use, so that they are worked out once, and batches without any are
+    skipped. Spark can't keep every streaming aggregate, so updated totals are
+    passed on without a look at whether there are any: that would read the
+    shuffled rows and the state twice.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if mode == "append":
-            batch.persist()
+        if mode != "append":
+            merge(batch)
+            return
+        batch.persist()
         try:
             if not batch.isEmpty():
                 merge(batch)
         finally:
-            if mode == "append":
-                batch.unpersist()
+            batch.unpersist()
 
     query = (
         updates.writeStream.outputMode(mode)

@@ -260,6 +260,33 @@ def test_batches_are_worked_out_once(spark, tmp_path):
     assert calls.value == 100
 
 
+def test_updated_totals_are_worked_out_once(spark, tmp_path):
+    """Calls are counted in a file, which also has those of tasks that Spark ends early."""
+    spark.range(100).repartition(4).write.parquet(str(tmp_path / "in"))
+    calls, seen = tmp_path / "calls", []
+
+    def counted(number):
+        with open(calls, "ab") as file:
+            file.write(b".")
+        return number
+
+    totals = spark.readStream.schema("id long").parquet(str(tmp_path / "in")).groupBy("id").count()
+    totals = totals.select(F.udf(counted, "long")("id").alias("id"))
+    run_batches(totals, lambda batch: seen.extend(row.id for row in batch.collect()), str(tmp_path / "checkpoint"))
+    assert sorted(seen) == list(range(100))
+    assert calls.stat().st_size == 100
+
+
+def test_balances_bear_files_that_change_nothing(spark, tmp_path):
+    """A file without rows before there is a table, and later one that only repeats earlier rows."""
+    posted = [(1, dt.date(2020, 1, 1), "deposit", Decimal(5)), (None, None, None, None), (1, dt.date(2020, 1, 2), "purchase", None)]
+    want = {(1, 2, Decimal(5), dt.date(2020, 1, 2)), (None, 1, Decimal(0), None)}
+    for rows, found in (([], set()), (posted, want), (posted[:2], want), ([], want)):
+        spark.createDataFrame(rows, RAW_SCHEMAS["customer_transactions"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        table = balances.run_balance_stream(spark, str(tmp_path / "in"), "unchanged_test", checkpoint=str(tmp_path / "checkpoint"))
+        assert set(map(tuple, table.collect())) == found
+
+
 def test_overdrafts_of_accounts_in_one_group(spark, tmp_path, monkeypatch):
     """A late deposit takes back one account's alert and leaves the others alone."""
     monkeypatch.setattr(overdrafts, "GROUPS", 1)
